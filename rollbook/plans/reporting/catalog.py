@@ -1,0 +1,64 @@
+"""The warehouse by name, for SQL: its tables and eight views, all from one release."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.model import COURSE, INSTRUCTOR, STUDENT, Dimension
+from rollbook.operators.lookup import Lookup, plain_lookup
+from rollbook.operators.versions import current_rows
+from rollbook.plans.reporting import views
+from rollbook.plans.reporting.star import PublishedStar
+from rollbook.sources.store import Release
+
+
+class _SqlStar(PublishedStar):
+    """Defining a view must read no data, and an analyst's filters must reach the scans."""
+
+    def join(self, rows: DataFrame, *targets: Lookup) -> DataFrame:
+        return plain_lookup(rows, *targets)
+
+
+def _current(dimension: Dimension, star: PublishedStar) -> DataFrame:
+    return current_rows(star.dimension(dimension), dimension)
+
+
+VIEWS: dict[str, Callable[[PublishedStar], DataFrame]] = {
+    "vw_current_students": partial(_current, STUDENT),
+    "vw_current_courses": partial(_current, COURSE),
+    "vw_current_instructors": partial(_current, INSTRUCTOR),
+    "vw_enrollment_fact": views.enrollment_fact,
+    "vw_department_summary": views.department_summary,
+    "vw_course_performance": views.course_performance,
+    "vw_monthly_trends": views.monthly_trends,
+    "vw_instructor_workload": views.instructor_workload,
+}
+
+
+def register_views(release: Release) -> None:
+    """Name the release's tables and the views in its session, replacing those of an earlier release."""
+    for name in release.tables:
+        # Spark would let INSERT write through a view of bare files, but not through a view of a query.
+        release.read(name).select("*").createOrReplaceTempView(name)
+    star = _SqlStar(release)
+    for name, view in VIEWS.items():
+        view(star).createOrReplaceTempView(name)
+
+
+def view_row_counts(spark: SparkSession) -> DataFrame:
+    """Query each registered view by name, which proves that it answers."""
+    counts = (f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in VIEWS)
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def run_sql(release: Release, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Answer one query over the release; ``:name`` in it stands for a value in ``parameters``.
+
+    The text is put in parentheses, where only a query parses, so that a mistaken INSERT or DROP cannot run.
+    """
+    register_views(release)
+    return release.spark.sql(f"(\n{query.strip().removesuffix(';')}\n)", dict(parameters or {}))
