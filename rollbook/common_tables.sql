@@ -88,6 +88,13 @@ deliveries AS (
     FROM (FROM accepted_students UNION ALL SELECT *, DATE 'infinity' FROM member_students)
 ),
 
+students_changed_today AS (
+    SELECT id AS student_id, greatest(DATE '2027-01-04', (SELECT max(effective_date) FROM student_versions)) AS today
+    FROM deliveries
+    WHERE table_name = 'dim_students'
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY extract_date) AND isinf(extract_date)
+),
+
 calendar_days AS (SELECT DATE '2026-01-01' + range::INTEGER AS day FROM range(365)),
 
 -- The facts of a first load. A course that its roster lists several times multiplies its facts.
@@ -195,6 +202,24 @@ latest_changes AS (
     QUALIFY row_number() OVER (PARTITION BY enrollment_id ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 
+merge_links AS (
+    FROM student_merges
+    WHERE old_student_id <> new_student_id
+    QUALIFY row_number() OVER (PARTITION BY old_student_id ORDER BY merged_on DESC NULLS LAST, new_student_id) = 1
+),
+-- Walking back from the ends of the chains of merges never enters a circle.
+resolved_ids AS (
+    WITH RECURSIVE walk AS (
+        SELECT old_student_id, new_student_id AS surviving_student_id, 1::BIGINT AS hops
+        FROM merge_links
+        WHERE new_student_id NOT IN (SELECT old_student_id FROM merge_links)
+        UNION ALL
+        SELECT l.old_student_id, w.surviving_student_id, w.hops + 1
+        FROM walk w JOIN merge_links l ON l.new_student_id = w.old_student_id
+    )
+    FROM walk
+),
+
 -- Raw CSV records with their field values and, unless they are good, the first test they fail.
 parsed_records AS (
     SELECT *,

@@ -55,7 +55,8 @@ class Table:
     @cached_property
     def schema(self) -> StructType:
         """The Spark schema. Widths are left out, so that over-wide text can be read and reported."""
-        return StructType([StructField(name, TEXT if name in self.widths else kind) for name, kind in self.types.items()])
+        plain = {name: TEXT if name in self.widths else kind for name, kind in self.types.items()}
+        return StructType([StructField(name, kind) for name, kind in plain.items()])
 
     @cached_property
     def staging(self) -> Table:

@@ -27,8 +27,8 @@ def value_spans(extracts: DataFrame, dimension: Dimension, columns: Sequence[str
     in_order = f"OVER (PARTITION BY {dimension.key} ORDER BY extract_date)"
     values = f"struct({', '.join(columns)})"
     accepted = members(extracts, dimension, per=["extract_date"])
-    changes = accepted.selectExpr("*", f"{values} IS DISTINCT FROM lag({values}) {in_order} AS changed").where("changed")
-    return changes.selectExpr(
+    compared = accepted.selectExpr("*", f"{values} IS DISTINCT FROM lag({values}) {in_order} AS changed")
+    return compared.where("changed").selectExpr(
         dimension.key,
         *columns,
         "extract_date AS effective_date",
@@ -44,4 +44,5 @@ def as_of(spans: DataFrame, key: str, day: str, *columns: str) -> Lookup:
     """
     since, until = f"_{key}_since", f"_{key}_until"
     table = spans.selectExpr(key, *columns, f"if(is_first, NULL, effective_date) AS {since}", f"expiry_date AS {until}")
-    return Lookup(table, key, condition=f"({since} IS NULL OR {since} <= {day}) AND ({until} IS NULL OR {day} < {until})")
+    holds_day = f"({since} IS NULL OR {since} <= {day}) AND ({until} IS NULL OR {day} < {until})"
+    return Lookup(table, key, condition=holds_day)

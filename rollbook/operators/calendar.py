@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.functions.dates import Period, calendar_attributes
 from rollbook.model import CALENDAR
@@ -16,6 +15,12 @@ def build_calendar(spark: SparkSession, period: Period) -> DataFrame:
     return describe_days(offsets.selectExpr(f"date_add(DATE '{period.first}', int(id)) AS date"))
 
 
+def calendar_covering(rows: DataFrame, column: str) -> DataFrame:
+    """The calendar of every year in which the date ``column`` has a value."""
+    years = rows.where(f"{column} IS NOT NULL").selectExpr(f"year({column}) AS year").distinct()
+    return describe_days(years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date"))
+
+
 def describe_days(days: DataFrame) -> DataFrame:
     """The calendar row of each ``date``."""
     return days.withColumns(calendar_attributes("date")).selectExpr(*CALENDAR.columns)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.comparison import text_width
 from rollbook.model import TEXT
-from rollbook.operators.rows import union_all
+from rollbook.operators.repeats import possible_repeats
+from rollbook.operators.rows import sum_by, union_all
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def width_counts(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each ``id`` in more than one row, with its ``row_count`` and whether the rows differ (``is_conflict``)."""
-    copies = rows.where(f"{key} IS NOT NULL").groupBy(*rows.columns).count()
+    copies = possible_repeats(rows.where(f"{key} IS NOT NULL"), [key]).groupBy(*rows.columns).count()
     ids = copies.groupBy(key).agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
     return ids.where("row_count > 1").selectExpr(
         f"{key} AS id", "row_count", "distinct_rows", "distinct_rows > 1 AS is_conflict"
@@ -63,19 +64,23 @@ class UniqueKey:
 
 
 def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) -> DataFrame:
-    """One row per broken key, with the numbers of its ``repeated_values`` and ``missing_values``.
+    """One row per broken key: its ``repeated_rows`` beyond the first of a value, and its ``missing_values``.
 
-    Each table is scanned once, however many keys it defines or uses, and all keys share one aggregation.
+    Each table is scanned once, however many keys it defines or uses, and all keys share one aggregation. Integer
+    keys are marked as bits, 64 to a group, so that dense surrogate keys shrink by that factor before the shuffle.
     """
     mentions = union_all(_key_mentions(name, rows, keys) for name, rows in tables.items())
-    values = mentions.groupBy("slot", "number", "text").agg(F.expr("count_if(defines) AS definitions"))
-    broken = values.where("definitions <> 1").groupBy("slot")
+    bit = "shiftleft(1L, int(coalesce(number & 63, 0)))"
+    defined, used = f"bit_or(if(defines, {bit}, 0))", f"bit_or({bit})"
+    groups = mentions.groupBy("slot", F.expr("shiftright(number, 6)"), "text").agg(
+        F.expr(f"count_if(defines) - bit_count({defined}) AS repeated"),
+        F.expr(f"bit_count({used} & ~{defined}) AS missing"),
+    )
     labels = ", ".join(f"struct('{key.table}' AS table_name, '{key.column}' AS column_name)" for key in keys)
-    return broken.agg(
-        F.expr(f"array({labels})[slot] AS key"),
-        F.expr("count_if(definitions > 1) AS repeated_values"),
-        F.expr("count_if(definitions = 0) AS missing_values"),
-    ).select("key.*", "repeated_values", "missing_values")
+    broken = groups.where("repeated + missing > 0").selectExpr(
+        f"inline(array(array({labels})[slot]))", "repeated AS repeated_rows", "missing AS missing_values"
+    )
+    return sum_by(["table_name", "column_name"], ["repeated_rows", "missing_values"], broken)
 
 
 def _key_mentions(name: str, rows: DataFrame, keys: Sequence[UniqueKey]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.model import Dimension
 from rollbook.operators.calendar import date_key_lookup
@@ -25,7 +26,9 @@ def bind_enrollments(enrollments: DataFrame, keys: Mapping[Dimension, DataFrame]
     """Every enrollment row with the keys it finds, and the ``reason`` why it gives no fact (null if it gives one).
 
     ``keys`` has one table each for students, courses and instructors, with one row per usable id: the id, its
-    surrogate key, and any further columns that the facts should carry.
+    surrogate key, and any further columns that the facts should carry. Only rows with a reason keep their three
+    natural ids; in the others the keys have replaced them.
     """
     targets = [Lookup(table, dimension.key, "left") for dimension, table in keys.items()]
-    return lookup(enrollments, date_key_lookup(calendar), *targets).selectExpr("*", f"{_REASON} AS reason")
+    bound = lookup(enrollments, date_key_lookup(calendar), *targets).selectExpr("*", f"{_REASON} AS reason")
+    return bound.withColumns({each.key: F.expr(f"if(reason IS NULL, NULL, {each.key})") for each in keys})

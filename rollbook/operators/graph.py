@@ -37,7 +37,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected ``edges`` (``one``, ``other``), each ``node`` with the smallest node it is connected to, its ``root``.
+    """Each ``node`` of the undirected ``edges`` (``one``, ``other``) with the smallest of its group, its ``root``.
 
     The roots themselves have no row. Every step links each node to its smallest smaller neighbour and shrinks the
     resulting trees to their roots, which at least halves a group's nodes in two steps.

@@ -22,6 +22,7 @@ from rollbook.functions.comparison import text_width
 from rollbook.functions.dates import time_literal
 from rollbook.model import Dimension
 from rollbook.operators.lookup import Lookup, lookup
+from rollbook.operators.repeats import possible_repeats
 
 
 def screen(rows: DataFrame, dimension: Dimension, per: Sequence[str] = (), *, check_widths: bool = False) -> DataFrame:
@@ -52,11 +53,12 @@ def members(rows: DataFrame, dimension: Dimension, per: Sequence[str] = ()) -> D
 def rejected_rows(rows: DataFrame, dimension: Dimension, per: Sequence[str] = ()) -> DataFrame:
     """Every row that is not accepted, repeats included, with its ``reason``."""
     key = dimension.key
-    named = rows.where(f"{key} IS NOT NULL")
-    refused = screen(named, dimension, per).where("reason IS NOT NULL")
+    incomplete = " OR ".join(f"{name} IS NULL" for name in dimension.roster.required)
+    suspects = possible_repeats(rows.where(f"{key} IS NOT NULL"), [key, *per], also=incomplete)
+    refused = screen(suspects, dimension, per).where("reason IS NOT NULL")
     verdicts = refused.selectExpr(key, *(f"{name} AS _{name}" for name in per), "reason")
     same_export = " AND ".join(f"{name} = _{name}" for name in per) or None
-    matched = lookup(named, Lookup(verdicts, key, condition=same_export)).selectExpr(*rows.columns, "reason")
+    matched = lookup(suspects, Lookup(verdicts, key, condition=same_export)).selectExpr(*rows.columns, "reason")
     return matched.unionByName(rows.where(f"{key} IS NULL").selectExpr("*", "'no_id' AS reason"))
 
 

@@ -18,7 +18,7 @@ STUDENT_SKETCHES = "monthly_student_sketches"
 _REGISTER_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def monthly_student_sketches(enrollments: DataFrame, courses: DataFrame, period: Period = PERIOD) -> DataFrame:

@@ -49,10 +49,12 @@ def _count_pairs(coded: DataFrame) -> DataFrame:
     def block_of(code: str) -> str:
         return f"pmod(hash({code}), blocks)"
 
-    copies = coded.fillna({"blocks": 1}).selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+    copies = coded.fillna({"blocks": 1}).selectExpr(
+        "*", f"{block_of('code')} AS own", "explode(sequence(0, blocks - 1)) AS partner"
+    )
     cell = ["student_id", "blocks", "low", "high"]
     baskets = (
-        copies.selectExpr("*", f"least({block_of('code')}, partner) AS low", f"greatest({block_of('code')}, partner) AS high")
+        copies.selectExpr("*", "least(own, partner) AS low", "greatest(own, partner) AS high")
         .repartition(*cell)
         .groupBy(*cell, "semester")
         .agg(F.expr("collect_list(code) AS codes"))

@@ -34,7 +34,7 @@ def change_set(roster: DataFrame, versions: DataFrame, dimension: Dimension) ->
     """
     differing = ", ".join(f"if(new.{name} <=> old.{name}, NULL, '{name}')" for name in dimension.tracked)
     return offered.join(stored, key, "full").selectExpr(
-        key, f"{action} AS action", f"if({action} = 'new_version', concat_ws(',', {differing}), NULL) AS changed_columns"
+        key, f"{action} AS action", f"if(action = 'new_version', concat_ws(',', {differing}), NULL) AS changed_columns"
     )
 
 

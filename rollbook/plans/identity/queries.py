@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.model import STUDENT_MERGES, STUDENTS
+from rollbook.model import ENROLLMENTS, STUDENT_MERGES, STUDENTS
 from rollbook.plans.identity import resolution
 from rollbook.sources.exports import read_tables
 
@@ -12,6 +12,11 @@ def student_id_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return resolution.surviving_ids(*read_tables(spark, folder, STUDENT_MERGES))
 
 
+def repaired_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrollments with retired student ids replaced by their surviving ids."""
+    return resolution.repaired_enrollments(*read_tables(spark, folder, ENROLLMENTS, STUDENT_MERGES))
+
+
 def duplicate_student_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The student ids that appear to be one person, as candidates for merging."""
     return resolution.person_groups(*read_tables(spark, folder, STUDENTS))

@@ -12,7 +12,9 @@ from rollbook.sources.scratch import materialize
 # What two rows must share to be the same person. Only ASCII letters are folded, as mail servers do. JSON keeps
 # the parts of a name apart, so that "Ann Marie" + "Lee" is not "Ann" + "Marie Lee".
 _EMAIL_CLUE = f"if(contains(email, '@'), 'email ' || translate(email, '{ascii_uppercase}', '{ascii_lowercase}'), NULL)"
-_BIRTH_CLUE = "if(dob IS NOT NULL AND first_name <> '' AND last_name <> '', to_json(array(string(dob), first_name, last_name)), NULL)"
+_BIRTH_CLUE = """
+    if(first_name <> '' AND last_name <> '', 'born ' || string(dob) || to_json(array(first_name, last_name)), NULL)
+"""
 
 
 def surviving_ids(merges: DataFrame) -> DataFrame:
@@ -30,6 +32,20 @@ def surviving_ids(merges: DataFrame) -> DataFrame:
     return follow_links(links).toDF("old_student_id", "surviving_student_id", "hops")
 
 
+def repaired_enrollments(enrollments: DataFrame, merges: DataFrame) -> DataFrame:
+    """Every enrollment row, with a retired student id replaced by the surviving one and kept as ``retired_id``.
+
+    Retired ids are on no roster, so a load would otherwise set these rows aside.
+    """
+    survivors = surviving_ids(merges).dropna().selectExpr("old_student_id AS student_id", "surviving_student_id")
+    repaired = {
+        "student_id": F.coalesce("surviving_student_id", "student_id"),
+        "retired_id": F.expr("if(surviving_student_id IS NULL, NULL, student_id)"),
+    }
+    found = lookup(enrollments, Lookup(survivors, "student_id", "left"))
+    return found.withColumns(repaired).selectExpr(*enrollments.columns, "retired_id")
+
+
 def person_groups(students: DataFrame) -> DataFrame:
     """Each id with the smallest id (``person_id``) and the size of the group it is linked to, however indirectly.
 
@@ -40,9 +56,9 @@ def person_groups(students: DataFrame) -> DataFrame:
     clues = rows.selectExpr("student_id", f"stack(2, {_EMAIL_CLUE}, {_BIRTH_CLUE}) AS clue").where("clue IS NOT NULL")
     holders = clues.groupBy("clue").agg(F.expr("min(student_id) AS smallest"), F.expr("max(student_id) AS largest"))
     shared = materialize(holders.where("smallest <> largest").drop("largest"), "shared-clues")
-    roots = connected_components(lookup(clues, Lookup(shared, "clue")).selectExpr("student_id AS one", "smallest AS other"))
+    links = lookup(clues, Lookup(shared, "clue")).selectExpr("student_id AS one", "smallest AS other")
 
-    linked = roots.toDF("student_id", "person_id")
+    linked = connected_components(links).toDF("student_id", "person_id")
     sizes = linked.groupBy("person_id").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = lookup(linked, Lookup(sizes, "person_id")).unionByName(sizes.selectExpr("*", "person_id AS student_id"))
     everyone = rows.select("student_id").distinct().join(grouped, "student_id", "left")

@@ -1,15 +1 @@
-WITH RECURSIVE links AS (
-    FROM student_merges
-    WHERE old_student_id <> new_student_id
-    QUALIFY row_number() OVER (PARTITION BY old_student_id ORDER BY merged_on DESC NULLS LAST, new_student_id) = 1
-),
--- Walking back from the ends of the chains never enters a circle.
-resolved AS (
-    SELECT old_student_id, new_student_id AS surviving_student_id, 1::BIGINT AS hops
-    FROM links
-    WHERE new_student_id NOT IN (SELECT old_student_id FROM links)
-    UNION ALL
-    SELECT l.old_student_id, r.surviving_student_id, r.hops + 1
-    FROM resolved r JOIN links l ON l.new_student_id = r.old_student_id
-)
-SELECT old_student_id, surviving_student_id, hops FROM links LEFT JOIN resolved USING (old_student_id)
+SELECT old_student_id, surviving_student_id, hops FROM merge_links LEFT JOIN resolved_ids USING (old_student_id)

@@ -33,10 +33,10 @@ class MergeResult(NamedTuple):
     deleted: int
 
 
-def store_enrollments(enrollments: DataFrame, store: Store) -> Release:
-    """Start the stored table from a full export, to which no change has been applied yet."""
+def adopt_enrollments(path: str, store: Store) -> Release:
+    """Start the stored table from a full Parquet export, which is read where it lies until the first merge."""
     draft = store.draft()
-    write_table(draft, MERGED_ENROLLMENTS, enrollments.selectExpr("*", "bigint(NULL) AS last_change_id"))
+    draft.adopt(MERGED_ENROLLMENTS.name, path, MERGED_ENROLLMENTS.schema)
     draft.drop(APPLIED_CHANGES.name)
     draft.create(APPLIED_CHANGES.name, APPLIED_CHANGES.schema)
     return draft.publish()

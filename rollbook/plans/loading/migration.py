@@ -5,7 +5,7 @@ from __future__ import annotations
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation
 from rollbook.functions.dates import Period
-from rollbook.model import CALENDAR, FACTS
+from rollbook.model import CALENDAR, FACTS, Table
 from rollbook.operators.calendar import fill_date_key
 from rollbook.plans.loading.steps import fill_calendar
 from rollbook.session import run_concurrently
@@ -14,6 +14,13 @@ from rollbook.sources.store import Release, Store
 UNDATED_FACTS = "facts_without_date_key"
 
 
+def adopt_facts(path: str, layout: Table, store: Store) -> Release:
+    """Publish an old fact table where it lies, as the starting point of a migration."""
+    draft = store.draft()
+    draft.adopt(FACTS.name, path, layout.schema)
+    return draft.publish()
+
+
 def backfill_date_keys(store: Store, period: Period = PERIOD, *, strict: bool = False) -> Release:
     """Refill the calendar, give every fact its ``date_sk``, and from then on require it.
 

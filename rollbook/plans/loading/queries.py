@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +20,14 @@ from rollbook.model import (
     STUDENTS,
     Dimension,
 )
+from rollbook.operators.calendar import calendar_covering
+from rollbook.operators.screening import delivery_at
 from rollbook.plans.loading import change_merge, key_registry, migration, staging, steps, strict, warehouse
 from rollbook.plans.quality import audits
 from rollbook.plans.reporting.star import PublishedStar
 from rollbook.sources.csv_records import parse_records
 from rollbook.sources.exports import Exports
-from rollbook.sources.store import Store
+from rollbook.sources.store import Release, Store
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +40,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run today's load on a warehouse with history; give each table's size and what the load changed."""
     exports, store = Exports(spark, folder), Store.scratch(spark, "warehouse")
     history = warehouse.backfill_history(exports, store)
-    release = warehouse.load_warehouse(exports, store, max(RUN_TIME, steps.last_change(history)))
+    release = warehouse.load_warehouse(exports, store, _today(history))
     changes = warehouse.load_report(release).select("table_name", "inserted_rows", "updated_rows")
     return audits.table_census(release).join(changes, "table_name")
 
@@ -48,7 +50,7 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     exports, store = Exports(spark, folder), Store.scratch(spark, "warehouse")
     warehouse.reset_warehouse(store)
     before = warehouse.backfill_history(exports, store)
-    run_time = max(RUN_TIME, steps.last_change(before))
+    run_time = _today(before)
     steps.load_dimensions(steps.begin_load(store), exports, run_time, PERIOD)
     stopped = store.latest()
     warehouse.load_warehouse(exports, store, run_time)
@@ -98,6 +100,23 @@ def scd2_students(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension_from_extracts(spark, folder, STUDENT)
 
 
+def scd2_expire(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored student versions that merging today's roster closes, as they are afterwards."""
+    before, after = _students_around_today(spark, folder)
+    return after.where("NOT is_current").join(before.where("is_current"), STUDENT.surrogate_key, "left_semi")
+
+
+def scd2_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """The student versions that merging today's roster adds to the stored history, under the next keys."""
+    before, after = _students_around_today(spark, folder)
+    return after.join(before, STUDENT.surrogate_key, "left_anti")
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar that would leave no dated enrollment out: all days of each year that has one."""
+    return calendar_covering(Exports(spark, folder).read(ENROLLMENTS), "enrollment_date")
+
+
 def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The rebuilt fact table, with the natural ids that its surrogate keys lead back to."""
     release = warehouse.load_fact_star(Exports(spark, folder), Store.scratch(spark, "warehouse"), RUN_TIME)
@@ -108,7 +127,7 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
 def date_key_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the enrollments, taken as an old fact table, to calendar keys; rows set aside have a null key."""
     store = Store.scratch(spark, "warehouse")
-    store.publish_table(FACTS.name, Exports(spark, folder).read(ENROLLMENTS))
+    migration.adopt_facts(Exports(spark, folder).path(ENROLLMENTS), ENROLLMENTS, store)
     release = migration.backfill_date_keys(store, PERIOD)
     return release.read(FACTS.name).unionByName(release.read(migration.UNDATED_FACTS))
 
@@ -124,7 +143,7 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def enrollment_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored enrollments after the whole change log has been merged into them."""
     exports, store = Exports(spark, folder), Store.scratch(spark, "enrollments")
-    change_merge.store_enrollments(exports.read(ENROLLMENTS), store)
+    change_merge.adopt_enrollments(exports.path(ENROLLMENTS), store)
     result = change_merge.merge_changes(exports.read(ENROLLMENT_CHANGES), store)
     return result.release.read(change_merge.MERGED_ENROLLMENTS.name)
 
@@ -149,3 +168,17 @@ def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def _dimension_from_extracts(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     release = warehouse.backfill_history(Exports(spark, folder), Store.scratch(spark, "warehouse"), [dimension])
     return release.read(dimension.table.name)
+
+
+def _students_around_today(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored student dimension after the dated extracts, and after today's roster on top of them."""
+    exports, store = Exports(spark, folder), Store.scratch(spark, "warehouse")
+    history = warehouse.backfill_history(exports, store, [STUDENT])
+    draft = store.draft()
+    steps.merge_dimension(draft, STUDENT, delivery_at(exports.read(STUDENTS), _today(history)))
+    return history.read(STUDENT.table.name), steps.publish_checked(draft).read(STUDENT.table.name)
+
+
+def _today(history: Release) -> datetime:
+    """Today's rosters are the last delivery, even if an extract carries a later date than the fixed run time."""
+    return max(RUN_TIME, steps.last_change(history))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation
@@ -79,8 +80,8 @@ def reset_warehouse(store: Store, period: Period = PERIOD) -> Release:
 def load_report(release: Release) -> DataFrame:
     """Each staging and warehouse table's size, with what its last load did to it. No table is read for this."""
     rows = [
-        {"table_name": table.name, "row_count": release.row_count(table.name)} | vars(steps.LoadRecord.of(release, table))
-        for table in (*STAGING_TABLES, *STAR_TABLES)
+        {"table_name": each.name, "row_count": release.row_count(each.name), **vars(steps.LoadRecord.of(release, each))}
+        for each in (*STAGING_TABLES, *STAR_TABLES)
     ]
     counts = ("row_count", "inserted_rows", "updated_rows", "rejected_rows", "extra_rows")
     return literal_table(release.spark, rows, "table_name string, " + ", ".join(f"{name} bigint" for name in counts))
@@ -89,7 +90,7 @@ def load_report(release: Release) -> DataFrame:
 def _refuse_faults(draft: Draft) -> None:
     rejects = {each.roster.name: draft.read(each.rejects.name) for each in DIMENSIONS}
     rejects[ENROLLMENTS.name] = draft.read(FACT_REJECTS.name).where("reason = 'no_id'")
-    refused = [rows.groupBy("reason").count().selectExpr(f"'{name} ' || reason", "count") for name, rows in rejects.items()]
+    refused = [rows.groupBy(F.expr(f"'{name} ' || reason")).count() for name, rows in rejects.items()]
     too_wide = [
         width_counts(draft.read(table.name), table.widths).selectExpr(
             f"'{table.name} too_wide ' || column_name", "too_long_rows"

@@ -26,7 +26,9 @@ def course_difficulty(enrollments: DataFrame, sweeps: int = 10) -> DataFrame:
     graded = _with_points(enrollments.dropna(subset=["student_id", "course_id"]))
     grades = materialize(graded.select("student_id", "course_id", "value"), "grades")
     levels = fit_effects(grades, {"course_id": 0.0, "student_id": 1.0}, sweeps)["course_id"]
-    means = grades.groupBy("course_id").agg(F.expr("count(*) AS graded_enrollments"), F.expr("avg(value) AS mean_points"))
+    means = grades.groupBy("course_id").agg(
+        F.expr("count(*) AS graded_enrollments"), F.expr("avg(value) AS mean_points")
+    )
     return means.join(levels.withColumnRenamed("effect", "adjusted_points"), "course_id")
 
 

@@ -33,7 +33,9 @@ def recommend_courses(enrollments: DataFrame, count: int = 5, passes: int = 3) -
     rankings = in_group.unionByName(overall, allowMissingColumns=True)
     ranked = number_rows(rankings, "place", order_by=[F.asc_nulls_first("peer_group"), F.desc("score"), "course_id"])
 
-    offers = lookup(_places_to_read(students, ranked, count), Lookup(ranked.selectExpr("place", "course_id", "score", "peer_group IS NULL AS of_all"), "place", condition="of_all = overall"))
+    entries = ranked.selectExpr("place", "course_id", "score", "peer_group IS NULL AS in_overall")
+    places = _places_to_read(students, ranked, count)
+    offers = lookup(places, Lookup(entries, "place", condition="in_overall = overall"))
     new = offers.join(taken, ["student_id", "course_id"], "left_anti")
     best = new.groupBy("student_id", "course_id").agg(F.expr("max(score) AS score"))
     course_rank = "row_number() OVER (PARTITION BY student_id ORDER BY score DESC, course_id) AS course_rank"
@@ -85,6 +87,5 @@ def _places_to_read(students: DataFrame, ranked: DataFrame, count: int) -> DataF
         ) AS (overall, first_place, last_place)""",
     )
     pieces = stretches.selectExpr("*", f"explode(sequence(first_place, last_place, {_PLACES_PER_PIECE}L)) AS piece")
-    return pieces.repartition("student_id", "piece").selectExpr(
-        "student_id", "overall", f"explode(sequence(piece, least(piece + {_PLACES_PER_PIECE - 1}, last_place))) AS place"
-    )
+    place = f"explode(sequence(piece, least(piece + {_PLACES_PER_PIECE - 1}, last_place))) AS place"
+    return pieces.repartition("student_id", "piece").selectExpr("student_id", "overall", place)

@@ -6,11 +6,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from rollbook.model import CALENDAR, DIMENSIONS, FACT_DIMENSIONS, FACT_REJECTS, FACTS, STAR_TABLES, Dimension, Table
+from rollbook.model import (
+    CALENDAR,
+    EXPORTS,
+    FACT_DIMENSIONS,
+    FACT_REJECTS,
+    FACTS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    Dimension,
+    Table,
+)
 from rollbook.operators.constraints import key_violations
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import row_balance, sum_by, union_all
 from rollbook.plans.loading.steps import WAREHOUSE_KEYS, LoadRecord
+from rollbook.sources.exports import Exports
 from rollbook.sources.literals import literal_table
 from rollbook.sources.store import Release
 
@@ -37,8 +48,8 @@ def current_rows_by_release(**releases: Release) -> DataFrame:
 def key_ranges(release: Release, tables: Sequence[Table]) -> DataFrame:
     """Each table's rows and lowest and highest surrogate key, which are 1 and the row count if there is no gap."""
     return union_all(
-        _labelled(release, table, "count(*) AS row_count", f"min({table.key}) AS min_key", f"max({table.key}) AS max_key")
-        for table in tables
+        _labelled(release, each, "count(*) AS row_count", f"min({each.key}) AS min_key", f"max({each.key}) AS max_key")
+        for each in tables
     )
 
 
@@ -63,6 +74,15 @@ def compare_releases(first: Release, second: Release) -> DataFrame:
     return sum_by(["table_name"], counts, _table_names(first), *map(compare, STAR_TABLES))
 
 
+def reconcile_staging(release: Release, exports: Exports) -> DataFrame:
+    """The rows of each export beside those of its staging table."""
+    sources = [_label(exports.read(each), each.staging, "1 AS source_rows") for each in EXPORTS]
+    staged = [_labelled(release, table, "1 AS staged_rows") for table in STAGING_TABLES]
+    names = _table_names(release, STAGING_TABLES)
+    counts = sum_by(["table_name"], ["source_rows", "staged_rows"], names, *sources, *staged)
+    return counts.selectExpr("*", "source_rows = staged_rows AS reconciled")
+
+
 def reconcile_facts(release: Release, enrollments: DataFrame) -> DataFrame:
     """One row that accounts for the loaded ``enrollments``, and counts the facts that find all four dimensions."""
     tables = [CALENDAR, *(each.table for each in FACT_DIMENSIONS)]
@@ -96,13 +116,17 @@ def version_stats(versions: Mapping[Dimension, DataFrame]) -> DataFrame:
 
 
 def _labelled(release: Release, table: Table, *columns: str) -> DataFrame:
-    return release.read(table.name).selectExpr(f"'{table.name}' AS table_name", *columns)
+    return _label(release.read(table.name), table, *columns)
+
+
+def _label(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
+    return rows.selectExpr(f"'{table.name}' AS table_name", *columns)
 
 
 def _current(table: Table) -> str:
     return "int(is_current)" if "is_current" in table.columns else "1"
 
 
-def _table_names(release: Release) -> DataFrame:
+def _table_names(release: Release, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
     """Keeps empty tables in a report."""
-    return literal_table(release.spark, ({"table_name": table.name} for table in STAR_TABLES), "table_name string")
+    return literal_table(release.spark, ({"table_name": table.name} for table in tables), "table_name string")

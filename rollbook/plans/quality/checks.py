@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD
 from rollbook.functions.dates import Period
-from rollbook.model import DEPARTMENTS, ENROLLMENTS, EXPORTS, FACT_DIMENSIONS, FACT_REJECTS, TEXT, Table
+from rollbook.model import DEPARTMENTS, DIMENSIONS, ENROLLMENTS, EXPORTS, FACT_DIMENSIONS, FACT_REJECTS, TEXT, Table
 from rollbook.operators import constraints
 from rollbook.operators.calendar import build_calendar
 from rollbook.operators.facts import bind_enrollments
-from rollbook.operators.lookup import Lookup, lookup
+from rollbook.operators.repeats import possible_repeats
 from rollbook.operators.rows import union_all
-from rollbook.operators.screening import members
+from rollbook.operators.screening import members, screen
 from rollbook.sources.exports import Exports
-from rollbook.sources.scratch import materialize
 
 # Each referring table with the table it refers to. The column is the latter's id, and has the same name in both.
 FOREIGN_KEYS = (
@@ -54,14 +53,8 @@ def unlisted_ids(exports: Exports) -> DataFrame:
 
 
 def grain_violations(enrollments: DataFrame) -> DataFrame:
-    """The combinations of student, course, instructor and date that more than one row has.
-
-    Nearly all combinations occur once. Counting their hashes, which is cheap, rules those out; the distinct counts
-    are then taken only of the rest, by their real values, so a chance collision has no effect.
-    """
-    rows = enrollments.dropna(subset=GRAIN).withColumn("fingerprint", F.xxhash64(*GRAIN))
-    suspects = materialize(rows.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated-grains")
-    grains = lookup(rows, Lookup(suspects, "fingerprint", "left_semi")).groupBy(*GRAIN)
+    """The combinations of student, course, instructor and date that more than one row has."""
+    grains = possible_repeats(enrollments.dropna(subset=GRAIN), GRAIN).groupBy(*GRAIN)
     return grains.agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT enrollment_id) AS distinct_ids"),
@@ -69,6 +62,16 @@ def grain_violations(enrollments: DataFrame) -> DataFrame:
     ).where("row_count > 1")
 
 
+def unusable_roster_ids(exports: Exports) -> DataFrame:
+    """The ids whose roster rows a strict load refuses, each with the first ``reason`` and its number of rows."""
+    return union_all(
+        screen(exports.read(each.roster), each, check_widths=True)
+        .where("reason IS NOT NULL")
+        .selectExpr(f"'{each.roster.name}' AS table_name", f"{each.key} AS id", "reason", "copies AS row_count")
+        for each in DIMENSIONS
+    )
+
+
 def unusable_enrollments(exports: Exports, period: Period = PERIOD) -> DataFrame:
     """The enrollment rows that would give no fact in a first load, each with the first reason."""
     keys = {

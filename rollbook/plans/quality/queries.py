@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.defaults import RUN_TIME
 from rollbook.model import ENROLLMENTS, FACT_DIMENSIONS, FACT_REJECTS
 from rollbook.operators.versions import versions_of
-from rollbook.plans.loading import warehouse
+from rollbook.plans.loading import staging, warehouse
 from rollbook.plans.quality import audits, checks
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Store
@@ -36,6 +36,23 @@ def check_grain(spark: SparkSession, folder: str) -> DataFrame:
     return checks.grain_violations(Exports(spark, folder).read(ENROLLMENTS))
 
 
+def roster_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster ids that must be corrected before a strict load can pass, each with the reason."""
+    return checks.unusable_roster_ids(Exports(spark, folder))
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the five exports, and set each one's row count beside that of its staging table."""
+    exports = Exports(spark, folder)
+    return audits.reconcile_staging(staging.stage_exports(exports, Store.scratch(spark, "staging")), exports)
+
+
+def table_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse, and count the stored and the current rows of its six tables."""
+    store = Store.scratch(spark, "warehouse")
+    return audits.table_census(warehouse.load_warehouse(Exports(spark, folder), store, RUN_TIME))
+
+
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the enrollments that give no fact, each with its reason."""
     rejects = checks.unusable_enrollments(Exports(spark, folder))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.defaults import RUN_TIME
 from rollbook.model import ENROLLMENTS
 from rollbook.plans.loading.warehouse import load_warehouse
-from rollbook.plans.reporting import catalog, charts, dashboard, export, reports, views
+from rollbook.plans.reporting import charts, dashboard, export, named_views, reports, views
 from rollbook.plans.reporting.star import CALENDAR_ATTRIBUTES, LiveStar, Selection
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.exports import Exports
-from rollbook.sources.store import Store
+from rollbook.sources.store import Release, Store
 
 # How much of their studies do each department's students take elsewhere, quarter by quarter?
 STUDIES_ELSEWHERE = """
@@ -152,14 +152,18 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Load a warehouse, name its tables and views in the session, and count each view's rows by name."""
-    catalog.register_views(load_warehouse(Exports(spark, folder), Store.scratch(spark, "warehouse"), RUN_TIME))
-    return catalog.view_row_counts(spark)
+    named_views.register_views(_loaded(spark, folder))
+    return named_views.view_row_counts(spark)
 
 
 def adhoc_sql(spark: SparkSession, folder: str, query: str = STUDIES_ELSEWHERE) -> DataFrame:
     """Load a warehouse and answer an analyst's query over its tables and views."""
-    return catalog.run_sql(load_warehouse(Exports(spark, folder), Store.scratch(spark, "warehouse"), RUN_TIME), query)
+    return named_views.run_sql(_loaded(spark, folder), query)
 
 
 def _star(spark: SparkSession, folder: str) -> LiveStar:
     return LiveStar.of(Exports(spark, folder))
+
+
+def _loaded(spark: SparkSession, folder: str) -> Release:
+    return load_warehouse(Exports(spark, folder), Store.scratch(spark, "warehouse"), RUN_TIME)

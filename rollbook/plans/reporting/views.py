@@ -130,7 +130,12 @@ def instructor_measures(star: Star) -> DataFrame:
     totals = (
         star.facts()
         .groupBy(INSTRUCTOR.surrogate_key)
-        .agg(measures.total_enrollments(), measures.unique(COURSE), measures.unique(STUDENT), *measures.enrollment_span())
+        .agg(
+            measures.total_enrollments(),
+            measures.unique(COURSE),
+            measures.unique(STUDENT),
+            *measures.enrollment_span(),
+        )
     )
     return totals.join(star.with_department(INSTRUCTOR), INSTRUCTOR.surrogate_key)
 

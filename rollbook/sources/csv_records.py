@@ -30,10 +30,11 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     The result has the record's own columns, the table's, and ``reason``: null for a good record, else the first
     test it fails, which is ``quoting``, ``field_count`` or ``value``.
     """
+    own = records.where(f"entity = '{table.name}' AND {IS_DATA_RECORD}")
     text = F.col("raw_text")
     fields = F.when(text.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")))
     # Exploding a one-element array keeps the optimizer from repeating the match for every use of a field.
-    split = records.where(f"entity = '{table.name}' AND {IS_DATA_RECORD}").withColumn("fields", F.explode(F.array(fields)))
+    split = own.withColumn("fields", F.explode(F.array(fields)))
 
     values, misfits = [], [F.lit(False)]
     for position, field in enumerate(table.schema):

@@ -33,9 +33,12 @@ class Exports:
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"unknown file format {self.file_format!r}; choose from {', '.join(FILE_FORMATS)}")
 
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.{FILE_FORMATS[self.file_format][0]}"
+
     def read(self, table: Table) -> DataFrame:
         kind, options = FILE_FORMATS[self.file_format]
-        return self.spark.read.load(f"{self.folder}/{table.name}.{kind}", kind, table.schema, **options)
+        return self.spark.read.load(self.path(table), kind, table.schema, **options)
 
     def stream(self, table: Table, *, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files: those that are there, then those that arrive."""

@@ -16,12 +16,19 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, which does not depend on the working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's files and subfolders."""
         if not self._files.exists(self._path):
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -40,12 +40,14 @@ class StoredTable(NamedTuple):
     parts: tuple[Part, ...] = ()
 
 
-@dataclass(frozen=True)
 class Store:
     """The tables kept at ``location``."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location
+        self._releases = Folder(spark, f"{location}/releases")
+        self._last_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -53,12 +55,12 @@ class Store:
         return cls(spark, scratch_path(spark, label))
 
     def release_numbers(self) -> list[int]:
-        names = self._releases().names()
+        names = self._releases.names()
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def release(self, number: int) -> Release:
         """The tables as they were when release ``number`` was published."""
-        content = json.loads(self._releases().read_text(_release_file(number)))
+        content = json.loads(self._releases.read_text(_release_file(number)))
         tables = {
             name: StoredTable(StructType.fromJson(table["schema"]), tuple(Part(*part) for part in table["parts"]))
             for name, table in content["tables"].items()
@@ -67,8 +69,12 @@ class Store:
 
     def latest(self) -> Release:
         """What a reader sees now. Before the first publication that is release 0, which has no tables."""
-        numbers = self.release_numbers()
-        return self.release(numbers[-1]) if numbers else Release(self)
+        # A stream publishes many releases, so they are listed once and from then on only counted up.
+        number = self._last_seen or max(self.release_numbers(), default=0)
+        while self._releases.has(_release_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.release(number) if number else Release(self)
 
     def draft(self) -> Draft:
         """Start the next release."""
@@ -91,15 +97,15 @@ class Store:
         return [self.data_path(name) for name in sorted(set(names) - used)]
 
     def data_path(self, folder: str) -> str:
-        return f"{self.location}/data/{folder}"
-
-    def _releases(self) -> Folder:
-        return Folder(self.spark, f"{self.location}/releases")
+        """Where a part lies: under ``data/`` by its bare name, or at its full address if it was adopted."""
+        return folder if "/" in folder else f"{self.location}/data/{folder}"
 
     def _add(self, release: Release) -> None:
-        tables = {name: {"schema": schema.jsonValue(), "parts": parts} for name, (schema, parts) in release.tables.items()}
+        tables = {
+            name: {"schema": table.schema.jsonValue(), "parts": table.parts} for name, table in release.tables.items()
+        }
         content = json.dumps({"state": release.state, "tables": tables})
-        if not self._releases().create_text(_release_file(release.number), content):
+        if not self._releases.create_text(_release_file(release.number), content):
             raise PublishConflict(f"release {release.number} of {self.location} was published by another job")
 
 
@@ -152,6 +158,11 @@ class Draft(Release):
         """Add an empty table, unless it exists."""
         self.tables.setdefault(name, StoredTable(schema))
 
+    def adopt(self, name: str, path: str, schema: StructType) -> None:
+        """Let Parquet files that lie elsewhere be the table, without copying them. They must stay as they are."""
+        rows = self.spark.read.schema(schema).parquet(path).count()
+        self.tables[name] = StoredTable(schema, (Part(Folder(self.spark, path).uri(), rows, self.number),))
+
     def drop(self, name: str) -> None:
         """Leave a table out of the release, if it exists."""
         self.tables.pop(name, None)

@@ -42,7 +42,7 @@ DAILY_ACTIVITY = RunningTable("daily_activity", _total_activity)
 
 def enrollment_upserter(store: Store) -> StoreSink:
     """Keeps the latest change of every enrollment; ``live_enrollments`` reads the result."""
-    return StoreSink(store, "enrollment_upsert", lambda draft, batch: _LATEST_CHANGES.add(draft, batch.drop("logged_at")))
+    return StoreSink(store, "enrollment_upsert", _LATEST_CHANGES.add)
 
 
 def live_enrollments(release: Release) -> DataFrame:
@@ -79,11 +79,12 @@ def grading_matcher(store: Store) -> StoreSink:
 
     def update(draft: Draft, batch: DataFrame) -> None:
         relevant = batch.where("enrollment_id IS NOT NULL AND (op = 'I' OR (op = 'U' AND grade <> ''))")
-        earlier = _GRADING_EVENTS.name in draft and draft.read(_GRADING_EVENTS.name)
-        events = _GRADING_EVENTS.add(draft, relevant.selectExpr("enrollment_id", "op = 'I' AS is_sign_up", "changed_at"))
-        if earlier:
-            touched = Lookup(events.select("enrollment_id").distinct(), "enrollment_id", "left_semi")
-            events = events.unionByName(lookup(earlier, touched))
+        arrived = relevant.selectExpr("enrollment_id", "op = 'I' AS is_sign_up", "changed_at")
+        draft.create(_GRADING_EVENTS.name, arrived.schema)
+        earlier = draft.read(_GRADING_EVENTS.name)
+        new = _GRADING_EVENTS.add(draft, arrived)
+        touched = Lookup(new.select("enrollment_id").distinct(), "enrollment_id", "left_semi")
+        events = new.unionByName(lookup(earlier, touched))
         _GRADING_MATCHES.add(draft, _candidate_matches(events))
 
     return StoreSink(store, "grading_delay", update)

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD
 from rollbook.functions.dates import Period
@@ -51,7 +52,7 @@ def department_summarizer(store: Store, rosters: Exports, period: Period = PERIO
 
     def update(draft: Draft, enrollments: DataFrame) -> None:
         facts = LiveStar(enrollments, members_of, period).facts("student_department_id")
-        by_student = facts.withColumnRenamed("student_department_id", "department_id").groupBy("department_id", "student_id")
+        by_student = facts.groupBy(F.expr("student_department_id AS department_id"), "student_id")
         sums = by_student.agg(measures.total_enrollments(), measures.total_credits(), *measures.band_counts())
         batch = materialize(sums, "student-totals")
 

@@ -18,7 +18,8 @@ from rollbook.streaming.sink import StoreSink
 
 def history_table(dimension: Dimension) -> Table:
     """The versions by id and ``effective_date``. A late extract can undo a version, so they have no surrogate key."""
-    return Table(f"{dimension.role}_history", {**dimension.roster.types, **VALIDITY, **AUDIT}, dimension.roster.required)
+    types = {**dimension.roster.types, **VALIDITY, **AUDIT}
+    return Table(f"{dimension.role}_history", types, dimension.roster.required)
 
 
 def history_keeper(store: Store, dimension: Dimension) -> StoreSink:

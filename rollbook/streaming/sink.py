@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.sources.literals import empty_table
 from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Draft, Release, Store
 
@@ -25,7 +26,7 @@ class StoreSink:
 
     store: Store
     name: str
-    update: Callable[[Draft, DataFrame], None]
+    update: Callable[[Draft, DataFrame], object]
     publish: Callable[[Draft], Release] = Draft.publish
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -37,18 +38,25 @@ class StoreSink:
     def catch_up(self, stream: DataFrame) -> Release:
         """Take in all files that have arrived, and return the result."""
         self.start(stream).awaitTermination()
+        if self._position not in self.store.latest().state:
+            # No file has come yet. An empty batch ahead of the first gives readers empty tables instead of none.
+            self.write_batch(empty_table(self.store.spark, stream.schema), -1)
         return self.store.latest()
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        draft, position = self.store.draft(), f"stream:{self.name}"
-        if draft.state.get(position) == number:
+        draft = self.store.draft()
+        if draft.state.get(self._position) == number:
             log.info("%s: batch %d is already published", self.name, number)
             return
         with scratch_scope(self.store.spark):
             self.update(draft, rows)
-        draft.state[position] = number
+        draft.state[self._position] = number
         self.publish(draft)
 
+    @property
+    def _position(self) -> str:
+        return f"stream:{self.name}"
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
