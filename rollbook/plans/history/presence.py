@@ -34,13 +34,16 @@ def track_presence(extracts: DataFrame, store: Store, dimension: Dimension) -> R
 
     # At most one load per calendar day, however large the extracts are.
     days = sorted(str(day) for (day,) in extracts.select("extract_date").distinct().collect())
-    loads = [seen_through, *days]
-    successors = ({"last_seen": day, "next_load": following} for day, following in pairwise([*loads, None]))
-    next_loads = literal_table(store.spark, successors, "last_seen date, next_load date")
-
-    sightings = extracts.where(f"{key} IS NOT NULL").select(key, "extract_date").distinct()
-    stays = sightings.selectExpr(key, "extract_date AS first_seen", "extract_date AS last_seen", "0L AS reactivations")
-    stays = stays.unionByName(draft.read(table.name).select(stays.columns)).join(F.broadcast(next_loads), "last_seen")
+    if not days:
+        return draft.publish()
+    successors = ({"last_seen": day, "next_load": following} for day, following in pairwise([*days, None]))
+    next_loads = F.broadcast(literal_table(store.spark, successors, "last_seen date, next_load date"))
+
+    # A stay is a stretch in which an id was seen, with the first load after it. A stored row counts as one stay.
+    sightings = extracts.where(f"{key} IS NOT NULL").selectExpr(key, "extract_date AS last_seen").distinct()
+    arrived = sightings.join(next_loads, "last_seen").selectExpr("*", "last_seen AS first_seen", "0L AS reactivations")
+    stored = draft.read(table.name).selectExpr("*", f"coalesce(deactivated_on, DATE '{days[0]}') AS next_load")
+    stays = arrived.unionByName(stored.select(arrived.columns))
     returned = f"first_seen > lag(next_load) OVER (PARTITION BY {key} ORDER BY first_seen) AS returned"
     flags = (
         stays.selectExpr("*", returned)
@@ -54,5 +57,5 @@ def track_presence(extracts: DataFrame, store: Store, dimension: Dimension) -> R
         )
     )
     write_table(draft, table, flags)
-    draft.state[table.name] = loads[-1]
+    draft.state[table.name] = days[-1]
     return draft.publish()
