@@ -1,9 +1,13 @@
 """Joins from many rows to a table with few rows per key, safe against large tables and hot keys.
 
-A table is broadcast only if its size is within the session's broadcast limit. Otherwise the join is a shuffle,
-and the rows of each hot key are dealt out over several tasks, each of which gets a copy of that key's table rows.
-Spark's adaptive skew handling alone would not do, since it cannot split a join whose other side comes straight
-out of an aggregation on the same key, as most tables here do.
+The sizes of the two sides, checked against the session's broadcast limit, decide between three ways:
+
+* a small table is broadcast;
+* if only the rows are few, as in a micro-batch, their keys are broadcast to pick what they need from the table;
+* otherwise both sides are shuffled, and the rows of each hot key are dealt out over several tasks.
+
+Spark's adaptive skew handling alone would not do for the last, since it cannot split a join whose other side comes
+straight out of an aggregation on the same key, as most tables here do.
 """
 
 from __future__ import annotations
@@ -45,6 +49,17 @@ class Broadcast:
         return _join(rows, F.broadcast(target.table), [target.key], target)
 
 
+@dataclass(frozen=True)
+class FilteredShuffle:
+    """Filter the table by the few ``keys`` in use where it lies, and shuffle only what is left."""
+
+    keys: DataFrame
+
+    def join(self, rows: DataFrame, target: Lookup) -> DataFrame:
+        needed = target.table.join(F.broadcast(self.keys), target.key, "left_semi")
+        return _join(rows, needed, [target.key], target)
+
+
 @dataclass(frozen=True)
 class SaltedShuffle:
     """Shuffle both sides, cutting each hot key into the number of ``pieces`` listed under its hash."""
@@ -67,14 +82,14 @@ class SaltedShuffle:
         return F.expr(f"if(xxhash64({key}) IN ({hashes}), map({entries})[xxhash64({key})], 1)")
 
 
-Strategy = Broadcast | SaltedShuffle
+Strategy = Broadcast | FilteredShuffle | SaltedShuffle
 
 
 def lookup(rows: DataFrame, *targets: Lookup, profile: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to each target in turn. The targets must have different keys.
 
-    If a table is too large to broadcast, the key columns are read once at this point to find the hot keys. Where
-    ``rows`` is costly to compute, pass as ``profile`` a cheaper DataFrame with the same keys, such as its input.
+    If both sides are large, the key columns are read once at this point to find the hot keys. Where ``rows`` is
+    costly to compute, pass as ``profile`` a cheaper DataFrame that has all of its keys, such as its input.
     """
     strategies = choose_strategies(rows if profile is None else profile, {each.key: each.table for each in targets})
     for target in targets:
@@ -97,8 +112,13 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
 
     An iterative job decides once and uses the result in every step.
     """
-    large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    return {**{key: Broadcast() for key in tables}, **(_salted_shuffles(rows, large) if large else {})}
+    strategies: dict[str, Strategy] = {key: Broadcast() for key, table in tables.items() if fits_broadcast(table)}
+    large = [key for key in tables if key not in strategies]
+    if not large:
+        return strategies
+    if fits_broadcast(rows):
+        return strategies | {key: FilteredShuffle(rows.select(key).distinct()) for key in large}
+    return strategies | _salted_shuffles(rows, large)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

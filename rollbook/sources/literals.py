@@ -20,5 +20,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], sch
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.sql(empty_query(schema))
+
+
+def empty_query(schema: StructType) -> str:
     columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return f"SELECT {columns} WHERE false"

@@ -55,7 +55,8 @@ def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, A
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    rows.write.parquet(path)
+    # Nothing reads a folder before this call has returned, so it needs no marker file.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return observation.get if metrics else {}
 
 

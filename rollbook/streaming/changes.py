@@ -60,7 +60,7 @@ def activity_counter(store: Store, late_after: timedelta = LATE_AFTER) -> StoreS
             # Ids rise along the log, so Parquet's statistics rule out most of the stored ones unread.
             lowest, highest = batch.agg(F.min("change_id"), F.max("change_id")).first()
             counted = _COUNTED_CHANGES.read(draft).where(F.col("change_id").between(lowest, highest))
-            changes = changes.join(counted, "change_id", "left_anti")
+            changes = lookup(changes, Lookup(counted.select("change_id"), "change_id", "left_anti"), profile=batch)
         is_late = F.col("logged_at") > F.col("changed_at") + F.expr(f"INTERVAL {late_after.total_seconds()} SECONDS")
         counts = _COUNTED_CHANGES.add(draft, changes).select(
             F.expr("date(changed_at) AS activity_date"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.defaults import PERIOD
 from rollbook.functions.dates import Period
 from rollbook.model import DEPARTMENT, DIMENSIONS, FACT_REJECTS, FACTS
+from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import sum_by
 from rollbook.operators.screening import members
 from rollbook.plans.loading import steps
@@ -58,7 +59,7 @@ def department_summarizer(store: Store, rosters: Exports, period: Period = PERIO
 
         students = batch.select("department_id", "student_id")
         draft.create(_COUNTED_STUDENTS.name, students.schema)
-        unseen = students.join(_COUNTED_STUDENTS.read(draft), "student_id", "left_anti")
+        unseen = lookup(students, Lookup(_COUNTED_STUDENTS.read(draft).select("student_id"), "student_id", "left_anti"))
         newcomers = _COUNTED_STUDENTS.add(draft, unseen).selectExpr("department_id", "1L AS unique_students")
 
         earlier = [draft.read(DEPARTMENT_TOTALS)] if DEPARTMENT_TOTALS in draft else []

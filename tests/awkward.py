@@ -60,7 +60,7 @@ class _Maker:
             "semester": (["2026 Spring", "2026 Spring", "2026 Autumn"], ["", "2026 SPRING", "s" * 101]),
             "grade": ("A+ A A- B+ B B B B- C+ C C- D F P W".split(), ["", "a", "B ", "B\n", "C" + " " * 12, "x" * 11]),
             "credits": ([1, 2, 3, 3, 4, 5], [0, -3, 2**31 - 1, -(2**31)]),
-            "dob": ([date(year, 12, 31) for year in (1991, 1992, 2001, 2002, 2006, 2007)], [date.min, date(2027, 1, 1)]),
+            "dob": ([date(year, 12, 31) for year in (1991, 1992, 2001, 2002, 2006, 2007)], [date.min, date.max]),
             "email": ([f"{case}{n}@example.org" for n in range(40) for case in "sS"], ["", "n/a", "\xe9@x", "\xc9@x"]),
             "gender": (["woman", "man"], ["", "Woman"]),
         }.get(column, (["Ash", "ash", "Birch", "Cedar", *ODD_TEXTS[:2]], ODD_TEXTS))

@@ -15,7 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "rollbook-tests",
         {
             **SINGLE_MACHINE_SETTINGS,
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -17,8 +17,13 @@ def test_a_merge_counts_the_ids_it_inserts_updates_and_deletes(spark, store, tmp
     stored = [enrollment(key) for key in ("kept", "kept", "edited", "edited", "removed", None)]
     adopt_enrollments(f"{write_exports(tmp_path / 'exports', {ENROLLMENTS: stored})}/enrollments.parquet", store)
     log = [
-        *(change(1, "U", "edited", 9), change(2, "U", "edited", 9), change(3, "D", "edited", 8)),
-        *(change(4, "D", "removed", 9), change(5, "U", "new", 9), change(6, "D", "unknown", 9), change(7, "D", None, 9)),
+        change(1, "U", "edited", 9),
+        change(2, "U", "edited", 9),
+        change(3, "D", "edited", 8),
+        change(4, "D", "removed", 9),
+        change(5, "U", "new", 9),
+        change(6, "D", "unknown", 9),
+        change(7, "D", None, 9),
     ]
     assert merge_changes(frame(spark, ENROLLMENT_CHANGES, log), store)[1:] == (1, 1, 1)
 

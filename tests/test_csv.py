@@ -106,7 +106,8 @@ def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, store):
 
 
 def test_the_column_profile_covers_empty_tables(spark):
-    rows = frame(spark, "name string, size int", [("ab", 1), ("ab", None), ("", 1), (None, 2), ("\N{GRINNING FACE}", 2)])
+    values = [("ab", 1), ("ab", None), ("", 1), (None, 2), ("\N{GRINNING FACE}", 2)]
+    rows = frame(spark, "name string, size int", values)
     assert set(bag(column_profile({"full": rows, "empty": rows.limit(0)}))) == {
         ("full", "name", 5, 1, 3, 5),
         ("full", "size", 5, 1, 2, None),

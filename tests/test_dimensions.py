@@ -105,7 +105,8 @@ def test_merges_agree_with_applying_the_rules_row_by_row(spark, rosters):
         for key in sorted({row[0] for row in roster} - {None}):
             (row, *rivals) = {row for row in roster if row[0] == key}
             current = [version for version in versions if version[1] == key and version[-1] is None]
-            if rivals or row[1] is None or any((*old[2:4], old[4] or "") == (*row[1:3], row[3] or "") for old in current):
+            unchanged = any((*old[2:4], old[4] or "") == (*row[1:3], row[3] or "") for old in current)
+            if rivals or row[1] is None or unchanged:
                 continue
             for version in current:
                 version[-1] = day.date()

@@ -15,7 +15,8 @@ def test_ratios_are_exact_and_halves_go_away_from_zero(spark):
     ratios = {(201, 200): "1.01", (202, 201): "1.00", (-201, 200): "-1.01", (1_005 * 10**10 - 1, 10**13): "1.00"}
     rows = frame(spark, "top bigint, bottom bigint", [*ratios, (1, 0)])
     results = rows.select("*", rounded_ratio(F.col("top"), F.col("bottom"))).collect()
-    assert {row[:2]: row[2] for row in results} == {(1, 0): None, **{key: Decimal(text) for key, text in ratios.items()}}
+    expected = {pair: Decimal(text) for pair, text in ratios.items()} | {(1, 0): None}
+    assert {row[:2]: row[2] for row in results} == expected
 
 
 def test_percentages(spark):

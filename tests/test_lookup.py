@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.lookup import Lookup, lookup, plain_lookup
+from rollbook.operators.lookup import FilteredShuffle, Lookup, choose_strategies, lookup, plain_lookup
 from rollbook.sources.scratch import materialize
 from tests.support import bag, final_plan
 
@@ -41,18 +41,29 @@ def test_identical_rows_of_a_hot_key_are_shared_among_tasks(shuffling, hot):
 def test_a_table_is_broadcast_only_within_the_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
-    rows = skewed_rows(session)
+    rows = skewed_rows(session, size=30_000)
     small, large = (materialize(session.range(size).toDF("key"), "table") for size in (10, 100_000))
     assert "BroadcastHashJoin" in final_plan(lookup(rows, Lookup(small, "key", "left_semi")))
     assert "Broadcast" not in final_plan(lookup(rows, Lookup(large, "key", "left_semi")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("condition", [None, "label > 20"])
+def test_a_few_rows_filter_a_large_table_before_it_is_shuffled(spark, how, condition):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    rows = session.sql("SELECT explode(array(7L, 7L, 12L, -1L, NULL)) AS key")
+    target = Lookup(session.range(5_000).selectExpr("id AS key", "2 * id AS label"), "key", how, condition)
+    assert isinstance(choose_strategies(rows, {"key": target.table})["key"], FilteredShuffle)
+    assert bag(lookup(rows, target)) == bag(plain_lookup(rows, target))
+
+
 def test_spark_splits_a_hot_key_between_stored_tables(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    rows = materialize(session.range(100_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value"), "rows")
-    table = materialize(aggregated_table(session), "table")
+    skewed = session.range(100_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value")
+    rows, table = materialize(skewed, "rows"), materialize(aggregated_table(session), "table")
     assert "skew=true" in final_plan(plain_lookup(rows, Lookup(table, "key")))

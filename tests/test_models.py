@@ -31,7 +31,8 @@ def two_futures(tmp_path):
     def make(since, alter):
         tables = awkward_exports(seed=9)
         altered = [alter(row) if (row[4] or date.max) >= since else row for row in tables[ENROLLMENTS]]
-        return write_exports(tmp_path / "one", tables), write_exports(tmp_path / "other", tables | {ENROLLMENTS: altered})
+        other = tables | {ENROLLMENTS: altered}
+        return write_exports(tmp_path / "one", tables), write_exports(tmp_path / "other", other)
 
     return make
 
@@ -110,7 +111,8 @@ def test_recommendations_reach_the_last_courses_for_someone_who_took_nearly_all(
     courses = [f"C{number}" for number in range(2_500)]
     taken = {"all": set(courses), "nearly all": set(courses[3:]), "one": {"C7"}, "loner": {"elsewhere"}}
     pairs = [(student, course) for student, of_student in taken.items() for course in of_student]
-    assert_well_formed(recommend_courses(frame(shuffling, "student_id string, course_id string", pairs)).collect(), taken)
+    recommendations = recommend_courses(frame(shuffling, "student_id string, course_id string", pairs))
+    assert_well_formed(recommendations.collect(), taken)
 
 
 def test_the_forecast_beats_the_daily_mean(spark, sample):

@@ -51,5 +51,5 @@ def test_a_chart_reads_and_computes_only_what_it_shows(plan_of):
 
 def test_dashboard_filters_and_the_period_reach_the_scan(plan_of):
     pushed = enrollment_scans(plan_of(reporting.dashboard_filter))[0].partition("PushedFilters")[2]
-    for condition in ("EqualTo(semester,2026 Spring)", "EqualTo(grade,B)", "LessThanOrEqual(enrollment_date,2026-12-31)"):
-        assert condition in pushed
+    assert "EqualTo(semester,2026 Spring)" in pushed and "EqualTo(grade,B)" in pushed
+    assert "LessThanOrEqual(enrollment_date,2026-12-31)" in pushed

@@ -1,4 +1,4 @@
-"""Each streaming job ends with the result of its definition, though rows come shuffled, in batches, and between stops."""
+"""Each streaming job ends as its definition says, though rows come shuffled, in batches, and between stops."""
 
 from dataclasses import replace
 
@@ -86,8 +86,8 @@ def test_change_stream_jobs(store, folder, run_with_stops, make_sink, read, quer
 
 def test_late_extracts_repair_the_history(spark, store, folder, tmp_path):
     sink, name = history.history_keeper(store, STUDENT), history.history_table(STUDENT).name
-    for place in (1, 3, 0, 4, 2):
-        deliver(tmp_path, STUDENT.extracts, [row for row in TABLES[STUDENT.extracts] if row[-1] == EXTRACT_DATES[place]])
+    for day in (EXTRACT_DATES[place] for place in (1, 3, 0, 4, 2)):
+        deliver(tmp_path, STUDENT.extracts, [row for row in TABLES[STUDENT.extracts] if row[-1] == day])
         versions = sink.catch_up(Exports(spark, str(tmp_path)).stream(STUDENT.extracts)).read(name)
         current = bag(versions.where("is_current"), "student_id")
         assert current == dict.fromkeys(bag(versions, "student_id"), 1)

@@ -42,8 +42,8 @@ def load(exports_of, store):
 
 def test_a_reload_binds_all_facts_to_current_versions(load):
     rows = [enrollment("moved"), enrollment("left", student="S2"), enrollment("withdrawn", course="C2")]
-    course = ("C1", "Course", 3, "D2")
-    first = load({STUDENTS: [student("S1"), student("S2")], COURSES: [course, ("C2", "Other", 1, "D2")], ENROLLMENTS: rows})
+    course, other = ("C1", "Course", 3, "D2"), ("C2", "Other", 1, "D2")
+    first = load({STUDENTS: [student("S1"), student("S2")], COURSES: [course, other], ENROLLMENTS: rows})
     second = load({STUDENTS: [student("S1", department="D2")], COURSES: [course, course], ENROLLMENTS: rows})
 
     facts = bag(views.enrollment_fact(PublishedStar(second)), "enrollment_id", "student_department_id")
