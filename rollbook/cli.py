@@ -14,7 +14,7 @@ from rollbook.catalogue import all_queries
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation, RollbookError
 from rollbook.functions.dates import Period
-from rollbook.model import CSV_RECORDS, ENROLLMENT_CHANGES, ENROLLMENTS, FACT_DIMENSIONS, STUDENT
+from rollbook.model import CSV_RECORDS, ENROLLMENT_CHANGES, ENROLLMENTS, FACT_DIMENSIONS
 from rollbook.plans.loading import change_merge, migration, staging, strict, warehouse
 from rollbook.plans.quality import audits, checks
 from rollbook.plans.reporting import dashboard, named_views
@@ -24,20 +24,10 @@ from rollbook.plans.reporting.star import PublishedStar, Selection
 from rollbook.session import SINGLE_MACHINE_SETTINGS, build_session
 from rollbook.sources.exports import FILE_FORMATS, Exports
 from rollbook.sources.store import Store
-from rollbook.streaming import changes, enrollments, history
+from rollbook.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger(__name__)
 
-# Each streaming job with the table it reads, and how to make its sink from a store and the exports.
-STREAMS = {
-    "facts": (ENROLLMENTS, lambda store, exports: enrollments.fact_appender(store)),
-    "department-summary": (ENROLLMENTS, enrollments.department_summarizer),
-    "student-history": (STUDENT.extracts, lambda store, exports: history.history_keeper(store, STUDENT)),
-    "portal-enrollments": (ENROLLMENT_CHANGES, lambda store, exports: changes.enrollment_upserter(store)),
-    "daily-activity": (ENROLLMENT_CHANGES, lambda store, exports: changes.activity_counter(store)),
-    "grading-delay": (ENROLLMENT_CHANGES, lambda store, exports: changes.grading_matcher(store)),
-}
-
 
 class Commands:
     """The subcommands, with the session and the parsed options. Their docstrings are their help texts."""
@@ -83,9 +73,11 @@ class Commands:
 
     def stream(self) -> None:
         """Keep a table up to date as files arrive."""
-        table, make_sink = STREAMS[self.options.job]
-        exports = self._exports()
-        make_sink(self._store(), exports).start(exports.stream(table), self.options.interval).awaitTermination()
+        job = STREAM_JOBS[self.options.job]
+        if self.options.interval:
+            job.follow(self._exports(), self._store(), self.options.interval).awaitTermination()
+        else:
+            self._show(job.catch_up(self._exports(), self._store()))
 
     def check(self) -> None:
         """Report what is wrong with the exports."""
@@ -147,7 +139,7 @@ _ARGUMENTS = {
     "output": {"help": "folder of the stored results"},
     "statement": {"help": "one query in Spark SQL"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
-    "job": {"choices": list(STREAMS)},
+    "job": {"choices": list(STREAM_JOBS)},
     "--format": {"choices": list(FILE_FORMATS), "default": "parquet"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp the load with (default: now)"},
     "--calendar": {

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.errors import ConstraintViolation
 from rollbook.functions.comparison import text_width
 from rollbook.model import TEXT
 from rollbook.operators.repeats import possible_repeats
@@ -83,6 +84,12 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) -
     return sum_by(["table_name", "column_name"], ["repeated_rows", "missing_values"], broken)
 
 
+def require_keys(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) -> None:
+    """Raise ``ConstraintViolation`` if any of the keys is broken."""
+    if broken := key_violations(tables, keys).collect():
+        raise ConstraintViolation(f"keys are broken: {[row.asDict() for row in broken]}")
+
+
 def _key_mentions(name: str, rows: DataFrame, keys: Sequence[UniqueKey]) -> DataFrame:
     """One row for each key value that a row of the table defines or uses."""
     mentions = []

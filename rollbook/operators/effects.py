@@ -11,7 +11,7 @@ from rollbook.operators.lookup import Lookup, Strategy, choose_strategies, looku
 from rollbook.sources.scratch import materialize
 
 # Sweeps in one query share their shuffles of the observations. Storing the effects now and then keeps plans small.
-_SWEEPS_PER_QUERY = 5
+_SWEEPS_PER_QUERY = 3
 
 
 def fit_effects(observations: DataFrame, priors: Mapping[str, float], sweeps: int) -> dict[str, DataFrame]:
@@ -24,16 +24,24 @@ def fit_effects(observations: DataFrame, priors: Mapping[str, float], sweeps: in
     """
     effects: dict[str, DataFrame] = {}
     strategies: dict[str, Strategy] = {}
-    for sweep in range(sweeps):
-        for key, prior in priors.items():
-            others = {other: table for other, table in effects.items() if other != key}
-            undecided = {other: table for other, table in others.items() if other not in strategies}
-            strategies |= choose_strategies(observations, undecided)
-            rows = observations.where(f"{key} IS NOT NULL")
-            for target in _effect_lookups(others):
-                rows = strategies[target.key].join(rows, target)
-            fitted = rows.groupBy(key).agg(F.expr(f"sum(value - ({_total(others)})) / (count(*) + {prior}D) AS effect"))
-            effects[key] = materialize(fitted, "effects") if sweep % _SWEEPS_PER_QUERY == 0 else fitted
+
+    def refit(key: str) -> DataFrame:
+        others = {other: table for other, table in effects.items() if other != key}
+        undecided = {other: table for other, table in others.items() if other not in strategies}
+        strategies.update(choose_strategies(observations, undecided))
+        rows = observations.where(f"{key} IS NOT NULL")
+        for target in _effect_lookups(others):
+            rows = strategies[target.key].join(rows, target)
+        return rows.groupBy(key).agg(F.expr(f"sum(value - ({_total(others)})) / (count(*) + {priors[key]}D) AS effect"))
+
+    # The first effects are stored, so that their true sizes decide how all later ones are joined.
+    for key in priors:
+        effects[key] = materialize(refit(key), "effects")
+    for sweep in range(1, sweeps):
+        ends_query = sweep % _SWEEPS_PER_QUERY == 0 and sweep < sweeps - 1
+        for place, key in enumerate(priors):
+            # The next sweep begins by refitting the first effect, so that one need not be stored.
+            effects[key] = materialize(refit(key), "effects") if ends_query and place else refit(key)
     return effects
 
 

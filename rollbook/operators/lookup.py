@@ -121,11 +121,11 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
     return strategies | _salted_shuffles(rows, large)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``, going by the sizes of its files."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether the table fits ``times`` into ``spark.sql.autoBroadcastJoinThreshold``, going by its files' sizes."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= max(limit, 0)
+    return size * times <= max(limit, 0)
 
 
 def _salted_shuffles(rows: DataFrame, keys: list[str]) -> dict[str, SaltedShuffle]:

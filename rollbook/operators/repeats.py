@@ -15,9 +15,9 @@ def possible_repeats(rows: DataFrame, columns: Sequence[str], also: str = "false
     """At least the rows whose values in ``columns`` occur more than once, or that meet the SQL condition ``also``.
 
     Only a hash of the values is shuffled, so the caller must still compare the values themselves. If repeats are
-    rare, as they usually are, the rows are filtered where they lie. A small table is not worth the extra pass.
+    rare, as they usually are, the rows are filtered where they lie. A tiny table is not worth the extra pass.
     """
-    if fits_broadcast(rows):
+    if fits_broadcast(rows, times=10):
         return rows
     hashed = rows.withColumn("_hash", F.xxhash64(*columns))
     groups = hashed.groupBy("_hash").agg(F.expr(f"count(*) > 1 OR bool_or({also}) AS wanted"))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollbook.errors import ConstraintViolation, RollbookError
+from rollbook.errors import RollbookError
 from rollbook.functions.dates import Period, time_literal
 from rollbook.model import (
     CALENDAR,
@@ -28,7 +28,7 @@ from rollbook.model import (
     Table,
 )
 from rollbook.operators.calendar import build_calendar
-from rollbook.operators.constraints import UniqueKey, key_violations
+from rollbook.operators.constraints import UniqueKey, require_keys
 from rollbook.operators.facts import bind_enrollments
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import repeat_rows
@@ -73,7 +73,8 @@ class LoadRecord:
 
     def save(self, draft: Draft, table: Table) -> None:
         draft.state[table.name] = asdict(self)
-        log.info("%s: %d rows after %s", table.name, draft.row_count(table.name), self)
+        counts = (self.inserted_rows, self.updated_rows, self.rejected_rows)
+        log.info("%s: %d rows (%d inserted, %d updated, %d rejected)", table.name, draft.row_count(table.name), *counts)
 
 
 def begin_load(store: Store) -> Draft:
@@ -104,7 +105,7 @@ def write_table(draft: Draft, table: Table, rows: DataFrame, *, append: bool = F
 
 def stage(draft: Draft, exports: Exports, table: Table) -> DataFrame:
     """Replace a staging table by today's export, and return it. A malformed CSV record fails the load here."""
-    write_table(draft, table.staging, exports.read(table))
+    LoadRecord(inserted_rows=write_table(draft, table.staging, exports.read(table))).save(draft, table.staging)
     return draft.read(table.staging.name)
 
 
@@ -191,6 +192,7 @@ def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, appe
                 lambda: numbered.where("copy_no > 0").count(),
             ],
         )
+    log.info("%d enrollments gave no fact; repeated course rows gave %d extra facts", rejected, extra)
     LoadRecord(last_key + inserted, inserted_rows=inserted, rejected_rows=rejected, extra_rows=extra).save(draft, FACTS)
 
 
@@ -200,8 +202,7 @@ def publish_checked(draft: Draft) -> Release:
     if keys:
         names = dict.fromkeys(key.table for key in keys)
         tables = {name: draft.read_added(name) if name == FACTS.name else draft.read(name) for name in names}
-        if broken := key_violations(tables, keys).collect():
-            raise ConstraintViolation(f"keys are broken: {[row.asDict() for row in broken]}")
+        require_keys(tables, keys)
     return draft.publish()
 
 

@@ -52,10 +52,10 @@ class GradeAModel:
         return cls(effects, *_discriminant(with_total_effect(grades, effects)))
 
     def predict(self, enrollments: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-        """Add ``probability`` to every row. Only its three ids are looked at."""
+        """Add ``probability`` to every row, to six places. Only its three ids are looked at."""
         log_odds = self.intercept + self.slope * F.col("total_effect")
         scored = with_total_effect(enrollments, self.effects, profile)
-        return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("total_effect")
+        return scored.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 6)).drop("total_effect")
 
 
 def predict_later_grades(enrollments: DataFrame, cutoff: date) -> DataFrame:

@@ -6,8 +6,6 @@ downloading the old files is not disturbed, and an export that fails leaves the
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 
 from rollbook.sources.csv_files import write_csv
@@ -17,14 +15,14 @@ from rollbook.sources.store import Store
 def export_csv(rows: DataFrame, store: Store, name: str) -> str:
     """Write ``rows`` as the current export called ``name``, and return its folder."""
     draft = store.draft()
-    folder = f"exports/{name}-{draft.number}-{uuid4().hex[:12]}"
-    write_csv(rows, f"{store.location}/{folder}")
-    draft.state[f"export:{name}"] = folder
+    draft.exports[name] = draft.new_folder(name)
+    path = store.data_path(draft.exports[name])
+    write_csv(rows, path)
     draft.publish()
-    return f"{store.location}/{folder}"
+    return path
 
 
 def current_export(store: Store, name: str) -> str | None:
     """The folder of the export that is in force under ``name``, if there is one."""
-    folder = store.latest().state.get(f"export:{name}")
-    return folder and f"{store.location}/{folder}"
+    folder = store.latest().exports.get(name)
+    return folder and store.data_path(folder)

@@ -10,7 +10,7 @@ from rollbook.defaults import RUN_TIME
 from rollbook.model import ENROLLMENTS
 from rollbook.plans.loading.warehouse import load_warehouse
 from rollbook.plans.reporting import charts, dashboard, export, named_views, reports, views
-from rollbook.plans.reporting.star import CALENDAR_ATTRIBUTES, LiveStar, Selection
+from rollbook.plans.reporting.star import LiveStar, Selection
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Release, Store
@@ -140,7 +140,7 @@ def enrollment_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four summaries and all charts from one state of the facts; return the charts' points."""
-    star = _star(spark, folder).pinned("student_department_id", *CALENDAR_ATTRIBUTES)
+    star = _star(spark, folder).pinned(*views.SUMMARY_ATTRIBUTES)
     return dashboard.refresh_dashboard(star, Store.scratch(spark, "dashboard")).read(dashboard.CHART_DATA)
 
 

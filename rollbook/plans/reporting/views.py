@@ -40,6 +40,11 @@ FLAT_COLUMNS = (
     "created_at",
 )
 
+_MONTH_COLUMNS = {f"enrollment_{part}": part for part in ("year", "month", "month_name", "quarter")}
+
+# All that the four summaries ask of the facts.
+SUMMARY_ATTRIBUTES = ("student_department_id", *_MONTH_COLUMNS)
+
 
 def enrollment_fact(star: PublishedStar | LiveStar) -> DataFrame:
     """Each fact with its student, course, instructor and calendar attributes."""
@@ -78,8 +83,7 @@ def course_performance(star: Star) -> DataFrame:
 
 def monthly_trends(star: Star) -> DataFrame:
     """Enrollments, students, courses and mean credits for each month that has facts, in calendar order."""
-    parts = {f"enrollment_{part}": part for part in ("year", "month", "month_name", "quarter")}
-    months = star.facts(*parts).withColumnsRenamed(parts).groupBy(*parts.values())
+    months = star.facts(*_MONTH_COLUMNS).withColumnsRenamed(_MONTH_COLUMNS).groupBy(*_MONTH_COLUMNS.values())
     summary = months.agg(
         measures.total_enrollments(), measures.unique(STUDENT), measures.unique(COURSE), measures.avg_credits()
     )

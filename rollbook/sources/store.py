@@ -65,7 +65,7 @@ class Store:
             name: StoredTable(StructType.fromJson(table["schema"]), tuple(Part(*part) for part in table["parts"]))
             for name, table in content["tables"].items()
         }
-        return Release(self, number, tables, content["state"])
+        return Release(self, number, tables, content["state"], content["exports"])
 
     def latest(self) -> Release:
         """What a reader sees now. Before the first publication that is release 0, which has no tables."""
@@ -79,7 +79,7 @@ class Store:
     def draft(self) -> Draft:
         """Start the next release."""
         latest = self.latest()
-        return Draft(self, latest.number + 1, dict(latest.tables), dict(latest.state))
+        return Draft(self, latest.number + 1, latest.tables, latest.state, latest.exports)
 
     def publish_table(self, name: str, rows: DataFrame, *, required: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a release of its own, and return it as stored."""
@@ -91,8 +91,7 @@ class Store:
         """The data folders that none of the last ``keep`` releases needs. Ask while no job is writing."""
         if keep < 1:
             raise ValueError("the latest release is always kept")
-        releases = [self.release(number) for number in self.release_numbers()[-keep:]]
-        used = {part.folder for release in releases for table in release.tables.values() for part in table.parts}
+        used = {folder for number in self.release_numbers()[-keep:] for folder in self.release(number).folders()}
         names = Folder(self.spark, self.data_path("")).names()
         return [self.data_path(name) for name in sorted(set(names) - used)]
 
@@ -104,19 +103,24 @@ class Store:
         tables = {
             name: {"schema": table.schema.jsonValue(), "parts": table.parts} for name, table in release.tables.items()
         }
-        content = json.dumps({"state": release.state, "tables": tables})
+        content = json.dumps({"state": release.state, "tables": tables, "exports": release.exports})
         if not self._releases.create_text(_release_file(release.number), content):
             raise PublishConflict(f"release {release.number} of {self.location} was published by another job")
 
 
 @dataclass(frozen=True)
 class Release:
-    """One consistent state of a store's tables, with the counters and positions (``state``) that belong to it."""
+    """One consistent set of a store's tables.
+
+    ``state`` holds the counters and stream positions that belong to them, and ``exports`` the folders of files in
+    other formats, by name.
+    """
 
     store: Store
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     state: dict[str, Any] = field(default_factory=dict)
+    exports: dict[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -128,6 +132,9 @@ class Release:
     def parts(self, name: str) -> tuple[Part, ...]:
         return self.tables[name].parts if name in self else ()
 
+    def folders(self) -> list[str]:
+        return [*(part.folder for table in self.tables.values() for part in table.parts), *self.exports.values()]
+
     def row_count(self, name: str) -> int:
         """The number of rows, as counted while they were written; 0 for a table that is not there."""
         return sum(part.rows for part in self.parts(name))
@@ -172,7 +179,7 @@ class Draft(Release):
 
         Parquet cannot enforce NOT NULL, so the ``required`` columns are checked during the write.
         """
-        folder = f"{name}-{self.number}-{uuid4().hex[:12]}"
+        folder = self.new_folder(name)
         filled = {f"filled_{column}": F.count(column) for column in required}
         counts = write_measured(rows, self.store.data_path(folder), total=F.count("*"), **filled)
         total = counts["total"]
@@ -180,16 +187,20 @@ class Draft(Release):
             raise ConstraintViolation(f"{name} has nulls in {', '.join(lacking)}")
         written = (Part(folder, total, self.number),) if total else ()
         self.tables[name] = StoredTable(rows.schema, self.parts(name)[:keep_parts] + written)
-        log.info("%s: wrote %d rows", name, total)
+        log.debug("%s: wrote %d rows", name, total)
         return total
 
     def append(self, name: str, rows: DataFrame, *, required: Sequence[str] = ()) -> int:
         """Add ``rows`` to a table, creating it if need be, and return their number."""
         return self.replace(name, rows, required=required, keep_parts=len(self.parts(name)))
 
+    def new_folder(self, name: str) -> str:
+        """A folder name that no other attempt at this release can have used."""
+        return f"{name}-{self.number}-{uuid4().hex[:12]}"
+
     def publish(self) -> Release:
         """Show all of the draft's changes to readers in one step."""
-        release = Release(self.store, self.number, dict(self.tables), dict(self.state))
+        release = Release(self.store, self.number, dict(self.tables), dict(self.state), dict(self.exports))
         self.store._add(release)
         log.info("published release %d of %s", self.number, self.store.location)
         return release

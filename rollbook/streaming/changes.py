@@ -37,7 +37,7 @@ _LATEST_CHANGES = RunningTable("portal_enrollments", partial(latest_changes, key
 _COUNTED_CHANGES = RunningTable("counted_changes")
 _GRADING_EVENTS = RunningTable("grading_events", lambda rows: rows.distinct())
 _GRADING_MATCHES = RunningTable("grading_matches", _earliest_match)
-DAILY_ACTIVITY = RunningTable("daily_activity", _total_activity)
+_DAILY_ACTIVITY = RunningTable("daily_activity", _total_activity)
 
 
 def enrollment_upserter(store: Store) -> StoreSink:
@@ -52,7 +52,7 @@ def live_enrollments(release: Release) -> DataFrame:
 
 
 def activity_counter(store: Store, late_after: timedelta = LATE_AFTER) -> StoreSink:
-    """Counts each change once into ``DAILY_ACTIVITY``, under the day it was made, however late or often it comes."""
+    """Counts each change once, under the day it was made, however late or often it comes."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
         changes = batch.select("change_id", "op", "changed_at", "logged_at").distinct()
@@ -69,11 +69,16 @@ def activity_counter(store: Store, late_after: timedelta = LATE_AFTER) -> StoreS
             is_late.cast("long").alias("late_changes"),
             F.expr("logged_at AS last_logged_at"),
         )
-        DAILY_ACTIVITY.add(draft, counts)
+        _DAILY_ACTIVITY.add(draft, counts)
 
     return StoreSink(store, "daily_activity", update)
 
 
+def daily_activity(release: Release) -> DataFrame:
+    """Per day and kind of change: how many there were, how many were logged late, and when the last was logged."""
+    return _DAILY_ACTIVITY.read(release)
+
+
 def grading_matcher(store: Store) -> StoreSink:
     """Matches each sign-up with its first grade, whichever arrives first; ``grading_delays`` reads the result."""
 

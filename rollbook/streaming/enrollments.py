@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD
 from rollbook.functions.dates import Period
-from rollbook.model import DEPARTMENT, DIMENSIONS, FACT_REJECTS, FACTS
+from rollbook.model import DEPARTMENT, DIMENSIONS, ENROLLMENTS, FACT_REJECTS, FACTS
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import sum_by
 from rollbook.operators.screening import members
 from rollbook.plans.loading import steps
 from rollbook.plans.reporting import measures
-from rollbook.plans.reporting.star import LiveStar
+from rollbook.plans.reporting.star import LiveStar, PublishedStar
 from rollbook.session import run_concurrently
 from rollbook.sources.exports import Exports
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Draft, Store
+from rollbook.sources.store import Draft, Release, Store
 from rollbook.streaming.sink import RunningTable, StoreSink
 
-DEPARTMENT_TOTALS = "live_department_summary"
+_DEPARTMENT_TOTALS = "live_department_summary"
 _COUNTED_STUDENTS = RunningTable("counted_students")
 _TOTALS = ["total_enrollments", "unique_students", "total_credits", *measures.BAND_COUNTS]
 
@@ -43,6 +43,12 @@ def fact_appender(warehouse: Store, clock: Callable[[], datetime] = datetime.now
     return StoreSink(warehouse, "fact_append", update, steps.publish_checked)
 
 
+def appended_facts(release: Release) -> DataFrame:
+    """The stored facts under their natural ids, each with the student's department."""
+    columns = [*ENROLLMENTS.columns, "date_sk", "credits", "student_department_id"]
+    return PublishedStar(release).fact_rows(*columns).selectExpr(*columns)
+
+
 def department_summarizer(store: Store, rosters: Exports, period: Period = PERIOD) -> StoreSink:
     """Adds each batch to the stored totals of the students' departments. The rosters are screened once, now.
 
@@ -62,8 +68,13 @@ def department_summarizer(store: Store, rosters: Exports, period: Period = PERIO
         unseen = lookup(students, Lookup(_COUNTED_STUDENTS.read(draft).select("student_id"), "student_id", "left_anti"))
         newcomers = _COUNTED_STUDENTS.add(draft, unseen).selectExpr("department_id", "1L AS unique_students")
 
-        earlier = [draft.read(DEPARTMENT_TOTALS)] if DEPARTMENT_TOTALS in draft else []
+        earlier = [draft.read(_DEPARTMENT_TOTALS)] if _DEPARTMENT_TOTALS in draft else []
         totals = sum_by(["department_id"], _TOTALS, batch, newcomers, *earlier)
-        draft.replace(DEPARTMENT_TOTALS, totals.join(members_of(DEPARTMENT), "department_id", "left_semi"))
+        draft.replace(_DEPARTMENT_TOTALS, totals.join(members_of(DEPARTMENT), "department_id", "left_semi"))
 
     return StoreSink(store, "department_summary", update)
+
+
+def department_totals(release: Release) -> DataFrame:
+    """Each known department's enrollments, students, credits and grade bands so far."""
+    return release.read(_DEPARTMENT_TOTALS)

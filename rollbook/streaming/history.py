@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.model import AUDIT, VALIDITY, Dimension, Table
+from rollbook.operators.constraints import UniqueKey, require_keys
 from rollbook.operators.screening import dated_deliveries
-from rollbook.operators.versions import close_versions, open_versions
+from rollbook.operators.versions import close_versions, open_versions, versions_of
 from rollbook.plans.loading.steps import write_table
 from rollbook.sources.scratch import materialize
-from rollbook.sources.store import Draft, Store
+from rollbook.sources.store import Draft, Release, Store
 from rollbook.streaming.sink import StoreSink
 
 
@@ -34,19 +35,30 @@ def history_keeper(store: Store, dimension: Dimension) -> StoreSink:
         draft.create(table.name, table.schema)
         if not draft.append(archive, extracts):
             return
-        if not draft.row_count(table.name):
-            write_table(draft, table, open_versions(dated_deliveries(draft.read(archive)), dimension))
-            return
-        (since,) = draft.read_added(archive).agg(F.min("extract_date")).first()
-        kept = _rewind(draft.read(table.name), since)
-        replayed = dated_deliveries(draft.read(archive).where(F.col("extract_date") >= since))
-        opened = materialize(open_versions(replayed, dimension, kept), "versions")
-        versions = close_versions(kept, opened, dimension).unionByName(opened, allowMissingColumns=True)
+        if draft.row_count(table.name):
+            (since,) = draft.read_added(archive).agg(F.min("extract_date")).first()
+            versions = _replay(draft.read(table.name), draft.read(archive), since, dimension)
+        else:
+            versions = versions_of(draft.read(archive), dimension)
         write_table(draft, table, versions)
+        require_keys({table.name: draft.read(table.name)}, [UniqueKey(table.name, dimension.key, where="is_current")])
 
     return StoreSink(store, table.name, update)
 
 
+def kept_history(release: Release, dimension: Dimension) -> DataFrame:
+    """The versions that the extracts so far tell, with their validity."""
+    return release.read(history_table(dimension).name).selectExpr(*dimension.roster.columns, *VALIDITY)
+
+
+def _replay(versions: DataFrame, extracts: DataFrame, since: date, dimension: Dimension) -> DataFrame:
+    """The versions from before ``since``, followed by those that the extracts from that day on open."""
+    kept = _rewind(versions, since)
+    deliveries = dated_deliveries(extracts.where(F.col("extract_date") >= since))
+    opened = materialize(open_versions(deliveries, dimension, kept), "versions")
+    return close_versions(kept, opened, dimension).unionByName(opened, allowMissingColumns=True)
+
+
 def _rewind(versions: DataFrame, day: date) -> DataFrame:
     """The versions as they stood before the extract of ``day``."""
     stays_closed = F.col("expiry_date") < day

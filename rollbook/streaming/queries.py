@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.defaults import PERIOD, RUN_TIME
-from rollbook.model import ENROLLMENT_CHANGES, ENROLLMENTS, FACT_DIMENSIONS, STUDENT, STUDENTS, VALIDITY
+from rollbook.model import FACT_DIMENSIONS
 from rollbook.plans.loading import steps
-from rollbook.plans.reporting.star import PublishedStar
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Store
-from rollbook.streaming import changes, enrollments, history
+from rollbook.streaming import jobs
 
 
 def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,38 +16,29 @@ def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     draft = steps.begin_load(store)
     steps.load_dimensions(draft, exports, RUN_TIME, PERIOD, FACT_DIMENSIONS)
     steps.publish_checked(draft)
-    release = enrollments.fact_appender(store, lambda: RUN_TIME).catch_up(exports.stream(ENROLLMENTS))
-    columns = [*ENROLLMENTS.columns, "date_sk", "credits", "student_department_id"]
-    return PublishedStar(release).fact_rows(*columns).selectExpr(*columns)
+    return jobs.FACT_APPEND.catch_up(exports, store)
 
 
 def stream_department_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The departments' totals and grade bands, kept up to date as enrollment files arrive."""
-    exports = Exports(spark, folder)
-    sink = enrollments.department_summarizer(Store.scratch(spark, "dashboard"), exports)
-    return sink.catch_up(exports.stream(ENROLLMENTS)).read(enrollments.DEPARTMENT_TOTALS)
+    return jobs.DEPARTMENT_SUMMARY.catch_up(Exports(spark, folder), Store.scratch(spark, "dashboard"))
 
 
 def stream_scd2_students(spark: SparkSession, folder: str) -> DataFrame:
     """The students' history, kept up to date as extracts arrive in any order."""
-    sink = history.history_keeper(Store.scratch(spark, "history"), STUDENT)
-    release = sink.catch_up(Exports(spark, folder).stream(STUDENT.extracts))
-    return release.read(history.history_table(STUDENT).name).selectExpr(*STUDENTS.columns, *VALIDITY)
+    return jobs.STUDENT_HISTORY.catch_up(Exports(spark, folder), Store.scratch(spark, "history"))
 
 
 def stream_enrollment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The live table of portal enrollments after the change stream."""
-    sink = changes.enrollment_upserter(Store.scratch(spark, "portal"))
-    return changes.live_enrollments(sink.catch_up(Exports(spark, folder).stream(ENROLLMENT_CHANGES)))
+    return jobs.PORTAL_ENROLLMENTS.catch_up(Exports(spark, folder), Store.scratch(spark, "portal"))
 
 
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sign-ups, updates and withdrawals in the change stream, with each change counted once."""
-    sink = changes.activity_counter(Store.scratch(spark, "portal"))
-    return changes.DAILY_ACTIVITY.read(sink.catch_up(Exports(spark, folder).stream(ENROLLMENT_CHANGES)))
+    return jobs.DAILY_ACTIVITY.catch_up(Exports(spark, folder), Store.scratch(spark, "portal"))
 
 
 def stream_grading_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How long each sign-up in the change stream waited for its first grade."""
-    sink = changes.grading_matcher(Store.scratch(spark, "portal"))
-    return changes.grading_delays(sink.catch_up(Exports(spark, folder).stream(ENROLLMENT_CHANGES)))
+    return jobs.GRADING_DELAY.catch_up(Exports(spark, folder), Store.scratch(spark, "portal"))

@@ -17,8 +17,9 @@ def spark(tmp_path_factory) -> SparkSession:
             **SINGLE_MACHINE_SETTINGS,
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -29,7 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def shuffling(spark) -> SparkSession:
     """A session in which no table is small enough to broadcast, as with very large data."""
     session = spark.newSession()

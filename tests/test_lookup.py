@@ -33,6 +33,7 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(shuffling, how, conditio
 
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_identical_rows_of_a_hot_key_are_shared_among_tasks(shuffling, hot):
+    shuffling.conf.set("spark.sql.shuffle.partitions", "8")
     rows, target = skewed_rows(shuffling, hot), Lookup(aggregated_table(shuffling), "key", "left")
     assert largest_partition_share(plain_lookup(rows, target).where("label IS DISTINCT FROM -1")) > 1 / 3
     assert largest_partition_share(lookup(rows, target)) < 1 / 4
@@ -64,6 +65,7 @@ def test_spark_splits_a_hot_key_between_stored_tables(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    skewed = session.range(100_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value")
+    numbers = session.range(100_000, numPartitions=8)
+    skewed = numbers.selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value")
     rows, table = materialize(skewed, "rows"), materialize(aggregated_table(session), "table")
     assert "skew=true" in final_plan(plain_lookup(rows, Lookup(table, "key")))

@@ -6,14 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.defaults import RUN_TIME
-from rollbook.model import ENROLLMENT_CHANGES, ENROLLMENTS, FACT_REJECTS, FACTS, STUDENT, STUDENTS, VALIDITY
+from rollbook.model import ENROLLMENTS, FACT_REJECTS, FACTS, STUDENT
 from rollbook.operators.rows import sum_by
 from rollbook.plans.loading.warehouse import load_fact_star
 from rollbook.plans.quality import audits
 from rollbook.plans.quality.queries import fact_rejects
-from rollbook.plans.reporting.star import PublishedStar
 from rollbook.sources.exports import Exports
-from rollbook.streaming import changes, enrollments, history, queries
+from rollbook.streaming import jobs, queries
 from rollbook.streaming.sink import RunningTable
 from tests.awkward import EXTRACT_DATES, awkward_exports
 from tests.support import assert_as_defined, bag, deliver, write_exports
@@ -27,10 +26,12 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture
-def run_with_stops(spark, tmp_path):
-    """Feeds rows to a sink as three files, stopping it just before one release and just after another."""
+def run_with_stops(spark, store, folder, tmp_path):
+    """Feeds rows to a job as three files, stopping it just after one release and just before another."""
+
+    def run(job, rows):
+        sink, inbox = job.make_sink(store, Exports(spark, folder)), tmp_path / "inbox"
 
-    def run(sink, table, rows):
         def stop_before(draft):
             raise ConnectionError("stopped")
 
@@ -38,72 +39,65 @@ def run_with_stops(spark, tmp_path):
             sink.publish(draft)
             raise ConnectionError("stopped")
 
-        def arrivals():
-            return Exports(spark, str(tmp_path / "inbox")).stream(table, files_per_batch=1)
-
-        deliver(tmp_path / "inbox", table, rows[0::3])
-        deliver(tmp_path / "inbox", table, rows[1::3])
+        deliver(inbox, job.source, rows[0::3])
+        deliver(inbox, job.source, rows[1::3])
+        arrivals = Exports(spark, str(inbox)).stream(job.source, files_per_batch=1)
         for stop in (stop_after, stop_before):
             with pytest.raises(StreamingQueryException, match="stopped"):
-                replace(sink, publish=stop).catch_up(arrivals())
-        deliver(tmp_path / "inbox", table, rows[2::3])
-        return sink.catch_up(arrivals())
+                replace(sink, publish=stop).catch_up(arrivals)
+        deliver(inbox, job.source, rows[2::3])
+        return job.read(sink.catch_up(arrivals))
 
     return run
 
 
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [
+        (jobs.DEPARTMENT_SUMMARY, queries.stream_department_summary),
+        (jobs.STUDENT_HISTORY, queries.stream_scd2_students),
+        (jobs.PORTAL_ENROLLMENTS, queries.stream_enrollment_upsert),
+        (jobs.DAILY_ACTIVITY, queries.stream_daily_activity),
+        (jobs.GRADING_DELAY, queries.stream_grading_delay),
+    ],
+)
+def test_a_job_neither_loses_nor_doubles_rows(folder, run_with_stops, job, query):
+    assert_as_defined(run_with_stops(job, TABLES[job.source]), query, folder)
+
+
 def test_facts_are_appended_to_those_of_a_batch_load(spark, store, folder, run_with_stops, tmp_path):
     loaded, arriving = TABLES[ENROLLMENTS][:500], TABLES[ENROLLMENTS][500:]
     load_fact_star(Exports(spark, write_exports(tmp_path / "night", TABLES | {ENROLLMENTS: loaded})), store, RUN_TIME)
-    release = run_with_stops(enrollments.fact_appender(store), ENROLLMENTS, arriving)
+    assert_as_defined(run_with_stops(jobs.FACT_APPEND, arriving), queries.stream_fact_append, folder)
 
-    columns = [*ENROLLMENTS.columns, "date_sk", "credits", "student_department_id"]
-    assert_as_defined(PublishedStar(release).fact_rows(*columns).select(columns), queries.stream_fact_append, folder)
+    release = store.latest()
     assert_as_defined(release.read(FACT_REJECTS.name), fact_rejects, folder)
     total = release.row_count(FACTS.name)
     assert bag(audits.key_ranges(release, [FACTS])) == {(FACTS.name, total, 1, total): 1}
     assert audits.broken_keys(release).isEmpty()
 
 
-def test_department_totals(spark, store, folder, run_with_stops):
-    sink = enrollments.department_summarizer(store, Exports(spark, folder))
-    release = run_with_stops(sink, ENROLLMENTS, TABLES[ENROLLMENTS])
-    assert_as_defined(release.read(enrollments.DEPARTMENT_TOTALS), queries.stream_department_summary, folder)
-
-
-@pytest.mark.parametrize(
-    ("make_sink", "read", "query"),
-    [
-        (changes.enrollment_upserter, changes.live_enrollments, queries.stream_enrollment_upsert),
-        (changes.activity_counter, changes.DAILY_ACTIVITY.read, queries.stream_daily_activity),
-        (changes.grading_matcher, changes.grading_delays, queries.stream_grading_delay),
-    ],
-)
-def test_change_stream_jobs(store, folder, run_with_stops, make_sink, read, query):
-    release = run_with_stops(make_sink(store), ENROLLMENT_CHANGES, TABLES[ENROLLMENT_CHANGES])
-    assert_as_defined(read(release), query, folder)
-
-
 def test_late_extracts_repair_the_history(spark, store, folder, tmp_path):
-    sink, name = history.history_keeper(store, STUDENT), history.history_table(STUDENT).name
     for day in (EXTRACT_DATES[place] for place in (1, 3, 0, 4, 2)):
         deliver(tmp_path, STUDENT.extracts, [row for row in TABLES[STUDENT.extracts] if row[-1] == day])
-        versions = sink.catch_up(Exports(spark, str(tmp_path)).stream(STUDENT.extracts)).read(name)
-        current = bag(versions.where("is_current"), "student_id")
-        assert current == dict.fromkeys(bag(versions, "student_id"), 1)
-    assert_as_defined(versions.select(*STUDENTS.columns, *VALIDITY), queries.stream_scd2_students, folder)
-
-
-def test_even_extracts_split_across_batches_give_the_right_history(store, folder, run_with_stops):
-    release = run_with_stops(history.history_keeper(store, STUDENT), STUDENT.extracts, TABLES[STUDENT.extracts])
-    versions = release.read(history.history_table(STUDENT).name)
-    assert_as_defined(versions.select(*STUDENTS.columns, *VALIDITY), queries.stream_scd2_students, folder)
+        versions = jobs.STUDENT_HISTORY.catch_up(Exports(spark, str(tmp_path)), store)
+        assert bag(versions.where("is_current"), "student_id") == dict.fromkeys(bag(versions, "student_id"), 1)
+    assert_as_defined(versions, queries.stream_scd2_students, folder)
 
 
-def test_a_stream_without_files_gives_an_empty_table(spark, store, tmp_path):
+def test_a_job_starts_without_files_and_follows_those_that_arrive(spark, store, folder, tmp_path):
+    job, exports = jobs.DAILY_ACTIVITY, Exports(spark, str(tmp_path))
     (tmp_path / "enrollment_changes.parquet").mkdir()
-    release = changes.activity_counter(store).catch_up(Exports(spark, str(tmp_path)).stream(ENROLLMENT_CHANGES))
-    assert changes.DAILY_ACTIVITY.read(release).isEmpty()
+    assert job.catch_up(exports, store).isEmpty()
+
+    running = job.follow(exports, store, "200 milliseconds")
+    try:
+        for rows in (TABLES[job.source][:300], [], TABLES[job.source][200:]):
+            deliver(tmp_path, job.source, rows)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_as_defined(job.read(store.latest()), queries.stream_daily_activity, folder)
 
 
 def test_a_running_table_stays_in_few_parts_and_leaves_large_ones_alone(spark, store):
