@@ -44,11 +44,12 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def orphaned_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """Each ``missing_id`` that ``rows`` holds and ``parent`` lacks, with its number of ``orphan_rows``.
 
-    Both sides are reduced to one row per value before they meet, so the join has no hot key.
+    Both tables go into one aggregation. An anti join would do only if it came after the counting, but the optimizer
+    may move it before, where a hot value lands in a single task.
     """
-    used = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
-    missing = used.join(parent.select(column).distinct(), column, "left_anti")
-    return missing.selectExpr(f"{column} AS missing_id", "count AS orphan_rows")
+    used = rows.where(f"{column} IS NOT NULL").selectExpr(f"{column} AS missing_id", "1 AS orphan_rows")
+    listed = parent.selectExpr(f"{column} AS missing_id", "1 AS listings")
+    return sum_by(["missing_id"], ["orphan_rows", "listings"], used, listed).where("listings = 0").drop("listings")
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,9 @@ class SaltedShuffle:
     pieces: Mapping[int, int]
 
     def join(self, rows: DataFrame, target: Lookup) -> DataFrame:
-        pieces = self._pieces_of(target.key)
+        # Equal values of different types hash differently, so both sides hash the key in the rows' type.
+        key_type = rows.schema[target.key].dataType.simpleString()
+        pieces = self._pieces_of(f"try_cast({target.key} AS {key_type})")
         # The salt is the input partition. Unlike a random number it is the same when a lost task runs again,
         # and unlike a hash of the row it also separates identical rows.
         salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)

@@ -46,12 +46,12 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Abandon a load after its dimensions and run it again; give the rows a reader sees before, between and after."""
+    """Stop a load after its dimensions and restart it; give the rows a reader sees before, between and after."""
     exports, store = Exports(spark, folder), Store.scratch(spark, "warehouse")
     warehouse.reset_warehouse(store)
     before = warehouse.backfill_history(exports, store)
     run_time = _today(before)
-    steps.load_dimensions(steps.begin_load(store), exports, run_time, PERIOD)
+    warehouse.prepare_load(exports, store, run_time)
     stopped = store.latest()
     warehouse.load_warehouse(exports, store, run_time)
     return audits.current_rows_by_release(rows_before=before, rows_stopped=stopped, rows_after=store.latest())

@@ -17,6 +17,7 @@ from rollbook.model import (
     CALENDAR,
     COURSE,
     COURSES,
+    DEPARTMENT,
     DIMENSIONS,
     FACT_DIMENSIONS,
     FACT_REJECTS,
@@ -45,10 +46,10 @@ WAREHOUSE_TABLES = (*STAGING_TABLES, *STAR_TABLES, *REJECTS_OF.values())
 
 WAREHOUSE_KEYS = (
     *(UniqueKey(each.table.name, each.key, where=each.current) for each in DIMENSIONS),
-    *(
-        UniqueKey(table.name, table.key, used_by=(FACTS.name,) if table.key in FACTS.columns[1:] else ())
-        for table in STAR_TABLES
-    ),
+    *(UniqueKey(each.table.name, each.surrogate_key, used_by=(FACTS.name,)) for each in FACT_DIMENSIONS),
+    UniqueKey(DEPARTMENT.table.name, DEPARTMENT.surrogate_key),
+    UniqueKey(CALENDAR.name, CALENDAR.key, used_by=(FACTS.name,)),
+    UniqueKey(FACTS.name, FACTS.key),
 )
 
 
@@ -118,7 +119,6 @@ def merge_dimension(draft: Draft, dimension: Dimension, deliveries: DataFrame) -
     table = dimension.table
     before, rows_before = LoadRecord.of(draft, table), draft.row_count(table.name)
     if before.last_change:
-        log.info("%s: passing over deliveries before %s", table.name, before.last_change)
         deliveries = deliveries.where(F.col("loaded_at") >= time_literal(before.changed_at))
 
     merge = merge_with_history if dimension.keeps_history else merge_in_place
@@ -157,6 +157,8 @@ def load_extracts(draft: Draft, exports: Exports, dimensions: Sequence[Dimension
     """Merge each roster's dated extracts into its dimension, oldest first."""
 
     def load(dimension: Dimension) -> None:
+        if since := LoadRecord.of(draft, dimension.table).last_change:
+            log.warning("%s has history up to %s; older extracts are passed over", dimension.table.name, since)
         merge_dimension(draft, dimension, dated_deliveries(exports.read(dimension.extracts)))
 
     run_concurrently(draft.spark, (partial(load, each) for each in dimensions))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,6 +15,7 @@ from rollbook.functions.dates import Period
 from rollbook.model import (
     DIMENSIONS,
     ENROLLMENTS,
+    EXPORTS,
     FACT_DIMENSIONS,
     FACT_REJECTS,
     STAGING_TABLES,
@@ -28,6 +30,8 @@ from rollbook.sources.exports import Exports
 from rollbook.sources.literals import literal_table
 from rollbook.sources.store import Draft, Release, Store
 
+log = logging.getLogger(__name__)
+
 
 def load_warehouse(
     exports: Exports, store: Store, run_time: datetime | None = None, *, period: Period = PERIOD, strict: bool = False
@@ -39,18 +43,33 @@ def load_warehouse(
     or an over-wide text refuses the whole load instead.
     """
     run_time = (run_time or datetime.now()).replace(tzinfo=None)
+    draft = prepare_load(exports, store, run_time, period)
+    steps.load_facts(draft, draft.read(ENROLLMENTS.staging.name), run_time)
+    if strict:
+        _refuse_faults(draft)
+    return steps.publish_checked(draft)
+
+
+def prepare_load(exports: Exports, store: Store, run_time: datetime, period: Period = PERIOD) -> Draft:
+    """The first half of a load, unpublished: the staging tables, the dimensions and the calendar.
+
+    It is saved, so that a load which stops later goes on from here when it is run again with the same run time
+    and unchanged files.
+    """
+    attempt = f"{run_time} {period} {exports.file_format} {exports.fingerprint(EXPORTS)}"
+    if draft := store.saved_draft(attempt):
+        log.info("resuming the load of %s after its dimensions", run_time)
+        return draft
     draft = steps.begin_load(store)
-    _, enrollments = run_concurrently(
+    run_concurrently(
         store.spark,
         [
             lambda: steps.load_dimensions(draft, exports, run_time, period),
             lambda: steps.stage(draft, exports, ENROLLMENTS),
         ],
     )
-    steps.load_facts(draft, enrollments, run_time)
-    if strict:
-        _refuse_faults(draft)
-    return steps.publish_checked(draft)
+    draft.save(attempt)
+    return draft
 
 
 def load_fact_star(exports: Exports, store: Store, run_time: datetime, *, period: Period = PERIOD) -> Release:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ class Exports:
         kind, options = FILE_FORMATS[self.file_format]
         return self.spark.read.load(self.path(table), kind, table.schema, **options)
 
+    def fingerprint(self, tables: Iterable[Table]) -> int | None:
+        """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
+        files = self.spark.read.load([self.path(table) for table in tables], "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
     def stream(self, table: Table, *, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files: those that are there, then those that arrive."""
         kind, options = FILE_FORMATS[self.file_format]

@@ -20,11 +20,12 @@ class Folder:
         """The folder's full address, which does not depend on the working directory."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The names of the folder's files and subfolders."""
+    def names(self, suffix: str = "") -> list[str]:
+        """The names of the folder's files and subfolders that end in ``suffix``."""
         if not self._files.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return [name for name in names if name.endswith(suffix)]
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))

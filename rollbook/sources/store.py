@@ -12,7 +12,8 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from hashlib import sha256
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ class Store:
         self.spark = spark
         self.location = location
         self._releases = Folder(spark, f"{location}/releases")
+        self._drafts = Folder(spark, f"{location}/drafts")
         self._last_seen = 0
 
     @classmethod
@@ -55,17 +57,11 @@ class Store:
         return cls(spark, scratch_path(spark, label))
 
     def release_numbers(self) -> list[int]:
-        names = self._releases.names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        return sorted(int(name.removesuffix(".json")) for name in self._releases.names(".json"))
 
     def release(self, number: int) -> Release:
         """The tables as they were when release ``number`` was published."""
-        content = json.loads(self._releases.read_text(_release_file(number)))
-        tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(Part(*part) for part in table["parts"]))
-            for name, table in content["tables"].items()
-        }
-        return Release(self, number, tables, content["state"], content["exports"])
+        return Release.from_json(self, self._releases.read_text(_release_file(number)))
 
     def latest(self) -> Release:
         """What a reader sees now. Before the first publication that is release 0, which has no tables."""
@@ -81,6 +77,11 @@ class Store:
         latest = self.latest()
         return Draft(self, latest.number + 1, latest.tables, latest.state, latest.exports)
 
+    def saved_draft(self, label: str) -> Draft | None:
+        """The draft that was saved under ``label``, unless a release has been published since."""
+        name = _draft_file(self.latest().number + 1, label)
+        return Draft.from_json(self, self._drafts.read_text(name)) if self._drafts.has(name) else None
+
     def publish_table(self, name: str, rows: DataFrame, *, required: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a release of its own, and return it as stored."""
         draft = self.draft()
@@ -88,10 +89,13 @@ class Store:
         return draft.publish().read(name)
 
     def unused_folders(self, keep: int = 2) -> list[str]:
-        """The data folders that none of the last ``keep`` releases needs. Ask while no job is writing."""
+        """The data folders outside the last ``keep`` releases and saved drafts. Ask while no job is writing."""
         if keep < 1:
             raise ValueError("the latest release is always kept")
-        used = {folder for number in self.release_numbers()[-keep:] for folder in self.release(number).folders()}
+        kept = [self.release(number) for number in self.release_numbers()[-keep:]]
+        saved = [Draft.from_json(self, self._drafts.read_text(name)) for name in self._drafts.names(".json")]
+        resumable = [draft for draft in saved if not kept or draft.number > kept[-1].number]
+        used = {folder for release in (*kept, *resumable) for folder in release.folders()}
         names = Folder(self.spark, self.data_path("")).names()
         return [self.data_path(name) for name in sorted(set(names) - used)]
 
@@ -99,14 +103,13 @@ class Store:
         """Where a part lies: under ``data/`` by its bare name, or at its full address if it was adopted."""
         return folder if "/" in folder else f"{self.location}/data/{folder}"
 
-    def _add(self, release: Release) -> None:
-        tables = {
-            name: {"schema": table.schema.jsonValue(), "parts": table.parts} for name, table in release.tables.items()
-        }
-        content = json.dumps({"state": release.state, "tables": tables, "exports": release.exports})
-        if not self._releases.create_text(_release_file(release.number), content):
+    def _publish(self, release: Release) -> None:
+        if not self._releases.create_text(_release_file(release.number), release.to_json()):
             raise PublishConflict(f"release {release.number} of {self.location} was published by another job")
 
+    def _save(self, draft: Draft, label: str) -> None:
+        self._drafts.create_text(_draft_file(draft.number, label), draft.to_json())
+
 
 @dataclass(frozen=True)
 class Release:
@@ -122,6 +125,19 @@ class Release:
     state: dict[str, Any] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, store: Store, text: str) -> Self:
+        content = json.loads(text)
+        tables = {
+            name: StoredTable(StructType.fromJson(table["schema"]), tuple(Part(*part) for part in table["parts"]))
+            for name, table in content["tables"].items()
+        }
+        return cls(store, content["number"], tables, content["state"], content["exports"])
+
+    def to_json(self) -> str:
+        tables = {name: {"schema": schema.jsonValue(), "parts": parts} for name, (schema, parts) in self.tables.items()}
+        return json.dumps({"number": self.number, "tables": tables, "state": self.state, "exports": self.exports})
+
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
@@ -198,13 +214,21 @@ class Draft(Release):
         """A folder name that no other attempt at this release can have used."""
         return f"{name}-{self.number}-{uuid4().hex[:12]}"
 
+    def save(self, label: str) -> None:
+        """Keep the work so far, still unseen by readers, for a later attempt to take up with ``saved_draft``."""
+        self.store._save(self, label)
+
     def publish(self) -> Release:
         """Show all of the draft's changes to readers in one step."""
         release = Release(self.store, self.number, dict(self.tables), dict(self.state), dict(self.exports))
-        self.store._add(release)
+        self.store._publish(release)
         log.info("published release %d of %s", self.number, self.store.location)
         return release
 
 
 def _release_file(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _draft_file(number: int, label: str) -> str:
+    return f"{number:010d}-{sha256(label.encode()).hexdigest()}.json"

@@ -31,6 +31,11 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(shuffling, how, conditio
     assert bag(lookup(rows, Lookup(table, "key", how, condition))) == bag(expected)
 
 
+def test_a_hot_key_matches_across_integer_types(shuffling):
+    rows = skewed_rows(shuffling).selectExpr("int(key) AS key")
+    assert lookup(rows, Lookup(shuffling.range(500).toDF("key"), "key")).count() == 6_000
+
+
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_identical_rows_of_a_hot_key_are_shared_among_tasks(shuffling, hot):
     shuffling.conf.set("spark.sql.shuffle.partitions", "8")

@@ -1,5 +1,6 @@
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,7 @@ from rollbook.plans.quality import audits
 from rollbook.plans.reporting import views
 from rollbook.plans.reporting.star import PublishedStar
 from rollbook.sources.exports import Exports
+from rollbook.sources.store import Store
 from tests.campus import enrollment, student, tiny_campus
 from tests.support import bag, write_exports
 
@@ -73,6 +75,25 @@ def test_a_load_that_fails_before_publishing_changes_nothing(load, store, monkey
     assert bag(after.read(FACTS.name), "enrollment_sk", "student_sk") == {(1, 2): 1}
 
 
+def test_a_restart_takes_up_the_finished_half_of_a_load(exports_of, store):
+    exports = exports_of({})
+    stopped = warehouse.prepare_load(exports, store, START)
+    assert store.latest().number == 0
+    assert not {store.data_path(folder) for folder in stopped.folders()} & set(store.unused_folders())
+
+    restarted = warehouse.load_warehouse(exports, Store(store.spark, store.location), START)
+    assert set(stopped.folders()) < set(restarted.folders())
+    assert bag(restarted.read(FACTS.name), "enrollment_sk", "student_sk") == {(1, 1): 1}
+
+
+def test_a_restart_begins_anew_if_a_file_was_corrected(exports_of, store):
+    exports = exports_of({})
+    warehouse.prepare_load(exports, store, START)
+    write_exports(Path(exports.folder), tiny_campus() | {STUDENTS: [student("S1", name="Elm")]})
+    students = warehouse.prepare_load(exports, store, START).read(STUDENT.table.name)
+    assert bag(students, "student_sk", "first_name") == {(1, "Elm"): 1}
+
+
 def test_a_strict_load_names_every_fault_and_publishes_nothing(load, store):
     tables = {
         DEPARTMENTS: [("D1", None)],
