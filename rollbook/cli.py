@@ -14,7 +14,7 @@ from rollbook.catalogue import all_queries
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation, RollbookError
 from rollbook.functions.dates import Period
-from rollbook.model import CSV_RECORDS, ENROLLMENT_CHANGES, ENROLLMENTS, FACT_DIMENSIONS
+from rollbook.model import CSV_RECORDS, ENROLLMENT_CHANGES, ENROLLMENTS, FACT_DIMENSIONS, UNDATED_FACTS
 from rollbook.plans.loading import change_merge, migration, staging, strict, warehouse
 from rollbook.plans.quality import audits, checks
 from rollbook.plans.reporting import dashboard, named_views
@@ -57,7 +57,7 @@ class Commands:
     def migrate(self) -> None:
         """Refill the calendar and give the stored facts their date keys."""
         release = migration.backfill_date_keys(self._store(), self._period(), strict=self.options.strict)
-        log.info("%d facts have no date key", release.row_count(migration.UNDATED_FACTS))
+        log.info("%d facts have no date key", release.row_count(UNDATED_FACTS))
 
     def stage_records(self) -> None:
         """Stage a delivery of raw CSV records and reconcile it file by file."""

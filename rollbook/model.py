@@ -224,3 +224,10 @@ FACT_REJECTS = Table("rejected_enrollments", {**ENROLLMENTS.types, "reason": TEX
 STAGING_TABLES = tuple(table.staging for table in EXPORTS)
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), CALENDAR, FACTS)
 REJECTS_OF = {**{dimension.table: dimension.rejects for dimension in DIMENSIONS}, FACTS: FACT_REJECTS}
+
+# Tables that occasional jobs add to a warehouse: facts that a migration set aside, facts bound to the versions of
+# their own dates, and the rows of each strictly loaded extract by the first rule they break (null for good rows).
+UNDATED_FACTS = "facts_without_date_key"
+FACTS_AS_OF = "fact_enrollments_as_of"
+EXTRACT_VERDICTS = "extract_verdicts"
+SIDE_TABLES = (UNDATED_FACTS, FACTS_AS_OF, EXTRACT_VERDICTS)

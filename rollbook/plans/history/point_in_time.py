@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD
 from rollbook.functions.dates import Period, date_key, date_literal
-from rollbook.model import COURSE, ENROLLMENTS, INSTRUCTOR, STUDENT
+from rollbook.model import COURSE, ENROLLMENTS, FACTS_AS_OF, INSTRUCTOR, STUDENT
 from rollbook.operators.as_of import as_of, value_spans, version_spans
 from rollbook.operators.lookup import lookup, plain_lookup
 from rollbook.sources.store import Store
 
-FACTS_AS_OF = "fact_enrollments_as_of"
-
 # Beside its keys, a fact carries the one attribute of each version that most reports want.
 _CARRIED = {
     STUDENT: ("department_id", "student_department_id"),

@@ -5,14 +5,12 @@ from __future__ import annotations
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation
 from rollbook.functions.dates import Period
-from rollbook.model import CALENDAR, FACTS, Table
+from rollbook.model import CALENDAR, FACTS, UNDATED_FACTS, Table
 from rollbook.operators.calendar import fill_date_key
 from rollbook.plans.loading.steps import fill_calendar
 from rollbook.session import run_concurrently
 from rollbook.sources.store import Release, Store
 
-UNDATED_FACTS = "facts_without_date_key"
-
 
 def adopt_facts(path: str, layout: Table, store: Store) -> Release:
     """Publish an old fact table where it lies, as the starting point of a migration."""

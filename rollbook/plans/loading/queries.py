@@ -18,6 +18,7 @@ from rollbook.model import (
     INSTRUCTOR,
     STUDENT,
     STUDENTS,
+    UNDATED_FACTS,
     Dimension,
 )
 from rollbook.operators.calendar import calendar_covering
@@ -129,7 +130,7 @@ def date_key_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, "warehouse")
     migration.adopt_facts(Exports(spark, folder).path(ENROLLMENTS), ENROLLMENTS, store)
     release = migration.backfill_date_keys(store, PERIOD)
-    return release.read(FACTS.name).unionByName(release.read(migration.UNDATED_FACTS))
+    return release.read(FACTS.name).unionByName(release.read(UNDATED_FACTS))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

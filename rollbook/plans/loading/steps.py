@@ -23,8 +23,10 @@ from rollbook.model import (
     FACT_REJECTS,
     FACTS,
     REJECTS_OF,
+    SIDE_TABLES,
     STAGING_TABLES,
     STAR_TABLES,
+    UNDATED_FACTS,
     Dimension,
     Table,
 )
@@ -93,9 +95,9 @@ def create_tables(draft: Draft) -> None:
 
 def drop_tables(draft: Draft) -> None:
     """Drop the warehouse tables that exist, together with their key counters."""
-    for table in WAREHOUSE_TABLES:
-        draft.drop(table.name)
-        draft.state.pop(table.name, None)
+    for name in (*(table.name for table in WAREHOUSE_TABLES), *SIDE_TABLES):
+        draft.drop(name)
+        draft.state.pop(name, None)
 
 
 def write_table(draft: Draft, table: Table, rows: DataFrame, *, append: bool = False) -> int:
@@ -180,6 +182,8 @@ def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, appe
 
     The facts replace the stored ones and their keys start at 1, unless they are to ``append`` to them.
     """
+    if not append:
+        draft.drop(UNDATED_FACTS)
     last_key = LoadRecord.of(draft, FACTS).last_key if append else 0
     bound = bind_enrollments(enrollments, _current_keys(draft), draft.read(CALENDAR.name))
     with scratch_scope(draft.spark):

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import DIMENSIONS, Dimension
+from rollbook.model import DIMENSIONS, EXTRACT_VERDICTS, Dimension
 from rollbook.operators.rows import union_all
 from rollbook.operators.screening import dated_deliveries, screen
 from rollbook.plans.loading import steps
@@ -20,8 +20,6 @@ from rollbook.sources.store import Draft, Release, Store
 
 log = logging.getLogger(__name__)
 
-# The rows of each extract by the first rule they break; good rows have a null rule.
-VERDICTS = "extract_verdicts"
 _VERDICT_SCHEMA = "roster string, extract_date date, broken_rule string, row_count bigint"
 
 
@@ -30,14 +28,14 @@ def load_extracts_strictly(exports: Exports, store: Store, dimensions: Sequence[
     draft = steps.begin_load(store)
     verdicts = run_concurrently(store.spark, (partial(_load_roster, draft, exports, each) for each in dimensions))
     rows = [verdict for of_roster in verdicts for verdict in of_roster]
-    draft.replace(VERDICTS, literal_table(store.spark, rows, _VERDICT_SCHEMA))
+    draft.replace(EXTRACT_VERDICTS, literal_table(store.spark, rows, _VERDICT_SCHEMA))
     return steps.publish_checked(draft)
 
 
 def strict_load_report(release: Release, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Per roster and extract: its rows, its bad rows, whether it was loaded, and the ids known afterwards."""
     extracts = (
-        release.read(VERDICTS)
+        release.read(EXTRACT_VERDICTS)
         .groupBy("roster", "extract_date")
         .agg(F.expr("sum(row_count) AS staged_rows"), F.expr("sum(if(broken_rule IS NULL, 0, row_count)) AS bad_rows"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.grades import grade_tenths, in_band
+from rollbook.operators.codes import Codebook
 from rollbook.operators.effects import fit_effects, with_total_effect
 from rollbook.sources.scratch import materialize, materialize_measured
 
@@ -23,13 +24,15 @@ def course_difficulty(enrollments: DataFrame, sweeps: int = 10) -> DataFrame:
 
     A low ``adjusted_points`` marks a hard course, even if it draws strong students and so has a good mean.
     """
-    graded = _with_points(enrollments.dropna(subset=["student_id", "course_id"]))
-    grades = materialize(graded.select("student_id", "course_id", "value"), "grades")
-    levels = fit_effects(grades, {"course_id": 0.0, "student_id": 1.0}, sweeps)["course_id"]
+    priors = {"course_id": 0.0, "student_id": 1.0}
+    identified = enrollments.dropna(subset=list(priors))
+    codebook = Codebook.of(identified, list(priors))
+    grades = materialize(codebook.encode(_with_points(identified).select(*priors, "value"), identified), "grades")
+    levels = fit_effects(grades, priors, sweeps)["course_id"]
     means = grades.groupBy("course_id").agg(
         F.expr("count(*) AS graded_enrollments"), F.expr("avg(value) AS mean_points")
     )
-    return means.join(levels.withColumnRenamed("effect", "adjusted_points"), "course_id")
+    return codebook.decode(means.join(levels.withColumnRenamed("effect", "adjusted_points"), "course_id"), "course_id")
 
 
 @dataclass(frozen=True)

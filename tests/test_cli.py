@@ -1,10 +1,14 @@
+from pathlib import Path
+
 import pytest
 
+from rollbook.catalogue import all_queries
 from rollbook.cli import main
 from rollbook.model import DEPARTMENTS
 from rollbook.plans.reporting.dashboard import CHART_DATA
 from rollbook.plans.reporting.export import current_export
 from rollbook.sources.store import Store
+from tests.awkward import awkward_exports
 from tests.campus import tiny_campus
 from tests.support import bag, write_exports
 
@@ -35,3 +39,33 @@ def test_a_refusal_is_an_exit_status(store, tmp_path, caplog):
 def test_a_ready_made_query_runs_by_name(tmp_path, capsys):
     assert main(["query", "student_gpa", write_exports(tmp_path, tiny_campus())]) == 0
     assert "|S1|1|3|4.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("backfill", "dim_students"),
+        ("backfill --strict", "extract_verdicts"),
+        ("stage-records", "rejected_csv_records"),
+        ("merge-changes", "applied_changes"),
+        ("stream grading-delay", "grading_matches"),
+    ],
+)
+def test_a_job_publishes_its_table(store, tmp_path, command, table):
+    assert main([*command.split(), write_exports(tmp_path / "exports", awkward_exports(seed=10)), store.location]) == 0
+    assert store.latest().row_count(table) > 0
+
+
+def test_upkeep_commands(store, tmp_path, capsys):
+    assert main(["check", write_exports(tmp_path / "exports", tiny_campus() | {DEPARTMENTS: []})]) == 0
+    assert "|students|department_id|D1|1|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["reset", store.location]) == 0
+    assert main(["migrate", store.location]) == 0
+    capsys.readouterr()
+    assert main(["unused", store.location, "--keep", "1"]) == 0
+    assert f"{store.location}/data/dim_date-1-" in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []

@@ -11,10 +11,12 @@ from rollbook.model import (
     DEPARTMENT,
     DEPARTMENTS,
     ENROLLMENTS,
+    EXTRACT_VERDICTS,
     FACT_REJECTS,
     FACTS,
     STUDENT,
     STUDENTS,
+    UNDATED_FACTS,
 )
 from rollbook.plans.loading import migration, steps, strict, warehouse
 from rollbook.plans.quality import audits
@@ -147,7 +149,7 @@ def test_a_refused_extract_is_reported_and_later_ones_are_loaded(exports_of, sto
     release = strict.load_extracts_strictly(exports_of({DEPARTMENT.extracts: rows}), store, [DEPARTMENT])
 
     assert bag(release.read(DEPARTMENT.table.name), "department_id", "department_name") == {("D1", "New"): 1}
-    broken = release.read(strict.VERDICTS).where("broken_rule IS NOT NULL")
+    broken = release.read(EXTRACT_VERDICTS).where("broken_rule IS NOT NULL")
     assert set(bag(broken, "broken_rule", "row_count")) == {("no_id", 2), ("no_name", 1), ("too_wide", 1)}
 
 
@@ -161,6 +163,13 @@ def test_the_date_key_migration_can_be_repeated_and_widened(exports_of, store):
     for _ in range(2):
         release = migration.backfill_date_keys(store)
         assert bag(release.read(FACTS.name)) == {(*rows[0], 20260302): 1}
-        assert bag(release.read(migration.UNDATED_FACTS)) == {(*row, None): 1 for row in rows[1:]}
+        assert bag(release.read(UNDATED_FACTS)) == {(*row, None): 1 for row in rows[1:]}
     widened = migration.backfill_date_keys(store, Period(date(2025, 1, 1), date(2026, 12, 31)))
     assert bag(widened.read(FACTS.name), "date_sk") == {(20260302,): 1, (20251231,): 1}
+
+
+def test_facts_set_aside_by_a_migration_do_not_come_back_after_a_reload(load, store):
+    load({})
+    assert migration.backfill_date_keys(store, Period.of_year(2025)).row_count(UNDATED_FACTS) == 1
+    load({})
+    assert migration.backfill_date_keys(store).row_count(FACTS.name) == 1
