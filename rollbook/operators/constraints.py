@@ -78,9 +78,11 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) -
         F.expr(f"count_if(defines) - bit_count({defined}) AS repeated"),
         F.expr(f"bit_count({used} & ~{defined}) AS missing"),
     )
-    labels = ", ".join(f"struct('{key.table}' AS table_name, '{key.column}' AS column_name)" for key in keys)
-    broken = groups.where("repeated + missing > 0").selectExpr(
-        f"inline(array(array({labels})[slot]))", "repeated AS repeated_rows", "missing AS missing_values"
+    broken = groups.where("repeated + missing > 0").select(
+        F.lit([key.table for key in keys])[F.col("slot")].alias("table_name"),
+        F.lit([key.column for key in keys])[F.col("slot")].alias("column_name"),
+        F.expr("repeated AS repeated_rows"),
+        F.expr("missing AS missing_values"),
     )
     return sum_by(["table_name", "column_name"], ["repeated_rows", "missing_values"], broken)
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frequent import frequent_values
+from rollbook.operators.sizing import fits_broadcast
 
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys at 1,000.
 _LEAST_HOT_SHARE = 0.001
@@ -123,13 +124,6 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
     return strategies | _salted_shuffles(rows, large)
 
 
-def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
-    """Whether the table fits ``times`` into ``spark.sql.autoBroadcastJoinThreshold``, going by its files' sizes."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size * times <= max(limit, 0)
-
-
 def _salted_shuffles(rows: DataFrame, keys: list[str]) -> dict[str, SaltedShuffle]:
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.lookup import Lookup, fits_broadcast, lookup
+from rollbook.operators.lookup import Lookup, lookup
+from rollbook.operators.sizing import fits_broadcast
 from rollbook.sources.scratch import materialize
 
 

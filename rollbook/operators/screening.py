@@ -13,9 +13,10 @@ Exact repeats are harmless and collapse into one row. A row is rejected, for the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.comparison import text_width
@@ -23,6 +24,7 @@ from rollbook.functions.dates import time_literal
 from rollbook.model import Dimension
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.repeats import possible_repeats
+from rollbook.operators.sizing import store_if_costly
 
 
 def screen(rows: DataFrame, dimension: Dimension, per: Sequence[str] = (), *, check_widths: bool = False) -> DataFrame:
@@ -54,19 +56,36 @@ def rejected_rows(rows: DataFrame, dimension: Dimension, per: Sequence[str] = ()
     """Every row that is not accepted, repeats included, with its ``reason``."""
     key = dimension.key
     incomplete = " OR ".join(f"{name} IS NULL" for name in dimension.roster.required)
-    suspects = possible_repeats(rows.where(f"{key} IS NOT NULL"), [key, *per], also=incomplete)
+    suspects = store_if_costly(possible_repeats(rows, [key, *per], also=incomplete), "suspect-rows")
     refused = screen(suspects, dimension, per).where("reason IS NOT NULL")
     verdicts = refused.selectExpr(key, *(f"{name} AS _{name}" for name in per), "reason")
     same_export = " AND ".join(f"{name} = _{name}" for name in per) or None
     matched = lookup(suspects, Lookup(verdicts, key, condition=same_export)).selectExpr(*rows.columns, "reason")
-    return matched.unionByName(rows.where(f"{key} IS NULL").selectExpr("*", "'no_id' AS reason"))
+    return matched.unionByName(suspects.where(f"{key} IS NULL").selectExpr("*", "'no_id' AS reason"))
 
 
-def dated_deliveries(extracts: DataFrame) -> DataFrame:
-    """Dated extracts as deliveries: each counts as ``loaded_at`` the start of its ``extract_date``."""
-    return extracts.selectExpr("* EXCEPT (extract_date)", "CAST(extract_date AS timestamp_ntz) AS loaded_at")
+@dataclass(frozen=True)
+class Deliveries:
+    """One or more full exports of a roster, told apart by ``per``, each with the time at which it is ``loaded_at``."""
 
+    rows: DataFrame
+    per: tuple[str, ...]
+    loaded_at: Column
 
-def delivery_at(roster: DataFrame, run_time: datetime) -> DataFrame:
-    """One roster export as a delivery that is ``loaded_at`` the given time."""
-    return roster.withColumn("loaded_at", time_literal(run_time))
+    @classmethod
+    def dated(cls, extracts: DataFrame) -> Deliveries:
+        """Dated extracts, each of which counts as loaded at the start of its ``extract_date``."""
+        return cls(extracts, ("extract_date",), F.expr("CAST(extract_date AS timestamp_ntz)"))
+
+    @classmethod
+    def single(cls, roster: DataFrame, run_time: datetime) -> Deliveries:
+        return cls(roster, (), time_literal(run_time))
+
+    def since(self, moment: datetime) -> Deliveries:
+        return replace(self, rows=self.rows.where(self.loaded_at >= time_literal(moment)))
+
+    def accepted(self, dimension: Dimension) -> DataFrame:
+        return members(self.rows, dimension, self.per).withColumn("loaded_at", self.loaded_at)
+
+    def rejected(self, dimension: Dimension) -> DataFrame:
+        return rejected_rows(self.rows, dimension, self.per).withColumn("loaded_at", self.loaded_at)

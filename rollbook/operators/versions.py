@@ -7,32 +7,33 @@ or rejects stay as they are. The windows here hold at most one row per delivery,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.comparison import tracked_state
 from rollbook.model import Dimension
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.numbering import number_rows
-from rollbook.operators.screening import dated_deliveries, members
+from rollbook.operators.screening import Deliveries
+from rollbook.operators.sizing import store_if_costly
 
 
-def changed_rows(deliveries: DataFrame, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+def changed_rows(deliveries: Deliveries, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
     """The accepted rows that bring a new id or differ from the id's previous row, delivered or ``stored``.
 
     Each has its tracked attributes as the struct ``state``, and those it replaces as ``previous_state``.
     """
-    columns = dimension.roster.columns
-    rows = members(deliveries, dimension, per=["loaded_at"]).drop("copies")
+    key, state = dimension.key, tracked_state(dimension)
+    rows = deliveries.accepted(dimension).withColumn("state", state)
+    previous = f"lag(state) OVER (PARTITION BY {key} ORDER BY loaded_at)"
     if stored is not None:
-        rows = rows.unionByName(stored.where(dimension.current).selectExpr(*columns), allowMissingColumns=True)
-    in_order = Window.partitionBy(dimension.key).orderBy(F.asc_nulls_first("loaded_at"))
-    state = tracked_state(dimension)
-    compared = rows.withColumns({"state": state, "previous_state": F.lag(state).over(in_order)})
-    return compared.where("loaded_at IS NOT NULL AND state IS DISTINCT FROM previous_state")
+        # A single delivery leaves its screening partitioned by id, so only the stored side is shuffled for this.
+        rows = rows.join(stored.where(dimension.current).select(key, state.alias("stored_state")), key, "left")
+        previous = f"coalesce({previous}, stored_state)"
+    return rows.selectExpr("*", f"{previous} AS previous_state").where("state IS DISTINCT FROM previous_state")
 
 
-def open_versions(deliveries: DataFrame, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+def open_versions(deliveries: Deliveries, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
     """The versions that the deliveries add, with validity and audit columns but no surrogate key yet.
 
     A version is valid from ``effective_date`` up to, not including, ``expiry_date``. ``is_first`` marks the
@@ -53,6 +54,8 @@ def open_versions(deliveries: DataFrame, dimension: Dimension, stored: DataFrame
 
 def number_versions(opened: DataFrame, dimension: Dimension, last_key: int = 0) -> DataFrame:
     """Give versions the surrogate keys that follow ``last_key``, in the order of delivery and then of id."""
+    # A sort reads its input twice, the first time to sample it.
+    opened = store_if_costly(opened, "versions")
     return number_rows(opened, dimension.surrogate_key, after=last_key, order_by=["created_at", dimension.key])
 
 
@@ -70,7 +73,7 @@ def close_versions(stored: DataFrame, opened: DataFrame, dimension: Dimension) -
     return history.unionByName(current.withColumns(after).drop("closed_at"))
 
 
-def merge_with_history(stored: DataFrame, deliveries: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+def merge_with_history(stored: DataFrame, deliveries: Deliveries, dimension: Dimension, last_key: int) -> DataFrame:
     """Type 2: close the versions that changed and add their successors under the keys that follow ``last_key``.
 
     ``is_updated`` marks the stored rows that were closed.
@@ -80,7 +83,7 @@ def merge_with_history(stored: DataFrame, deliveries: DataFrame, dimension: Dime
     return close_versions(stored, opened, dimension).unionByName(added)
 
 
-def merge_in_place(stored: DataFrame, deliveries: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+def merge_in_place(stored: DataFrame, deliveries: Deliveries, dimension: Dimension, last_key: int) -> DataFrame:
     """Type 1: overwrite the rows that changed and add new ids under the keys that follow ``last_key``.
 
     ``is_updated`` marks the stored rows that were overwritten.
@@ -109,7 +112,7 @@ def merge_in_place(stored: DataFrame, deliveries: DataFrame, dimension: Dimensio
 
 def versions_of(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """The whole history that a roster's dated extracts tell, without surrogate keys and without storing it."""
-    return open_versions(dated_deliveries(extracts), dimension)
+    return open_versions(Deliveries.dated(extracts), dimension)
 
 
 def current_rows(stored: DataFrame, dimension: Dimension) -> DataFrame:

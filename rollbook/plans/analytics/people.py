@@ -16,7 +16,8 @@ AGE_BANDS = {"35_plus": 35, "25_34": 25, "20_24": 20, "under_20": 0}
 
 def student_demographics(students: DataFrame, enrollments: DataFrame, year: int = YEAR) -> DataFrame:
     """Students and their enrollments by department, gender and the band of the age they reach in ``year``."""
-    taken = sign_ups(enrollments.where("student_id IS NOT NULL")).groupBy("student_id").count()
+    identified = sign_ups(enrollments.where("student_id IS NOT NULL"))
+    taken = identified.groupBy("student_id").agg(F.expr("count(*) AS enrollments"))
     bands = " ".join(f"WHEN {year} - year(dob) >= {age} THEN '{band}'" for band, age in AGE_BANDS.items())
     return (
         members(students, STUDENT)
@@ -24,8 +25,8 @@ def student_demographics(students: DataFrame, enrollments: DataFrame, year: int
         .groupBy("department_id", "gender", F.expr(f"CASE {bands} ELSE 'unknown' END AS age_band"))
         .agg(
             F.expr("count(*) AS total_students"),
-            F.expr("count(count) AS enrolled_students"),
-            F.expr("coalesce(sum(count), 0) AS total_enrollments"),
+            F.expr("count(enrollments) AS enrolled_students"),
+            F.expr("coalesce(sum(enrollments), 0) AS total_enrollments"),
         )
     )
 

@@ -11,7 +11,7 @@ from rollbook.functions.comparison import tracked_state
 from rollbook.model import Dimension
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import union_all
-from rollbook.operators.screening import dated_deliveries, screen
+from rollbook.operators.screening import Deliveries, screen
 from rollbook.operators.versions import changed_rows
 
 
@@ -40,7 +40,7 @@ def change_set(roster: DataFrame, versions: DataFrame, dimension: Dimension) ->
 
 def audit_trail(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per change of a tracked attribute, with its day and both values as text. Empty text shows as null."""
-    changes = changed_rows(dated_deliveries(extracts), dimension).where("previous_state IS NOT NULL")
+    changes = changed_rows(Deliveries.dated(extracts), dimension).where("previous_state IS NOT NULL")
     cells = ", ".join(f"'{name}', string(previous_state.{name}), string(state.{name})" for name in dimension.tracked)
     return changes.selectExpr(
         dimension.key,
@@ -52,7 +52,7 @@ def audit_trail(extracts: DataFrame, dimension: Dimension) -> DataFrame:
 def department_transfers(extracts: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The number of moves, and of people who made them, per role and pair of departments."""
     changes = union_all(
-        changed_rows(dated_deliveries(rows), dimension)
+        changed_rows(Deliveries.dated(rows), dimension)
         .where("previous_state IS NOT NULL")
         .selectExpr(
             f"'{dimension.role}' AS role",

@@ -22,7 +22,7 @@ from rollbook.model import (
     Dimension,
 )
 from rollbook.operators.calendar import calendar_covering
-from rollbook.operators.screening import delivery_at
+from rollbook.operators.screening import Deliveries
 from rollbook.plans.loading import change_merge, key_registry, migration, staging, steps, strict, warehouse
 from rollbook.plans.quality import audits
 from rollbook.plans.reporting.star import PublishedStar
@@ -176,7 +176,7 @@ def _students_around_today(spark: SparkSession, folder: str) -> tuple[DataFrame,
     exports, store = Exports(spark, folder), Store.scratch(spark, "warehouse")
     history = warehouse.backfill_history(exports, store, [STUDENT])
     draft = store.draft()
-    steps.merge_dimension(draft, STUDENT, delivery_at(exports.read(STUDENTS), _today(history)))
+    steps.merge_dimension(draft, STUDENT, Deliveries.single(exports.read(STUDENTS), _today(history)))
     return history.read(STUDENT.table.name), steps.publish_checked(draft).read(STUDENT.table.name)
 
 

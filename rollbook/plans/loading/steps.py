@@ -35,7 +35,7 @@ from rollbook.operators.constraints import UniqueKey, require_keys
 from rollbook.operators.facts import bind_enrollments
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import repeat_rows
-from rollbook.operators.screening import dated_deliveries, delivery_at, members, rejected_rows
+from rollbook.operators.screening import Deliveries, members
 from rollbook.operators.versions import merge_in_place, merge_with_history
 from rollbook.session import run_concurrently
 from rollbook.sources.exports import Exports
@@ -112,7 +112,7 @@ def stage(draft: Draft, exports: Exports, table: Table) -> DataFrame:
     return draft.read(table.staging.name)
 
 
-def merge_dimension(draft: Draft, dimension: Dimension, deliveries: DataFrame) -> None:
+def merge_dimension(draft: Draft, dimension: Dimension, deliveries: Deliveries) -> None:
     """Merge deliveries into a dimension, and keep the rows they could not use with their reasons.
 
     History only grows forwards. Deliveries from before the dimension's last change are passed over, which makes
@@ -121,7 +121,7 @@ def merge_dimension(draft: Draft, dimension: Dimension, deliveries: DataFrame) -
     table = dimension.table
     before, rows_before = LoadRecord.of(draft, table), draft.row_count(table.name)
     if before.last_change:
-        deliveries = deliveries.where(F.col("loaded_at") >= time_literal(before.changed_at))
+        deliveries = deliveries.since(before.changed_at)
 
     merge = merge_with_history if dimension.keeps_history else merge_in_place
     outcome = Observation()
@@ -133,7 +133,7 @@ def merge_dimension(draft: Draft, dimension: Dimension, deliveries: DataFrame) -
         return write_table(draft, table, merged) - rows_before
 
     def write_rejects() -> int:
-        return write_table(draft, dimension.rejects, rejected_rows(deliveries, dimension, per=["loaded_at"]))
+        return write_table(draft, dimension.rejects, deliveries.rejected(dimension))
 
     with scratch_scope(draft.spark):
         inserted, rejected = run_concurrently(draft.spark, [write_dimension, write_rejects])
@@ -149,7 +149,7 @@ def load_dimensions(
         raise RollbookError(f"cannot load as of {run_time}: the warehouse last changed at {last_change(draft)}")
 
     def load(dimension: Dimension) -> None:
-        merge_dimension(draft, dimension, delivery_at(stage(draft, exports, dimension.roster), run_time))
+        merge_dimension(draft, dimension, Deliveries.single(stage(draft, exports, dimension.roster), run_time))
 
     merges = [partial(load, each) for each in dimensions]
     run_concurrently(draft.spark, [*merges, partial(fill_calendar, draft, period)])
@@ -161,7 +161,7 @@ def load_extracts(draft: Draft, exports: Exports, dimensions: Sequence[Dimension
     def load(dimension: Dimension) -> None:
         if since := LoadRecord.of(draft, dimension.table).last_change:
             log.warning("%s has history up to %s; older extracts are passed over", dimension.table.name, since)
-        merge_dimension(draft, dimension, dated_deliveries(exports.read(dimension.extracts)))
+        merge_dimension(draft, dimension, Deliveries.dated(exports.read(dimension.extracts)))
 
     run_concurrently(draft.spark, (partial(load, each) for each in dimensions))
 

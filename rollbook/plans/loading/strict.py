@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.model import DIMENSIONS, EXTRACT_VERDICTS, Dimension
 from rollbook.operators.rows import union_all
-from rollbook.operators.screening import dated_deliveries, screen
+from rollbook.operators.screening import Deliveries, screen
 from rollbook.plans.loading import steps
 from rollbook.session import run_concurrently
 from rollbook.sources.exports import Exports
@@ -61,7 +61,7 @@ def _load_roster(draft: Draft, exports: Exports, dimension: Dimension) -> list[d
     for day, rule, rows in faults:
         log.warning("refused the %s extract of %s: %d rows break %s", dimension.roster.name, day, rows, rule)
     refused = sorted({fault.extract_date for fault in faults})
-    steps.merge_dimension(draft, dimension, dated_deliveries(extracts.where(~F.col("extract_date").isin(refused))))
+    steps.merge_dimension(draft, dimension, Deliveries.dated(extracts.where(~F.col("extract_date").isin(refused))))
     return [{"roster": dimension.roster.name, **verdict.asDict()} for verdict in verdicts]
 
 

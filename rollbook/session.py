@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results are the same without these settings; they only let Spark choose cheaper plans.
+# Results are the same without these settings. Most let Spark choose cheaper plans or reuse generated code; the long
+# event queue keeps a job with very many tasks from dropping the event that brings a write's row count.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     "spark.ui.enabled": "false",
 }
 

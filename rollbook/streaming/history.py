@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.model import AUDIT, VALIDITY, Dimension, Table
 from rollbook.operators.constraints import UniqueKey, require_keys
-from rollbook.operators.screening import dated_deliveries
+from rollbook.operators.screening import Deliveries
 from rollbook.operators.versions import close_versions, open_versions, versions_of
 from rollbook.plans.loading.steps import write_table
 from rollbook.sources.scratch import materialize
@@ -54,7 +54,7 @@ def kept_history(release: Release, dimension: Dimension) -> DataFrame:
 def _replay(versions: DataFrame, extracts: DataFrame, since: date, dimension: Dimension) -> DataFrame:
     """The versions from before ``since``, followed by those that the extracts from that day on open."""
     kept = _rewind(versions, since)
-    deliveries = dated_deliveries(extracts.where(F.col("extract_date") >= since))
+    deliveries = Deliveries.dated(extracts.where(F.col("extract_date") >= since))
     opened = materialize(open_versions(deliveries, dimension, kept), "versions")
     return close_versions(kept, opened, dimension).unionByName(opened, allowMissingColumns=True)
 

@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rollbook.model import COURSE, DEPARTMENT, STUDENT
-from rollbook.operators.screening import dated_deliveries, delivery_at
+from rollbook.operators.screening import Deliveries
 from rollbook.plans.history import queries as history_queries
 from rollbook.plans.history.presence import presence_table, track_presence
 from rollbook.plans.loading import queries, steps
@@ -24,11 +24,11 @@ def merge(store, dimension, deliveries):
 
 
 def merge_roster(store, dimension, rows, moment):
-    return merge(store, dimension, delivery_at(frame(store.spark, dimension.roster, rows), moment))
+    return merge(store, dimension, Deliveries.single(frame(store.spark, dimension.roster, rows), moment))
 
 
 def merge_extracts(store, dimension, rows):
-    return merge(store, dimension, dated_deliveries(frame(store.spark, dimension.extracts, rows)))
+    return merge(store, dimension, Deliveries.dated(frame(store.spark, dimension.extracts, rows)))
 
 
 def test_a_new_birth_date_lands_only_with_a_tracked_change(store):
