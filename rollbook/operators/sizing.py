@@ -1,7 +1,7 @@
 """Size checks that read no data.
 
-They use the optimizer's estimate, which starts from the sizes of the input files. It takes no credit for filters or
-groupings and assumes the worst of joins, so it errs towards large, except that it does not see rows being exploded.
+They use the optimizer's estimate, which starts from the compressed sizes of the input files. It takes no credit for
+filters or groupings and assumes the worst of joins, but does not see rows being exploded.
 """
 
 from pyspark.sql import DataFrame

@@ -21,6 +21,9 @@ FILE_FORMATS = {
 # A backlog is worked off in batches of this size, which bounds the work that a failure can undo.
 BATCH_BYTES = 256 * 2**30
 
+# Spark would silently pass over a file that is a week older than the newest, such as one restored from an archive.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -52,7 +55,7 @@ class Exports:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
         # A file stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
         pattern = f"{self.folder}/{{{table.name}.{kind}}}"
-        return self.spark.readStream.load(pattern, kind, table.schema, **options, **limit)
+        return self.spark.readStream.load(pattern, kind, table.schema, **options, **limit, **_ANY_AGE)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

@@ -36,13 +36,13 @@ def write_exports(folder: Path, tables: Mapping[Table, Iterable[tuple]]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, table: Table, rows: Iterable[tuple]) -> None:
+def deliver(folder: Path, table: Table, rows: Iterable[tuple]) -> Path:
     """Add one more file to a table that is a folder of files."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     # Spark passes over a name that starts with an underscore, so it never sees half a file.
     pq.write_table(arrow_table(table.schema, rows), files / "_arriving")
-    (files / "_arriving").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
+    return (files / "_arriving").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

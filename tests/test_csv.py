@@ -34,10 +34,10 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_null_empty_text_and_quotes_are_read_apart(spark, tmp_path, multiline, ending):
-    lines = ["Id,Name,Credits,Department", 'C1,"x ""y"", z",3,', 'C2,"",,NULL', ",,,", ""]
+    lines = ["Id,Name,Credits,Department", 'C1,"x ""y"", z",3,', '#2,"",,NULL', ",,,", ""]
     (tmp_path / "courses.csv").write_bytes(ending.join(lines).encode())
     rows = read_csv(spark, str(tmp_path / "courses.csv"), COURSES.schema, multiline=multiline)
-    assert set(bag(rows)) == {("C1", 'x "y", z', 3, None), ("C2", "", None, "NULL"), (None,) * 4}
+    assert set(bag(rows)) == {("C1", 'x "y", z', 3, None), ("#2", "", None, "NULL"), (None,) * 4}
 
 
 @pytest.mark.parametrize("record", ["C1,Optics,three,D1", "C1,Optics,3", "C1,Optics,3,D1,", 'C1,"Opt"ics,3,D1'])

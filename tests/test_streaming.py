@@ -1,5 +1,6 @@
 """Each streaming job ends as its definition says, though rows come shuffled, in batches, and between stops."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -100,6 +101,14 @@ def test_a_job_starts_without_files_and_follows_those_that_arrive(spark, store,
     assert_as_defined(job.read(store.latest()), queries.stream_daily_activity, folder)
 
 
+def test_a_file_is_taken_in_however_old_its_timestamp(spark, store, folder, tmp_path):
+    job, exports = jobs.PORTAL_ENROLLMENTS, Exports(spark, str(tmp_path))
+    deliver(tmp_path, job.source, TABLES[job.source][:200])
+    job.catch_up(exports, store)
+    os.utime(deliver(tmp_path, job.source, TABLES[job.source][200:]), (1, 1))
+    assert_as_defined(job.catch_up(exports, store), queries.stream_enrollment_upsert, folder)
+
+
 def test_a_running_table_stays_in_few_parts_and_leaves_large_ones_alone(spark, store):
     table = RunningTable("totals", lambda rows: sum_by(["id"], ["total"], rows))
     oldest_parts = set()
