@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frequent import frequent_values
-from rollbook.operators.sizing import fits_broadcast
+from rollbook.operators.sizing import fits_broadcast, shuffle_width
 
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys at 1,000.
 _LEAST_HOT_SHARE = 0.001
@@ -125,8 +125,7 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
 
 
 def _salted_shuffles(rows: DataFrame, keys: list[str]) -> dict[str, SaltedShuffle]:
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = shuffle_width(rows.sparkSession)
     hashes = rows.selectExpr(f"posexplode(array({', '.join(f'xxhash64({key})' for key in keys)})) AS (slot, hashed)")
     hot = frequent_values(hashes, "slot", "hashed", max(_LEAST_HOT_SHARE, 0.25 / partitions)).collect()
     pieces: list[dict[int, int]] = [{} for _ in keys]

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sizing import fits_broadcast, shuffle_width
+
+_COPIES_PER_PIECE = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name."""
@@ -20,9 +24,19 @@ def sum_by(keys: Sequence[str], amounts: Sequence[str], *frames: DataFrame) -> D
     return stacked.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as many times as the SQL expression ``copies`` says, with ``copy_no`` counting from 0."""
-    return rows.selectExpr("*", f"posexplode(array_repeat(true, int({copies}))) AS (copy_no, _copy)").drop("_copy")
+def repeat_rows(rows: DataFrame, copies: str, counts: DataFrame) -> DataFrame:
+    """Each row as many times as the SQL expression ``copies`` says, with ``copy_no`` counting from 0.
+
+    The numbers come from the column ``copies`` of ``counts``. If that table is large and one of them is too, the
+    copies are made in pieces that are shared among tasks, at the price of a shuffle.
+    """
+    if fits_broadcast(counts, times=10) or counts.where(f"copies > {_COPIES_PER_PIECE}").isEmpty():
+        return rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy_no")
+    pieces = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_PIECE}L)) AS _first")
+    placed = pieces.withColumn("_origin", F.spark_partition_id())
+    shared = placed.repartition(shuffle_width(rows.sparkSession), *placed.columns)
+    last = f"least(_first + {_COPIES_PER_PIECE}, {copies}) - 1"
+    return shared.selectExpr(*rows.columns, f"explode(sequence(_first, {last})) AS copy_no")
 
 
 def row_balance(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ They use the optimizer's estimate, which starts from the compressed sizes of the
 filters or groupings and assumes the worst of joins, but does not see rows being exploded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.scratch import materialize
 
@@ -16,6 +16,11 @@ def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
     return size * times <= max(limit, 0)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks among which a large shuffle is shared."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def store_if_costly(rows: DataFrame, label: str) -> DataFrame:
     """For rows that will be read more than once: store them, unless their input is too small for that to pay."""
     return rows if fits_broadcast(rows) else materialize(rows, label)

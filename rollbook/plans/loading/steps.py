@@ -185,9 +185,10 @@ def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, appe
     if not append:
         draft.drop(UNDATED_FACTS)
     last_key = LoadRecord.of(draft, FACTS).last_key if append else 0
-    bound = bind_enrollments(enrollments, _current_keys(draft), draft.read(CALENDAR.name))
+    keys = _current_keys(draft)
+    bound = bind_enrollments(enrollments, keys, draft.read(CALENDAR.name))
     with scratch_scope(draft.spark):
-        copies = repeat_rows(bound, "if(reason IS NULL, copies, 1)")
+        copies = repeat_rows(bound, "if(reason IS NULL, copies, 1)", keys[COURSE])
         numbered = number_rows(copies, FACTS.key, after=last_key, where="reason IS NULL")
         facts = numbered.where("reason IS NULL").withColumn("created_at", time_literal(run_time))
         inserted, rejected, extra = run_concurrently(

@@ -182,7 +182,7 @@ class LiveStar(Star):
     def fact_rows(self, *attributes: str) -> DataFrame:
         """One row per selected fact. Its ``enrollment_sk`` is unique within the result, but is not a stored key."""
         stamps = {"enrollment_sk": F.monotonically_increasing_id() + 1, "created_at": time_literal(self.run_time)}
-        return repeat_rows(self.facts(*attributes), "weight").withColumns(stamps)
+        return repeat_rows(self.facts(*attributes), "weight", self.members_of(COURSE)).withColumns(stamps)
 
 
 @dataclass(frozen=True)

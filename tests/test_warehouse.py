@@ -21,7 +21,7 @@ from rollbook.model import (
 from rollbook.plans.loading import migration, steps, strict, warehouse
 from rollbook.plans.quality import audits
 from rollbook.plans.reporting import views
-from rollbook.plans.reporting.star import PublishedStar
+from rollbook.plans.reporting.star import LiveStar, PublishedStar
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Store
 from tests.campus import enrollment, student, tiny_campus
@@ -60,6 +60,21 @@ def test_a_reload_binds_all_facts_to_current_versions(load):
     assert set(bag(changed)) == {("dim_students", 2, 3, 3), ("fact_enrollments", 3, 4, 5)}
 
 
+def test_the_facts_of_a_much_repeated_course_are_made_by_many_tasks(shuffling, exports_of, store):
+    rows = [enrollment("E1"), enrollment("E2", course="C2"), enrollment("E3", course="unknown")]
+    courses = [("C1", "Course", 3, "D2")] * 50_001 + [("C2", "Other", 1, "D2")]
+    exports = Exports(shuffling, exports_of({COURSES: courses, ENROLLMENTS: rows}).folder)
+    shuffling.conf.set("spark.sql.shuffle.partitions", "8")
+
+    live = LiveStar.of(exports).fact_rows()
+    assert max(bag(live, "spark_partition_id()").values()) < 50_001 / 3
+    release = warehouse.load_fact_star(exports, Store(shuffling, store.location), START)
+    for facts in (live, release.read(FACTS.name)):
+        assert bag(facts, "enrollment_id") == {("E1",): 50_001, ("E2",): 1}
+    record = steps.LoadRecord.of(release, FACTS)
+    assert (record.last_key, record.extra_rows, record.rejected_rows) == (50_002, 50_000, 1)
+
+
 def test_a_load_that_fails_before_publishing_changes_nothing(load, store, monkeypatch):
     before = load({})
     renamed = {STUDENTS: [student("S1", name="Cedar")]}
