@@ -30,6 +30,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Open lines that fill no more than this many tiles go straight to the exhaustive search.
 _FEW_TILES = 16
 
+# Up to this many 8-byte keys are broadcast to pick out the texts that hold candidates. With more, all are shuffled.
+_MOST_BROADCAST_KEYS = 8_000_000
+
 
 def drop_repeated_lines(
     documents: DataFrame, threshold: float = 0.8, *, counter_bits: int = COUNTER_BITS, tile_size: int = TILE_SIZE
@@ -104,21 +107,27 @@ def _later_matches(sets: DataFrame, postings: int, texts: DataFrame, join: SetJo
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``later`` lines of the candidates whose words really are similar enough."""
     pairs = candidates.where("earlier IS NOT NULL").select("later", "earlier")
-    ends = pairs.selectExpr("inline(array(later, earlier))")
-    wanted = materialize(ends.groupBy("row_key").agg(F.expr("collect_set(line_no) AS wanted")), "wanted-lines")
+    words = _words_in(pairs.selectExpr("inline(array(later, earlier))"), texts)
+    both = lookup(pairs, *(Lookup(words.toDF(side, f"{side}_words"), side) for side in ("later", "earlier")))
+    ours, theirs = F.split("later_words", " "), F.split("earlier_words", " ")
+    part, whole = threshold.as_integer_ratio()
+    shared, total = F.size(F.array_intersect(ours, theirs)).cast("long"), F.size(ours).cast("long") + F.size(theirs)
+    return materialize(both.where(shared * (part + whole) >= total * part).select("later").distinct(), "matched-lines")
+
+
+def _words_in(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct ``line`` that is named in ``lines``, with its distinct ``words`` joined by spaces."""
+    by_text = lines.groupBy("row_key").agg(F.expr("collect_set(line_no) AS wanted"))
+    wanted, counted = materialize_measured(by_text, "wanted-lines", texts=F.count("*"))
+    if counted["texts"] <= _MOST_BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(wanted.select("row_key")), "row_key", "left_semi")
     # Exploding a one-element array keeps the optimizer from splitting the text anew for every wanted line.
     split = attach(texts, wanted, "inner").withColumn("lines", F.explode(F.array(lines_of("text"))))
     picked = split.withColumn("line_no", F.explode("wanted")).select(
         F.struct("row_key", "line_no").alias("line"),
         F.array_join(F.array_distinct(words_of(lower_ascii(F.expr("lines[line_no]")))), " ").alias("words"),
     )
-    words = materialize(picked, "candidate-words")
-
-    both = lookup(pairs, *(Lookup(words.toDF(side, f"{side}_words"), side) for side in ("later", "earlier")))
-    ours, theirs = F.split("later_words", " "), F.split("earlier_words", " ")
-    part, whole = threshold.as_integer_ratio()
-    shared, total = F.size(F.array_intersect(ours, theirs)).cast("long"), F.size(ours).cast("long") + F.size(theirs)
-    return materialize(both.where(shared * (part + whole) >= total * part).select("later").distinct(), "matched-lines")
+    return materialize(picked, "candidate-words")
 
 
 def _rewrite(rows: DataFrame) -> DataFrame:
