@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.tasks import range_pairs
 from rollbook.llm.word_sets import may_occur_over
-from rollbook.operators.lookup import Lookup, lookup
+from rollbook.operators.lookup import Lookup, lookup, plain_lookup
 from rollbook.operators.sizing import shuffle_width
 from rollbook.sources.scratch import materialize, materialize_measured
 
@@ -27,6 +27,9 @@ TILE_SIZE = 1024
 # Small tiles are handed to Python in bundles of about this many postings.
 _BUNDLE_SIZE = 50_000
 
+# Up to this many asked tokens, of four numbers each, are broadcast to filter the postings where they lie.
+_MOST_BROADCAST_TOKENS = 2_000_000
+
 # A posting may be the later set of a pair, the earlier one, or both.
 _LATER, _EARLIER = 1, 2
 
@@ -60,9 +63,15 @@ class SetJoin:
 
         A token's postings of both kinds are cut into blocks, and each block meets every block of the other kind.
         """
-        questions = _postings(asking)
-        asked = materialize(self._blocks(questions, "across"), "asked-tokens")
-        answers = materialize(lookup(_postings(sets), Lookup(asked.select("token"), "token", "left_semi")), "postings")
+        questions, (part, whole) = _postings(asking), self.threshold.as_integer_ratio()
+        limits = ("min(size) AS shortest", "max(size) AS longest", "max(row_key) AS last_key")
+        asked, counted = materialize_measured(self._blocks(questions, "across", *limits), "asked", tokens=F.count("*"))
+        fits = f"size * {whole}L >= shortest * {part}L AND size * {part}L <= longest * {whole}L AND row_key <= last_key"
+        if counted["tokens"] <= _MOST_BROADCAST_TOKENS:
+            fitting = plain_lookup(_postings(sets), Lookup(F.broadcast(asked), "token", "left_semi", fits))
+        else:
+            fitting = lookup(_postings(sets), Lookup(asked, "token", "left_semi", fits))
+        answers = materialize(fitting, "postings")
         grids, counted = materialize_measured(
             asked.join(self._blocks(answers, "down"), "token"),
             "token-grids",
@@ -77,9 +86,9 @@ class SetJoin:
         placed = later.unionByName(earlier).selectExpr("*", "x * down + y AS tile")
         return self._pairs(placed, counted["postings"]).select("later", "earlier").distinct()
 
-    def _blocks(self, postings: DataFrame, name: str) -> DataFrame:
-        blocks = F.expr(f"ceil(count(*) / {self.tile_size}) AS {name}")
-        return postings.groupBy("token").agg(blocks, F.expr(f"count(*) AS {name}_postings"))
+    def _blocks(self, postings: DataFrame, name: str, *others: str) -> DataFrame:
+        counts = (f"ceil(count(*) / {self.tile_size}) AS {name}", f"count(*) AS {name}_postings")
+        return postings.groupBy("token").agg(*map(F.expr, (*counts, *others)))
 
     def _pairs(self, placed: DataFrame, postings: int, per_posting: int | None = None) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
