@@ -5,7 +5,7 @@ candidate is verified on the words themselves.
 
 One earlier match is enough to remove a line. So each line first tries only its likeliest candidate, which settles
 a group of near copies of any size without listing its pairs. The few lines that this leaves open then try all of
-their candidates.
+their candidates, within the task that finds them, so those pairs are not listed either.
 """
 
 from __future__ import annotations
@@ -99,8 +99,10 @@ def _later_matches(sets: DataFrame, postings: int, texts: DataFrame, join: SetJo
         open_sets, left = _stored(open_sets.join(matched[-1].select("later.*"), line, "left_anti"))
 
     if left["sets"]:
-        rest = materialize(join.all_candidates(open_sets, sets), "candidates")
-        matched.append(_verified(rest, texts, join.threshold))
+        total = F.expr("coalesce(sum(size), 0)")
+        suspects, counted = materialize_measured(join.suspects(open_sets, sets), "suspects", words=total)
+        spelled = lookup(suspects.withColumn("line", F.struct(*line)), Lookup(_words_in(suspects, texts), "line"))
+        matched.append(join.matches_among(spelled.drop("line"), counted["words"]))
     return union_all(matched)
 
 

@@ -7,9 +7,10 @@ filter), and if their bitmaps differ in no more bits than the sets may differ in
 The postings of a common token are cut into tiles of bounded size, which go to different tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,16 @@ _MOST_BROADCAST_TOKENS = 2_000_000
 # A posting may be the later set of a pair, the earlier one, or both.
 _LATER, _EARLIER = 1, 2
 
+_POSTING = ("row_key", "line_no", "size", "place", "bitmap", "roles")
+_LINE = "struct<row_key: bigint, line_no: int>"
+
+# The numbers of the later and the earlier postings of some candidates, and the distances of their bitmaps.
+_Candidates = Iterator[list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class SetJoin:
-    """Both searches give pairs of a ``later`` and an ``earlier`` line, each a struct of ``row_key`` and ``line_no``."""
+    """Results name a ``later`` or an ``earlier`` line by a struct of ``row_key`` and ``line_no``."""
 
     threshold: Fraction
     tile_size: int = TILE_SIZE
@@ -51,15 +58,16 @@ class SetJoin:
         placed = lookup(_postings(sets), Lookup(crowded, "token", "left")).selectExpr(
             "*", f"{_block_of('coalesce(blocks, 1)')} AS tile", f"{_LATER | _EARLIER}Y AS roles"
         )
+        pairs = self._search(_tiled(placed), postings, _closest, f"later {_LINE}, earlier {_LINE}, distance bigint")
         split = lookup(common, Lookup(crowded, "token", "left_semi")).selectExpr("struct(row_key, line_no) AS later")
-        found = self._pairs(placed, postings, per_posting=2).unionByName(split, allowMissingColumns=True)
+        found = pairs.unionByName(split, allowMissingColumns=True)
         return found.groupBy("later").agg(
             F.expr("min_by(earlier, distance) AS earlier"),
             F.expr("bool_or(earlier IS NULL) OR min(earlier) <> max(earlier) AS has_more"),
         )
 
-    def all_candidates(self, asking: DataFrame, sets: DataFrame) -> DataFrame:
-        """Every earlier one of ``sets`` that may match one of the sets in ``asking``.
+    def suspects(self, asking: DataFrame, sets: DataFrame) -> DataFrame:
+        """The postings under which a set in ``asking`` meets an earlier one of ``sets`` that it may match.
 
         A token's postings of both kinds are cut into blocks, and each block meets every block of the other kind.
         """
@@ -72,6 +80,7 @@ class SetJoin:
         else:
             fitting = lookup(_postings(sets), Lookup(asked, "token", "left_semi", fits))
         answers = materialize(fitting, "postings")
+
         grids, counted = materialize_measured(
             asked.join(self._blocks(answers, "down"), "token"),
             "token-grids",
@@ -83,42 +92,60 @@ class SetJoin:
         earlier = lookup(answers, Lookup(grids, "token")).selectExpr(
             "*", "explode(sequence(0, across - 1)) AS x", f"{_block_of('down')} AS y", f"{_EARLIER}Y AS roles"
         )
-        placed = later.unionByName(earlier).selectExpr("*", "x * down + y AS tile")
-        return self._pairs(placed, counted["postings"]).select("later", "earlier").distinct()
+        tiled = _tiled(later.unionByName(earlier).selectExpr("*", "x * down + y AS tile"), "previous")
+        return self._search(tiled, counted["postings"], _involved, tiled.schema.toNullable().toDDL())
+
+    def matches_among(self, suspects: DataFrame, words: int) -> DataFrame:
+        """The ``later`` lines that match another of their tile. Each posting brings its line's ``words``."""
+        return self._search(suspects, words // 10, self._confirmed, f"later {_LINE}").distinct()
 
     def _blocks(self, postings: DataFrame, name: str, *others: str) -> DataFrame:
         counts = (f"ceil(count(*) / {self.tile_size}) AS {name}", f"count(*) AS {name}_postings")
         return postings.groupBy("token").agg(*map(F.expr, (*counts, *others)))
 
-    def _pairs(self, placed: DataFrame, postings: int, per_posting: int | None = None) -> DataFrame:
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _compare(pa.Table.from_batches(batches), self.threshold, per_posting)
+    def _search(self, tiled: DataFrame, postings: int, report: Callable, schema: str) -> DataFrame:
+        """What ``report`` makes of each bundle's postings and of the candidates within its tiles."""
 
-        bundles = max(4 * shuffle_width(placed.sparkSession), postings // _BUNDLE_SIZE)
-        tile = "if(tile = 0, token, xxhash64(token, tile)) AS tile"
-        tiled = placed.selectExpr(tile, "row_key", "line_no", "size", "place", "bitmap", "roles")
-        bundled = tiled.withColumn("bundle", F.pmod(F.xxhash64("tile"), F.lit(bundles))).groupBy("bundle")
-        line = "struct<row_key: bigint, line_no: int>"
-        return bundled.applyInArrow(compare, f"later {line}, earlier {line}, distance bigint")
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bundle = pa.Table.from_batches(batches).drop_columns("bundle")
+            bundle = bundle.take(np.lexsort([bundle[name].to_numpy() for name in ("size", "tile")])).combine_chunks()
+            return report(bundle, _candidates(bundle, self.threshold))
+
+        bundles = max(4 * shuffle_width(tiled.sparkSession), postings // _BUNDLE_SIZE)
+        bundled = tiled.withColumn("bundle", F.pmod(F.xxhash64("tile"), F.lit(bundles)))
+        return bundled.groupBy("bundle").applyInArrow(search, schema)
+
+    def _confirmed(self, postings: pa.Table, candidates: _Candidates) -> Iterator[pa.RecordBatch]:
+        words_at = lru_cache(4 * self.tile_size)(lambda number: set(postings["words"][number].as_py().split(" ")))
+        matched, (part, whole) = np.zeros(len(postings), bool), self.threshold.as_integer_ratio()
+        for later, earlier, _ in candidates:
+            for one, other in zip(*_where(~matched[later], later, earlier)):
+                if not matched[one]:
+                    ours, theirs = words_at(one), words_at(other)
+                    matched[one] = len(ours & theirs) * (part + whole) >= (len(ours) + len(theirs)) * part
+        yield pa.record_batch({"later": _lines(postings).filter(matched)})
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """A row per token of each prefix, but none for a word that occurs only once."""
-    postings = sets.selectExpr("row_key", "line_no", "size", "bitmap", "posexplode(prefix) AS (place, token)")
-    return postings.where(may_occur_over(F.col("token"), 1))
+    """A row per token of each prefix, with the ``previous`` token, but none for a word that occurs only once."""
+    postings = sets.selectExpr("*", "posexplode(prefix) AS (place, token)").where(may_occur_over(F.col("token"), 1))
+    return postings.selectExpr("* EXCEPT (prefix)", "coalesce(get(prefix, place - 1), -1) AS previous")
 
 
 def _block_of(blocks: str) -> str:
     return f"pmod(xxhash64(token, row_key, line_no), {blocks})"
 
 
-def _compare(postings: pa.Table, threshold: Fraction, per_posting: int | None) -> Iterator[pa.RecordBatch]:
-    """The candidates within each tile of a bundle; with ``per_posting``, at least that many of each one's closest."""
-    postings = postings.take(np.lexsort([postings[name].to_numpy() for name in ("size", "tile")])).combine_chunks()
+def _tiled(placed: DataFrame, *others: str) -> DataFrame:
+    return placed.selectExpr("if(tile = 0, token, xxhash64(token, tile)) AS tile", *_POSTING, *others)
+
+
+def _candidates(postings: pa.Table, threshold: Fraction) -> _Candidates:
+    """The pairs that pass all filters, among postings that are sorted by tile and size."""
     tile, key, line, size, place, roles = (
         postings[name].to_numpy().astype(np.int64) for name in ("tile", "row_key", "line_no", "size", "place", "roles")
     )
-    lines = pa.StructArray.from_arrays([key, line.astype(np.int32)], ["row_key", "line_no"])
+    previous = postings["previous"].to_numpy() if "previous" in postings.column_names else None
     part, whole = threshold.as_integer_ratio()
 
     # Two sets match if they share part / (part + whole) of the sum of their sizes, and from this token on a set can
@@ -130,6 +157,9 @@ def _compare(postings: pa.Table, threshold: Fraction, per_posting: int | None) -
 
     for short, long in range_pairs(following, np.maximum(stops - following, 0)):
         short, long = _where(size[short] <= largest_partner[long], short, long)
+        if previous is not None:
+            # Sets that also share the token before this one have met there.
+            short, long = _where((previous[short] != previous[long]) | (place[short] == 0), short, long)
         distance = _bitmap_distance(postings["bitmap"].chunk(0), short, long)
         is_close = distance * (whole + part) <= (size[short] + size[long]) * (whole - part)
         short, long, distance = _where(is_close, short, long, distance)
@@ -139,14 +169,30 @@ def _compare(postings: pa.Table, threshold: Fraction, per_posting: int | None) -
         later, earlier = np.where(short_is_later, short, long), np.where(short_is_later, long, short)
         have_roles = (roles[later] & _LATER > 0) & (roles[earlier] & _EARLIER > 0)
         are_two_lines = ~same_row | (line[short] != line[long])
-        later, earlier, distance = _where(have_roles & are_two_lines, later, earlier, distance)
-        if per_posting:
-            order = np.argsort(later << 32 | distance)
-            rank = np.arange(len(order)) - np.searchsorted(later[order], later[order])
-            later, earlier, distance = _where(order[rank < per_posting], later, earlier, distance)
+        yield _where(have_roles & are_two_lines, later, earlier, distance)
+
+
+def _closest(postings: pa.Table, candidates: _Candidates) -> Iterator[pa.RecordBatch]:
+    """Each posting's closest candidate, and a second one to show that there are more."""
+    lines = _lines(postings)
+    for later, earlier, distance in candidates:
+        order = np.argsort(later << 32 | distance)
+        rank = np.arange(len(order)) - np.searchsorted(later[order], later[order])
+        later, earlier, distance = _where(order[rank < 2], later, earlier, distance)
         yield pa.record_batch({"later": lines.take(later), "earlier": lines.take(earlier), "distance": distance})
 
 
+def _involved(postings: pa.Table, candidates: _Candidates) -> Iterator[pa.RecordBatch]:
+    is_involved = np.zeros(len(postings), bool)
+    for later, earlier, _ in candidates:
+        is_involved[later] = is_involved[earlier] = True
+    yield from postings.filter(is_involved).to_batches()
+
+
+def _lines(postings: pa.Table) -> pa.StructArray:
+    return pa.StructArray.from_arrays([postings[name].chunk(0) for name in _POSTING[:2]], _POSTING[:2])
+
+
 def _where(chosen: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [column[chosen] for column in columns]
 

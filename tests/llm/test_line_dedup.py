@@ -75,7 +75,7 @@ def test_a_large_group_of_near_copies_is_settled_without_its_pairs(spark, monkey
     rows = [Document(number, f"{prose('shared', 30, 30)} visitor-{number}") for number in range(3000)]
     result = drop_repeated_lines(documents(spark, rows), tile_size=2)
     assert outcome(result) == by_all_pairs(rows)
-    assert len(verified) > 2 and sum(verified) < 5 * len(rows)
+    assert len(verified) > 2 and sum(verified) < 3 * len(rows)
 
 
 def test_no_documents_give_no_rows(spark):
