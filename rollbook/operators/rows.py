@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import fits_broadcast, shuffle_width
+from rollbook.operators.sizing import shuffle_width
 
 _COPIES_PER_PIECE = 1_000
 
@@ -27,10 +27,10 @@ def sum_by(keys: Sequence[str], amounts: Sequence[str], *frames: DataFrame) -> D
 def repeat_rows(rows: DataFrame, copies: str, counts: DataFrame) -> DataFrame:
     """Each row as many times as the SQL expression ``copies`` says, with ``copy_no`` counting from 0.
 
-    The numbers come from the column ``copies`` of ``counts``. If that table is large and one of them is too, the
-    copies are made in pieces that are shared among tasks, at the price of a shuffle.
+    The numbers come from the column ``copies`` of ``counts``. If one of them is large, the copies are made in pieces
+    that are shared among tasks, at the price of a shuffle.
     """
-    if fits_broadcast(counts, times=10) or counts.where(f"copies > {_COPIES_PER_PIECE}").isEmpty():
+    if counts.where(f"copies > {_COPIES_PER_PIECE}").isEmpty():
         return rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy_no")
     pieces = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_PIECE}L)) AS _first")
     placed = pieces.withColumn("_origin", F.spark_partition_id())

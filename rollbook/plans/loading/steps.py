@@ -185,20 +185,21 @@ def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, appe
     if not append:
         draft.drop(UNDATED_FACTS)
     last_key = LoadRecord.of(draft, FACTS).last_key if append else 0
-    keys = _current_keys(draft)
+    keys, repeats = _current_keys(draft), Observation()
     bound = bind_enrollments(enrollments, keys, draft.read(CALENDAR.name))
     with scratch_scope(draft.spark):
         copies = repeat_rows(bound, "if(reason IS NULL, copies, 1)", keys[COURSE])
         numbered = number_rows(copies, FACTS.key, after=last_key, where="reason IS NULL")
         facts = numbered.where("reason IS NULL").withColumn("created_at", time_literal(run_time))
-        inserted, rejected, extra = run_concurrently(
+        counted = facts.observe(repeats, F.expr("count_if(copy_no > 0) AS extra"))
+        inserted, rejected = run_concurrently(
             draft.spark,
             [
-                lambda: write_table(draft, FACTS, facts.sortWithinPartitions("date_sk"), append=append),
+                lambda: write_table(draft, FACTS, counted.sortWithinPartitions("date_sk"), append=append),
                 lambda: write_table(draft, FACT_REJECTS, numbered.where("reason IS NOT NULL"), append=append),
-                lambda: numbered.where("copy_no > 0").count(),
             ],
         )
+    extra = repeats.get["extra"]
     log.info("%d enrollments gave no fact; repeated course rows gave %d extra facts", rejected, extra)
     LoadRecord(last_key + inserted, inserted_rows=inserted, rejected_rows=rejected, extra_rows=extra).save(draft, FACTS)
 

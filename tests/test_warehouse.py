@@ -60,7 +60,9 @@ def test_a_reload_binds_all_facts_to_current_versions(load):
     assert set(bag(changed)) == {("dim_students", 2, 3, 3), ("fact_enrollments", 3, 4, 5)}
 
 
-def test_the_facts_of_a_much_repeated_course_are_made_by_many_tasks(shuffling, exports_of, store):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_facts_of_a_much_repeated_course_are_made_by_many_tasks(shuffling, exports_of, store, broadcast_limit):
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = [enrollment("E1"), enrollment("E2", course="C2"), enrollment("E3", course="unknown")]
     courses = [("C1", "Course", 3, "D2")] * 50_001 + [("C2", "Other", 1, "D2")]
     exports = Exports(shuffling, exports_of({COURSES: courses, ENROLLMENTS: rows}).folder)
