@@ -123,9 +123,14 @@ class Dimension:
 
     @cached_property
     def rejects(self) -> Table:
-        """The roster rows that the last load could not use."""
+        """The roster rows that each delivery could not use."""
         return Table(f"rejected_{self.roster.name}", {**self.roster.types, "loaded_at": TIME, "reason": TEXT})
 
+    @cached_property
+    def archive(self) -> Table:
+        """Every delivery that was merged, with the release that took it in. A late one is replayed among these."""
+        return Table(f"delivered_{self.roster.name}", {**self.roster.types, "loaded_at": TIME, "release": INT})
+
 
 DEPARTMENTS = Table(
     "departments",
@@ -230,4 +235,4 @@ REJECTS_OF = {**{dimension.table: dimension.rejects for dimension in DIMENSIONS}
 UNDATED_FACTS = "facts_without_date_key"
 FACTS_AS_OF = "fact_enrollments_as_of"
 EXTRACT_VERDICTS = "extract_verdicts"
-SIDE_TABLES = (UNDATED_FACTS, FACTS_AS_OF, EXTRACT_VERDICTS)
+SIDE_TABLES = (UNDATED_FACTS, FACTS_AS_OF, EXTRACT_VERDICTS, *(each.archive.name for each in DIMENSIONS))

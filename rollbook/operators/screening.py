@@ -12,7 +12,7 @@ Exact repeats are harmless and collapse into one row. A row is rejected, for the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -81,8 +81,24 @@ class Deliveries:
     def single(cls, roster: DataFrame, run_time: datetime) -> Deliveries:
         return cls(roster, (), time_literal(run_time))
 
-    def since(self, moment: datetime) -> Deliveries:
-        return replace(self, rows=self.rows.where(self.loaded_at >= time_literal(moment)))
+    @classmethod
+    def stamped(cls, rows: DataFrame) -> Deliveries:
+        """Deliveries whose rows each carry their time as ``loaded_at``."""
+        return cls(rows, ("loaded_at",), F.col("loaded_at"))
+
+    def without(self, times: Iterable[datetime]) -> Deliveries:
+        """Leave out the dated extracts of these times. A single roster is always new."""
+        moments = [time_literal(moment) for moment in times]
+        return replace(self, rows=self.rows.where(~self.loaded_at.isin(moments))) if self.per and moments else self
+
+    def earliest(self) -> datetime | None:
+        """When the first delivery that has any rows is loaded."""
+        rows = self.rows if self.per else self.rows.limit(1)
+        (moment,) = rows.select(F.min(self.loaded_at).cast("string")).first()
+        return moment and datetime.fromisoformat(moment)
+
+    def with_times(self) -> DataFrame:
+        return self.rows.withColumn("loaded_at", self.loaded_at)
 
     def accepted(self, dimension: Dimension) -> DataFrame:
         return members(self.rows, dimension, self.per).withColumn("loaded_at", self.loaded_at)

@@ -7,10 +7,13 @@ or rejects stay as they are. The windows here hold at most one row per delivery,
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.comparison import tracked_state
+from rollbook.functions.dates import time_literal
 from rollbook.model import Dimension
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.numbering import number_rows
@@ -89,15 +92,7 @@ def merge_in_place(stored: DataFrame, deliveries: Deliveries, dimension: Dimensi
     ``is_updated`` marks the stored rows that were overwritten.
     """
     key, surrogate_key = dimension.key, dimension.surrogate_key
-    changes = (
-        changed_rows(deliveries, dimension, stored)
-        .groupBy(key)
-        .agg(
-            F.expr("min(loaded_at) AS first_loaded_at"),
-            F.expr(f"max(struct(loaded_at, {', '.join(dimension.attributes)})) AS latest"),
-        )
-    )
-    merged = stored.join(changes, key, "full").selectExpr(
+    merged = stored.join(_last_changes(deliveries, dimension, stored), key, "full").selectExpr(
         f"{surrogate_key} AS known_key",
         key,
         *(f"if(latest IS NULL, {name}, latest.{name}) AS {name}" for name in dimension.attributes),
@@ -106,8 +101,35 @@ def merge_in_place(stored: DataFrame, deliveries: Deliveries, dimension: Dimensi
         "coalesce(latest.loaded_at, updated_at) AS updated_at",
         f"{surrogate_key} IS NOT NULL AND latest IS NOT NULL AS is_updated",
     )
-    numbered = number_rows(merged, "new_key", after=last_key, order_by=["created_at", key], where="known_key IS NULL")
-    return numbered.selectExpr(f"coalesce(known_key, new_key) AS {surrogate_key}", "* EXCEPT (known_key, new_key)")
+    return _complete_keys(merged, dimension, last_key)
+
+
+def retell(stored: DataFrame, delivered: DataFrame, since: datetime, dimension: Dimension, last_key: int) -> DataFrame:
+    """The dimension as if all ``delivered`` rows had come in order, after a late delivery dated ``since``.
+
+    Every stored row keeps its surrogate key, also a version that turns out to have begun earlier, so the facts that
+    point to it stay valid. ``is_updated`` marks the stored rows whose times have changed.
+    """
+    key, surrogate_key, columns = dimension.key, dimension.surrogate_key, dimension.roster.columns
+    known = stored.selectExpr(key, f"struct({surrogate_key} AS sk, created_at, updated_at) AS known")
+    if dimension.keeps_history:
+        # The stored versions stand in for all deliveries before the late one.
+        settled = stored.where(F.col("created_at") < time_literal(since)).where("is_current OR updated_at > created_at")
+        replayed = delivered.where(F.col("loaded_at") >= time_literal(since)).select(*columns, "loaded_at")
+        told = open_versions(Deliveries.stamped(replayed.union(settled.select(*columns, "created_at"))), dimension)
+        both = told.unionByName(known.withColumn("created_at", F.col("known.created_at")), allowMissingColumns=True)
+        # A version takes the key of the stored one that began with it or, failing that, during it.
+        following = f"lead(known) OVER (PARTITION BY {key} ORDER BY created_at, known.sk DESC NULLS FIRST)"
+        matched = both.withColumn("known", F.expr(following)).where("is_current IS NOT NULL")
+    else:
+        changes = _last_changes(Deliveries.stamped(delivered), dimension).join(known, key, "left")
+        matched = changes.selectExpr(
+            *(key, "known", "latest.*", "true AS is_active"),
+            *("first_loaded_at AS created_at", "latest.loaded_at AS updated_at"),
+        )
+    is_updated = "coalesce(known.created_at <> created_at OR known.updated_at <> updated_at, false) AS is_updated"
+    retold = matched.selectExpr("known.sk AS known_key", *dimension.table.columns[1:], is_updated)
+    return _complete_keys(store_if_costly(retold, "versions"), dimension, last_key)
 
 
 def versions_of(extracts: DataFrame, dimension: Dimension) -> DataFrame:
@@ -118,3 +140,17 @@ def versions_of(extracts: DataFrame, dimension: Dimension) -> DataFrame:
 def current_rows(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The row in force for each id, without validity and audit columns."""
     return stored.where(dimension.current).selectExpr(dimension.surrogate_key, *dimension.roster.columns)
+
+
+def _last_changes(deliveries: Deliveries, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+    latest = F.expr(f"max(struct(loaded_at, {', '.join(dimension.attributes)})) AS latest")
+    changes = changed_rows(deliveries, dimension, stored).groupBy(dimension.key)
+    return changes.agg(F.expr("min(loaded_at) AS first_loaded_at"), latest)
+
+
+def _complete_keys(rows: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+    """Let each row keep its ``known_key``, and give those without one the keys that follow ``last_key``."""
+    order = ["created_at", dimension.key]
+    numbered = number_rows(rows, "new_key", after=last_key, order_by=order, where="known_key IS NULL")
+    surrogate_key = f"coalesce(known_key, new_key) AS {dimension.surrogate_key}"
+    return numbered.selectExpr(surrogate_key, "* EXCEPT (known_key, new_key)")

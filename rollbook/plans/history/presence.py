@@ -20,29 +20,34 @@ def presence_table(dimension: Dimension) -> Table:
 
 
 def track_presence(extracts: DataFrame, store: Store, dimension: Dimension) -> Release:
-    """Update the stored flags from the extracts that are newer than the last one seen.
+    """Update the stored flags from the extracts whose dates have not been seen yet.
 
     Each extract deactivates the known ids it lacks and reactivates the inactive ones it has. Any row with the id
-    shows that it is present, even one that the dimension rejects.
+    shows that it is present, even one that the dimension rejects. Who was in which extract is stored too, and after
+    a late extract the flags are worked out again from that.
     """
     table, key = presence_table(dimension), dimension.key
     draft = store.draft()
     draft.create(table.name, table.schema)
-    seen_through = draft.state.get(table.name)
-    if seen_through:
-        extracts = extracts.where(F.col("extract_date") > date.fromisoformat(seen_through))
+    seen = draft.state.get(table.name, [])
+    extracts = extracts.where(~F.col("extract_date").isin([date.fromisoformat(day) for day in seen]))
 
     # At most one load per calendar day, however large the extracts are.
     days = sorted(str(day) for (day,) in extracts.select("extract_date").distinct().collect())
     if not days:
         return draft.publish()
+    log_name, draft.state[table.name] = f"{dimension.role}_sightings", sorted(seen + days)
+    draft.append(log_name, extracts.where(f"{key} IS NOT NULL").selectExpr(key, "extract_date AS last_seen").distinct())
+    sightings, known = draft.read_added(log_name), draft.read(table.name)
+    if seen and days[0] < seen[-1]:
+        sightings, known, days = draft.read(log_name), known.limit(0), draft.state[table.name]
+
     successors = ({"last_seen": day, "next_load": following} for day, following in pairwise([*days, None]))
     next_loads = F.broadcast(literal_table(store.spark, successors, "last_seen date, next_load date"))
 
     # A stay is a stretch in which an id was seen, with the first load after it. A stored row counts as one stay.
-    sightings = extracts.where(f"{key} IS NOT NULL").selectExpr(key, "extract_date AS last_seen").distinct()
     arrived = sightings.join(next_loads, "last_seen").selectExpr("*", "last_seen AS first_seen", "0L AS reactivations")
-    stored = draft.read(table.name).selectExpr("*", f"coalesce(deactivated_on, DATE '{days[0]}') AS next_load")
+    stored = known.selectExpr("*", f"coalesce(deactivated_on, DATE '{days[0]}') AS next_load")
     stays = arrived.unionByName(stored.select(arrived.columns))
     returned = f"first_seen > lag(next_load) OVER (PARTITION BY {key} ORDER BY first_seen) AS returned"
     flags = (
@@ -57,5 +62,4 @@ def track_presence(extracts: DataFrame, store: Store, dimension: Dimension) -> R
         )
     )
     write_table(draft, table, flags)
-    draft.state[table.name] = days[-1]
     return draft.publish()

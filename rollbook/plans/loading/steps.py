@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -36,9 +37,10 @@ from rollbook.operators.facts import bind_enrollments
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import repeat_rows
 from rollbook.operators.screening import Deliveries, members
-from rollbook.operators.versions import merge_in_place, merge_with_history
+from rollbook.operators.versions import merge_in_place, merge_with_history, retell
 from rollbook.session import run_concurrently
 from rollbook.sources.exports import Exports
+from rollbook.sources.literals import literal_table
 from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Draft, Release, Store
 
@@ -46,12 +48,13 @@ log = logging.getLogger(__name__)
 
 WAREHOUSE_TABLES = (*STAGING_TABLES, *STAR_TABLES, *REJECTS_OF.values())
 
+_FACT_KEY = UniqueKey(FACTS.name, FACTS.key)
 WAREHOUSE_KEYS = (
     *(UniqueKey(each.table.name, each.key, where=each.current) for each in DIMENSIONS),
     *(UniqueKey(each.table.name, each.surrogate_key, used_by=(FACTS.name,)) for each in FACT_DIMENSIONS),
     UniqueKey(DEPARTMENT.table.name, DEPARTMENT.surrogate_key),
     UniqueKey(CALENDAR.name, CALENDAR.key, used_by=(FACTS.name,)),
-    UniqueKey(FACTS.name, FACTS.key),
+    _FACT_KEY,
 )
 
 
@@ -65,6 +68,9 @@ class LoadRecord:
     updated_rows: int = 0
     rejected_rows: int = 0
     extra_rows: int = 0
+    # The time of every delivery that a dimension has merged, with the last release that took one of that time in.
+    deliveries: dict[str, int] = field(default_factory=dict)
+    repaired: bool = False
 
     @classmethod
     def of(cls, release: Release, table: Table) -> LoadRecord:
@@ -74,6 +80,10 @@ class LoadRecord:
     def changed_at(self) -> datetime:
         return datetime.fromisoformat(self.last_change) if self.last_change else datetime.min
 
+    @property
+    def delivery_times(self) -> list[datetime]:
+        return [datetime.fromisoformat(moment) for moment in self.deliveries]
+
     def save(self, draft: Draft, table: Table) -> None:
         draft.state[table.name] = asdict(self)
         counts = (self.inserted_rows, self.updated_rows, self.rejected_rows)
@@ -113,32 +123,50 @@ def stage(draft: Draft, exports: Exports, table: Table) -> DataFrame:
 
 
 def merge_dimension(draft: Draft, dimension: Dimension, deliveries: Deliveries) -> None:
-    """Merge deliveries into a dimension, and keep the rows they could not use with their reasons.
+    """Merge deliveries into a dimension, archive them, and keep the rows they could not use with their reasons.
 
-    History only grows forwards. Deliveries from before the dimension's last change are passed over, which makes
-    it safe to offer the whole archive of extracts again.
+    An extract whose date is already loaded changes nothing, so the whole archive may be offered again. One that is
+    older than a loaded delivery takes its place in the history, which is told anew from there under the same keys.
     """
-    table = dimension.table
-    before, rows_before = LoadRecord.of(draft, table), draft.row_count(table.name)
-    if before.last_change:
-        deliveries = deliveries.since(before.changed_at)
-
-    merge = merge_with_history if dimension.keeps_history else merge_in_place
-    outcome = Observation()
-
-    def write_dimension() -> int:
-        merged = merge(draft.read(table.name), deliveries, dimension, before.last_key).observe(
-            outcome, F.expr("count_if(is_updated) AS updated_rows"), F.expr("string(max(updated_at)) AS last_change")
+    table, before = dimension.table, LoadRecord.of(draft, dimension.table)
+    stored, deliveries = draft.read(table.name), deliveries.without(before.delivery_times)
+    since = deliveries.earliest() if before.deliveries else datetime.max
+    if since is None:
+        LoadRecord(before.last_key, before.last_change, deliveries=before.deliveries).save(draft, table)
+        return
+
+    arrived = deliveries.with_times().select(*dimension.roster.columns, "loaded_at")
+    if is_late := any(since < moment for moment in before.delivery_times):
+        log.info("%s: repairing the history from %s on", table.name, since)
+        merge = partial(retell, stored, _archived(draft, dimension).unionByName(arrived), since)
+    else:
+        merge = partial(merge_with_history if dimension.keeps_history else merge_in_place, stored, deliveries)
+    outcome, arrival = Observation(), Observation()
+
+    def write_dimension() -> None:
+        merged = merge(dimension, before.last_key).observe(
+            outcome,
+            F.expr(f"count_if({dimension.surrogate_key} > {before.last_key}) AS inserted_rows"),
+            F.expr("count_if(is_updated) AS updated_rows"),
+            F.expr("string(max(updated_at)) AS last_change"),
         )
-        return write_table(draft, table, merged) - rows_before
+        write_table(draft, table, merged)
+
+    def write_archive() -> None:
+        timed = arrived.observe(arrival, F.expr("to_json(collect_set(loaded_at)::array<string>) AS times"))
+        write_table(draft, dimension.archive, timed.withColumn("release", F.lit(draft.number)), append=True)
 
     def write_rejects() -> int:
-        return write_table(draft, dimension.rejects, deliveries.rejected(dimension))
+        if since in before.delivery_times:
+            others = draft.read(dimension.rejects.name).where(F.col("loaded_at") != time_literal(since))
+            write_table(draft, dimension.rejects, others)
+        return write_table(draft, dimension.rejects, deliveries.rejected(dimension), append=True)
 
     with scratch_scope(draft.spark):
-        inserted, rejected = run_concurrently(draft.spark, [write_dimension, write_rejects])
-    record = LoadRecord(before.last_key + inserted, inserted_rows=inserted, rejected_rows=rejected, **outcome.get)
-    record.save(draft, table)
+        *_, rejected = run_concurrently(draft.spark, [write_dimension, write_archive, write_rejects])
+    loaded = before.deliveries | dict.fromkeys(json.loads(arrival.get["times"]), draft.number)
+    last_key = before.last_key + outcome.get["inserted_rows"]
+    LoadRecord(last_key, rejected_rows=rejected, deliveries=loaded, repaired=is_late, **outcome.get).save(draft, table)
 
 
 def load_dimensions(
@@ -155,15 +183,10 @@ def load_dimensions(
     run_concurrently(draft.spark, [*merges, partial(fill_calendar, draft, period)])
 
 
-def load_extracts(draft: Draft, exports: Exports, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-    """Merge each roster's dated extracts into its dimension, oldest first."""
-
-    def load(dimension: Dimension) -> None:
-        if since := LoadRecord.of(draft, dimension.table).last_change:
-            log.warning("%s has history up to %s; older extracts are passed over", dimension.table.name, since)
-        merge_dimension(draft, dimension, Deliveries.dated(exports.read(dimension.extracts)))
-
-    run_concurrently(draft.spark, (partial(load, each) for each in dimensions))
+def load_extracts(draft: Draft, extracts: Mapping[Dimension, DataFrame]) -> None:
+    """Merge each roster's dated extracts into its dimension, in the order of their dates whenever they arrive."""
+    merges = (partial(merge_dimension, draft, each, Deliveries.dated(rows)) for each, rows in extracts.items())
+    run_concurrently(draft.spark, merges)
 
 
 def last_change(release: Release) -> datetime:
@@ -205,15 +228,29 @@ def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, appe
 
 
 def publish_checked(draft: Draft) -> Release:
-    """Publish the draft, unless the rows it wrote repeat a unique key or point to a row that does not exist."""
+    """Publish the draft, unless the rows it wrote repeat a unique key or point to a row that does not exist.
+
+    After a repair of the history, the facts of earlier loads are checked too.
+    """
     keys = [key for key in WAREHOUSE_KEYS if any(map(draft.has_added, (key.table, *key.used_by)))]
     if keys:
         names = dict.fromkeys(key.table for key in keys)
         tables = {name: draft.read_added(name) if name == FACTS.name else draft.read(name) for name in names}
+        if any(draft.has_added(each.table.name) and LoadRecord.of(draft, each.table).repaired for each in DIMENSIONS):
+            tables[FACTS.name], keys = draft.read(FACTS.name), [*dict.fromkeys([*keys, _FACT_KEY])]
         require_keys(tables, keys)
     return draft.publish()
 
 
+def _archived(release: Release, dimension: Dimension) -> DataFrame:
+    """The rows of the merged deliveries. Of several with one time, the last stands for them all."""
+    merged = LoadRecord.of(release, dimension.table).deliveries
+    last = ({"loaded_at": moment, "release": number} for moment, number in merged.items())
+    listed = literal_table(release.spark, last, "loaded_at string, release int")
+    wanted = F.broadcast(listed.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")))
+    return release.read(dimension.archive.name).join(wanted, wanted.columns, "left_semi").drop("release")
+
+
 def _current_keys(release: Release) -> dict[Dimension, DataFrame]:
     """The surrogate key in force for every id that a fact may use.
 

@@ -24,10 +24,17 @@ _VERDICT_SCHEMA = "roster string, extract_date date, broken_rule string, row_cou
 
 
 def load_extracts_strictly(exports: Exports, store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> Release:
-    """Merge only the faultless extracts into the dimensions, and publish why the others were refused."""
+    """Merge only the faultless extracts into the dimensions, and publish why the others were refused.
+
+    A refused extract may be corrected and offered again at any time. A loaded one is not judged a second time.
+    """
     draft = steps.begin_load(store)
     verdicts = run_concurrently(store.spark, (partial(_load_roster, draft, exports, each) for each in dimensions))
     rows = [verdict for of_roster in verdicts for verdict in of_roster]
+    if EXTRACT_VERDICTS in draft:
+        judged = {(row["roster"], row["extract_date"]) for row in rows}
+        earlier = draft.read(EXTRACT_VERDICTS).collect()
+        rows += [row.asDict() for row in earlier if (row.roster, row.extract_date) not in judged]
     draft.replace(EXTRACT_VERDICTS, literal_table(store.spark, rows, _VERDICT_SCHEMA))
     return steps.publish_checked(draft)
 
@@ -49,7 +56,8 @@ def strict_load_report(release: Release, dimensions: Sequence[Dimension] = DIMEN
 
 
 def _load_roster(draft: Draft, exports: Exports, dimension: Dimension) -> list[dict]:
-    extracts = exports.read(dimension.extracts)
+    loaded = steps.LoadRecord.of(draft, dimension.table).delivery_times
+    extracts = Deliveries.dated(exports.read(dimension.extracts)).without(loaded).rows
     screened = screen(extracts, dimension, per=["extract_date"], check_widths=True)
     # At most one row per day and rule.
     verdicts = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation
-from rollbook.functions.dates import Period
+from rollbook.functions.dates import Period, time_literal
 from rollbook.model import (
     DIMENSIONS,
     ENROLLMENTS,
@@ -46,7 +46,7 @@ def load_warehouse(
     draft = prepare_load(exports, store, run_time, period)
     steps.load_facts(draft, draft.read(ENROLLMENTS.staging.name), run_time)
     if strict:
-        _refuse_faults(draft)
+        _refuse_faults(draft, run_time)
     return steps.publish_checked(draft)
 
 
@@ -82,8 +82,13 @@ def load_fact_star(exports: Exports, store: Store, run_time: datetime, *, period
 
 def backfill_history(exports: Exports, store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> Release:
     """Build or extend the dimensions' history from the archive of dated extracts."""
+    return merge_extracts({each: exports.read(each.extracts) for each in dimensions}, store)
+
+
+def merge_extracts(extracts: Mapping[Dimension, DataFrame], store: Store) -> Release:
+    """Take in the dated extracts that are not loaded yet, overdue ones too, and publish the dimensions together."""
     draft = steps.begin_load(store)
-    steps.load_extracts(draft, exports, dimensions)
+    steps.load_extracts(draft, extracts)
     return steps.publish_checked(draft)
 
 
@@ -106,8 +111,9 @@ def load_report(release: Release) -> DataFrame:
     return literal_table(release.spark, rows, "table_name string, " + ", ".join(f"{name} bigint" for name in counts))
 
 
-def _refuse_faults(draft: Draft) -> None:
-    rejects = {each.roster.name: draft.read(each.rejects.name) for each in DIMENSIONS}
+def _refuse_faults(draft: Draft, run_time: datetime) -> None:
+    of_this_load = F.col("loaded_at") == time_literal(run_time)
+    rejects = {each.roster.name: draft.read(each.rejects.name).where(of_this_load) for each in DIMENSIONS}
     rejects[ENROLLMENTS.name] = draft.read(FACT_REJECTS.name).where("reason = 'no_id'")
     refused = [rows.groupBy(F.expr(f"'{name} ' || reason")).count() for name, rows in rejects.items()]
     too_wide = [

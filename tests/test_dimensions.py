@@ -77,6 +77,30 @@ def test_extracts_merged_one_by_one_or_again_equal_one_backfill(shuffling, tmp_p
     assert_as_defined(versions, queries.scd2_students, folder)
 
 
+def test_a_late_extract_does_not_override_a_newer_one_that_changed_nothing(store):
+    january, march, may = (date(2026, month, 1) for month in (1, 3, 5))
+    merge_extracts(store, DEPARTMENT, [("D2", "A", january), ("D2", "A", may), (None, "No id", may)])
+    late = [("D2", "Old", march), ("D1", "Only then", march), ("D3", None, march)]
+    for offered in (late, [*late, ("D2", "Already loaded", may)]):
+        departments = merge_extracts(store, DEPARTMENT, offered)
+        assert set(bag(departments, "department_sk", "department_name")) == {(1, "A"), (2, "Only then")}
+        assert bag(store.latest().read(DEPARTMENT.rejects.name), "reason") == {("no_id",): 1, ("no_name",): 1}
+
+
+def test_a_late_extract_repairs_the_history_under_the_same_keys(store):
+    january, march = date(2026, 1, 1), date(2026, 3, 1)
+    merge_extracts(store, COURSE, [(key, "Course", 1, None, january) for key in ("C1", "C2")])
+    merge_roster(store, COURSE, [("C1", "Course", 1, None), ("C2", "Course", 2, None)], MORNING)
+    versions = merge_extracts(store, COURSE, [(key, "Course", 2, None, march) for key in ("C1", "C2")])
+    assert sorted(bag(versions, "course_sk", "course_id", "credits", "effective_date", "expiry_date").elements()) == [
+        (1, "C1", 1, january, march),
+        (2, "C2", 1, january, march),
+        (3, "C2", 2, march, None),
+        (4, "C1", 2, march, MORNING.date()),
+        (5, "C1", 1, MORNING.date(), None),
+    ]
+
+
 def test_presence_tracked_in_several_runs_equals_one_run(spark, store, tmp_path):
     tables = awkward_exports(seed=3)
     tables[STUDENT.extracts].append((*student(None), date(2026, 3, 3)))
@@ -86,6 +110,11 @@ def test_presence_tracked_in_several_runs_equals_one_run(spark, store, tmp_path)
     flags = release.read(presence_table(STUDENT).name)
     assert_as_defined(flags, history_queries.soft_delete_students, write_exports(tmp_path / "exports", tables))
 
+    late = [(*student("only in the late one"), date(2026, 4, 4))]
+    flags = track_presence(frame(spark, STUDENT.extracts, late), store, STUDENT).read(presence_table(STUDENT).name)
+    tables[STUDENT.extracts] += late
+    assert_as_defined(flags, history_queries.soft_delete_students, write_exports(tmp_path / "with-late", tables))
+
 
 COURSE_ROWS = st.tuples(
     st.sampled_from(["C1", "C2", "C3", "C10", None]),

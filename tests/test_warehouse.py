@@ -159,7 +159,7 @@ def test_only_a_reset_lets_the_clock_go_back(load, exports_of, store):
         assert emptied.row_count(table.name) == (366 if table.name == "dim_date" else 0)
 
 
-def test_a_refused_extract_is_reported_and_later_ones_are_loaded(exports_of, store):
+def test_a_refused_extract_is_reported_and_can_be_corrected_after_later_ones(exports_of, store):
     days = [date(2026, month, 1) for month in (1, 2, 3)]
     faulty = [("D2", "Good"), ("D3", None), ("D4", "x" * 101), (None, "No id"), (None, "No id")]
     rows = [("D1", "Old", days[0]), *((*row, days[1]) for row in faulty), *[("D1", "New", days[2])] * 2]
@@ -169,6 +169,12 @@ def test_a_refused_extract_is_reported_and_later_ones_are_loaded(exports_of, sto
     broken = release.read(EXTRACT_VERDICTS).where("broken_rule IS NOT NULL")
     assert set(bag(broken, "broken_rule", "row_count")) == {("no_id", 2), ("no_name", 1), ("too_wide", 1)}
 
+    corrected = exports_of({DEPARTMENT.extracts: [("D1", "Between", days[1]), ("D2", "Good", days[1])]})
+    release = strict.load_extracts_strictly(corrected, store, [DEPARTMENT])
+    assert bag(release.read(DEPARTMENT.table.name), "department_name") == {("New",): 1, ("Good",): 1}
+    report = bag(strict.strict_load_report(release, [DEPARTMENT]), "extract_date", "loaded", "current_rows")
+    assert set(report) == {(days[0], True, 1), (days[1], True, 2), (days[2], True, 2)}
+
 
 def test_the_date_key_migration_can_be_repeated_and_widened(exports_of, store):
     rows = [enrollment("E1"), enrollment("E2", day=date(2025, 12, 31)), enrollment("E3", day=None)]
