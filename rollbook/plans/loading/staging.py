@@ -9,28 +9,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.errors import ConstraintViolation
-from rollbook.model import CSV_RECORDS, EXPORTS, Table
+from rollbook.model import CSV_RECORDS, EXPORTS, FLAG, LONG, TEXT, Table
+from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import union_all
 from rollbook.plans.loading import steps
 from rollbook.session import run_concurrently
 from rollbook.sources.csv_records import IS_DATA_RECORD, parse_records
+from rollbook.sources.csv_split import count_records, judge_records
 from rollbook.sources.exports import Exports
+from rollbook.sources.literals import empty_table
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.store import Draft, Release, Store
 
 MALFORMED_RECORDS = "rejected_csv_records"
+FILE_VERDICTS = Table(
+    "csv_file_verdicts",
+    {
+        "file_name": TEXT,
+        "entity": TEXT,
+        "source_records": LONG,
+        "loaded": FLAG,
+        "staged_rows": LONG,
+        "first_bad_record": LONG,
+        "reason": TEXT,
+    },
+)
 
 
 def stage_exports(exports: Exports, store: Store, source_counts: Mapping[str, int] | None = None) -> Release:
     """Replace the five staging tables, provided that each holds as many rows as its source.
 
     ``source_counts`` are the row counts that the source system reports, by table name. Without them the files
-    are counted in a second pass.
+    are counted in a pass of their own.
     """
     draft = store.draft()
 
     def stage_and_reconcile(table: Table) -> None:
         staged = steps.stage(draft, exports, table).count()
-        expected = exports.read(table).count() if source_counts is None else source_counts[table.name]
+        expected = exports.count(table) if source_counts is None else source_counts[table.name]
         if staged != expected:
             raise ConstraintViolation(f"{table.staging.name} has {staged} rows, but its source has {expected}")
 
@@ -38,6 +54,25 @@ def stage_exports(exports: Exports, store: Store, source_counts: Mapping[str, in
     return draft.publish()
 
 
+def stage_files(paths: Mapping[Table, str], store: Store) -> Release:
+    """Replace the five staging tables by the CSV files under ``paths``, taking each file whole or not at all.
+
+    The table ``FILE_VERDICTS`` tells for each file whether it was ``loaded``, or else its ``first_bad_record`` and
+    the ``reason``. Nothing is published if the rows written for a loaded file differ from a separate count of its
+    records. A table without a path is staged empty.
+    """
+    draft = store.draft()
+    for table in EXPORTS:
+        draft.drop(table.staging.name)
+        draft.create(table.staging.name, table.schema)
+    with scratch_scope(store.spark):
+        verdicts = run_concurrently(store.spark, (partial(_stage_good_files, draft, *each) for each in paths.items()))
+        draft.replace(FILE_VERDICTS.name, union_all([empty_table(store.spark, FILE_VERDICTS.schema), *verdicts]))
+    if uneven := draft.read(FILE_VERDICTS.name).where("loaded AND NOT staged_rows <=> source_records").first():
+        raise ConstraintViolation(f"staged {uneven.staged_rows} of {uneven.source_records} rows of {uneven.file_name}")
+    return draft.publish()
+
+
 def stage_records(records: DataFrame, store: Store) -> Release:
     """Replace the five staging tables by the good raw CSV records, and keep the malformed ones.
 
@@ -73,3 +108,19 @@ def reconcile_records(records: DataFrame, release: Release) -> DataFrame:
 def _stage_good_records(draft: Draft, records: DataFrame, table: Table) -> None:
     good = parse_records(records, table).where("reason IS NULL")
     draft.replace(table.staging.name, good.selectExpr(*table.columns, "file_name", "record_no"))
+
+
+def _stage_good_files(draft: Draft, table: Table, path: str) -> DataFrame:
+    records = materialize(judge_records(draft.spark, path, table).drop("raw_text"), "csv-records")
+    faults = (F.expr("min(struct(record_no, reason)) AS fault"), F.expr("bool_or(reason = 'quoting') AS is_broken"))
+    refused = materialize(records.where("reason IS NOT NULL").groupBy("file_name").agg(*faults), "refused-files")
+    good = lookup(records, Lookup(refused, "file_name", "left_anti"))
+    draft.replace(table.staging.name, good.selectExpr(*table.columns, "file_name", "record_no"))
+
+    written = draft.read(table.staging.name).groupBy("file_name").count()
+    files = count_records(draft.spark, path).join(refused, "file_name", "left").join(written, "file_name", "left")
+    return files.selectExpr(
+        *("file_name", f"'{table.name}' AS entity", "if(is_broken, NULL, source_records) AS source_records"),
+        *("fault IS NULL AS loaded", "coalesce(count, 0) AS staged_rows"),
+        *("fault.record_no AS first_bad_record", "fault.reason"),
+    )

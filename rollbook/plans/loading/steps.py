@@ -9,10 +9,11 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollbook.errors import RollbookError
+from rollbook.errors import ConstraintViolation, RollbookError
 from rollbook.functions.dates import Period, time_literal
 from rollbook.model import (
     CALENDAR,
@@ -39,6 +40,7 @@ from rollbook.operators.rows import repeat_rows
 from rollbook.operators.screening import Deliveries, members
 from rollbook.operators.versions import merge_in_place, merge_with_history, retell
 from rollbook.session import run_concurrently
+from rollbook.sources.csv_split import MALFORMED
 from rollbook.sources.exports import Exports
 from rollbook.sources.literals import literal_table
 from rollbook.sources.scratch import scratch_scope
@@ -118,7 +120,14 @@ def write_table(draft: Draft, table: Table, rows: DataFrame, *, append: bool = F
 
 def stage(draft: Draft, exports: Exports, table: Table) -> DataFrame:
     """Replace a staging table by today's export, and return it. A malformed CSV record fails the load here."""
-    LoadRecord(inserted_rows=write_table(draft, table.staging, exports.read(table))).save(draft, table.staging)
+    try:
+        with scratch_scope(draft.spark):
+            staged = write_table(draft, table.staging, exports.read(table))
+    except SparkRuntimeException as error:
+        if MALFORMED not in str(error):
+            raise
+        raise ConstraintViolation(error.getMessageParameters()["errorMessage"]) from error
+    LoadRecord(inserted_rows=staged).save(draft, table.staging)
     return draft.read(table.staging.name)
 
 

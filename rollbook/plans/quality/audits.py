@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from rollbook.operators.constraints import key_violations
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import row_balance, sum_by, union_all
 from rollbook.plans.loading.steps import WAREHOUSE_KEYS, LoadRecord
+from rollbook.session import run_concurrently
 from rollbook.sources.exports import Exports
 from rollbook.sources.literals import literal_table
 from rollbook.sources.store import Release
@@ -75,12 +77,12 @@ def compare_releases(first: Release, second: Release) -> DataFrame:
 
 
 def reconcile_staging(release: Release, exports: Exports) -> DataFrame:
-    """The rows of each export beside those of its staging table."""
-    sources = [_label(exports.read(each), each.staging, "1 AS source_rows") for each in EXPORTS]
-    staged = [_labelled(release, table, "1 AS staged_rows") for table in STAGING_TABLES]
-    names = _table_names(release, STAGING_TABLES)
-    counts = sum_by(["table_name"], ["source_rows", "staged_rows"], names, *sources, *staged)
-    return counts.selectExpr("*", "source_rows = staged_rows AS reconciled")
+    """The rows of each export, counted without the reader that staged them, beside those of its staging table."""
+    totals = run_concurrently(release.spark, (partial(exports.count, each) for each in EXPORTS))
+    rows = ({"table_name": table.name, "source_rows": total} for table, total in zip(STAGING_TABLES, totals))
+    sources = literal_table(release.spark, rows, "table_name string, source_rows bigint")
+    staged = union_all(_labelled(release, table, "count(*) AS staged_rows") for table in STAGING_TABLES)
+    return sources.join(staged, "table_name").selectExpr("*", "source_rows <=> staged_rows AS reconciled")
 
 
 def reconcile_facts(release: Release, enrollments: DataFrame) -> DataFrame:
@@ -116,11 +118,7 @@ def version_stats(versions: Mapping[Dimension, DataFrame]) -> DataFrame:
 
 
 def _labelled(release: Release, table: Table, *columns: str) -> DataFrame:
-    return _label(release.read(table.name), table, *columns)
-
-
-def _label(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
-    return rows.selectExpr(f"'{table.name}' AS table_name", *columns)
+    return release.read(table.name).selectExpr(f"'{table.name}' AS table_name", *columns)
 
 
 def _current(table: Table) -> str:

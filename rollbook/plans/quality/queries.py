@@ -1,12 +1,15 @@
 """Ready-made data quality reports over a folder of exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.defaults import RUN_TIME
-from rollbook.model import ENROLLMENTS, FACT_DIMENSIONS, FACT_REJECTS
+from rollbook.model import ENROLLMENTS, EXPORTS, FACT_DIMENSIONS, FACT_REJECTS
 from rollbook.operators.versions import versions_of
-from rollbook.plans.loading import staging, warehouse
+from rollbook.plans.loading import steps, warehouse
 from rollbook.plans.quality import audits, checks
+from rollbook.session import run_concurrently
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Store
 
@@ -43,8 +46,9 @@ def roster_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the five exports, and set each one's row count beside that of its staging table."""
-    exports = Exports(spark, folder)
-    return audits.reconcile_staging(staging.stage_exports(exports, Store.scratch(spark, "staging")), exports)
+    exports, draft = Exports(spark, folder), Store.scratch(spark, "staging").draft()
+    run_concurrently(spark, (partial(steps.stage, draft, exports, table) for table in EXPORTS))
+    return audits.reconcile_staging(draft.publish(), exports)
 
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from rollbook.model import CSV_RECORDS, DATE, INT, Table
 
 # A field is wholly quoted or free of quotes. Possessive quantifiers keep the match linear on long records.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 # How typed values must be spelled. A cast alone would also take padded numbers and partial dates.
 _SPELLINGS = {INT: r"\A[+-]?[0-9]+\z", DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
@@ -32,7 +32,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """
     own = records.where(f"entity = '{table.name}' AND {IS_DATA_RECORD}")
     text = F.col("raw_text")
-    fields = F.when(text.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")))
+    fields = F.when(text.rlike(RECORD), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")))
     # Exploding a one-element array keeps the optimizer from repeating the match for every use of a field.
     split = own.withColumn("fields", F.explode(F.array(fields)))
 

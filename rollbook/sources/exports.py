@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model import Table
-from rollbook.sources import csv_files
+from rollbook.sources import csv_files, csv_split
 
 # The Spark format and reader options behind each file format. ``csv-lines`` is CSV without line breaks
-# inside values, which lets many tasks share one file.
+# inside values, which lets the tasks of a stream share one file. Batch jobs share the files of both.
 FILE_FORMATS = {
     "parquet": ("parquet", {}),
     "csv": ("csv", csv_files.read_options(multiline=True)),
@@ -41,8 +41,17 @@ class Exports:
         return f"{self.folder}/{table.name}.{FILE_FORMATS[self.file_format][0]}"
 
     def read(self, table: Table) -> DataFrame:
-        kind, options = FILE_FORMATS[self.file_format]
-        return self.spark.read.load(self.path(table), kind, table.schema, **options)
+        if self.file_format == "parquet":
+            return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return csv_split.read_strictly(self.spark, self.path(table), table)
+
+    def count(self, table: Table) -> int | None:
+        """The number of rows in the files, found without ``read``. None if a CSV file ends within quotes."""
+        if self.file_format == "parquet":
+            return self.spark.read.parquet(self.path(table)).count()
+        files = csv_split.count_records(self.spark, self.path(table))
+        total, has_open_quote = files.selectExpr("sum(source_records)", "bool_or(source_records IS NULL)").first()
+        return None if has_open_quote else total or 0
 
     def fingerprint(self, tables: Iterable[Table]) -> int | None:
         """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""

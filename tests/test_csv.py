@@ -8,7 +8,8 @@ import pytest
 
 from rollbook.errors import ConstraintViolation
 from rollbook.model import COURSES, CSV_RECORDS, ENROLLMENTS, EXPORTS
-from rollbook.plans.loading import staging
+from rollbook.plans.loading import staging, steps
+from rollbook.plans.quality.audits import reconcile_staging
 from rollbook.plans.quality.checks import column_profile
 from rollbook.plans.reporting.export import current_export, export_csv
 from rollbook.sources.csv_files import read_csv, write_csv
@@ -40,14 +41,39 @@ def test_null_empty_text_and_quotes_are_read_apart(spark, tmp_path, multiline, e
     assert set(bag(rows)) == {("C1", 'x "y", z', 3, None), ("#2", "", None, "NULL"), (None,) * 4}
 
 
-@pytest.mark.parametrize("record", ["C1,Optics,three,D1", "C1,Optics,3", "C1,Optics,3,D1,", 'C1,"Opt"ics,3,D1'])
-def test_a_malformed_record_fails_the_file(spark, store, tmp_path, record):
-    (tmp_path / "courses.csv").write_text(f"a,b,c,d\nC0,Sound,1,D1\n{record}\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        store.publish_table("courses", Exports(spark, str(tmp_path), "csv").read(COURSES))
+@pytest.mark.parametrize(
+    ("record", "reason", "file_format"),
+    [
+        ("C1,Optics,three,D1", "value", "csv"),
+        ("C1,Optics,3", "field_count", "csv"),
+        ("C1,Optics,3,D1,", "field_count", "csv"),
+        ("", "field_count", "csv-lines"),
+        ('C1,"Opt"ics,3,D1', "quoting", "csv"),
+        ('C1,Ma"th,3,D1', "quoting", "csv"),
+        ('C1,Optics,3,"D1', "quoting", "csv"),
+        ('C1,Optics,3,"D1', "quoting", "csv-lines"),
+    ],
+)
+def test_a_malformed_record_fails_the_file(spark, store, tmp_path, record, reason, file_format):
+    (tmp_path / "courses.csv").write_text(f"a,b,c,d\nC0,Sound,1,D1\n{record}\nC2,Light,2,D1\n")
+    with pytest.raises(ConstraintViolation, match=rf"\({reason}\) in record 3 of .*courses.csv"):
+        steps.stage(store.draft(), Exports(spark, str(tmp_path), file_format), COURSES)
     assert store.latest().number == 0
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_values_is_shared_among_tasks(shuffling, tmp_path, ending):
+    names = [*ODD_TEXTS, "\n" * 3000, 'a\r\n"\n"b\r']
+    rows = [(f"C{number}", names[number % len(names)], number, None) for number in range(100)]
+    records = [f'''{key},"{name.replace('"', '""')}",{credits},''' for key, name, credits, _ in rows]
+    (tmp_path / "courses.csv").write_bytes(ending.join(["a,b,c,d", *records]).encode())
+    shuffling.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    exports = Exports(shuffling, str(tmp_path), "csv")
+    read = exports.read(COURSES)
+    assert bag(read) == Counter(rows) and len(bag(read, "spark_partition_id()")) > 1
+    assert exports.count(COURSES) == len(rows)
+
+
 def test_staging_equals_its_source_and_is_checked_against_the_reported_counts(spark, store, tmp_path):
     tables = awkward_exports(seed=5)
     for table in EXPORTS:
@@ -62,6 +88,12 @@ def test_staging_equals_its_source_and_is_checked_against_the_reported_counts(sp
         staging.stage_exports(exports, store, reported)
     assert store.latest() == release
 
+    (tmp_path / "courses.csv" / "overlooked.csv").write_text("a,b,c,d\nC0,Sound,1,D1\n")
+    (tmp_path / "departments.csv" / "cut-off.csv").write_text('a,b\nD0,"Sou')
+    uneven = reconcile_staging(release, exports).where("NOT reconciled")
+    missing = bag(uneven, "table_name", "source_rows - staged_rows")
+    assert set(missing) == {("stg_courses", 1), ("stg_departments", None)}
+
 
 def test_raw_records_get_the_first_reason_that_applies(spark):
     reasons = {
