@@ -235,4 +235,6 @@ REJECTS_OF = {**{dimension.table: dimension.rejects for dimension in DIMENSIONS}
 UNDATED_FACTS = "facts_without_date_key"
 FACTS_AS_OF = "fact_enrollments_as_of"
 EXTRACT_VERDICTS = "extract_verdicts"
+# The last change that the change stream has applied to each enrollment id since the facts were rebuilt.
+SYNCED_CHANGES = "synced_changes"
 SIDE_TABLES = (UNDATED_FACTS, FACTS_AS_OF, EXTRACT_VERDICTS, *(each.archive.name for each in DIMENSIONS))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
@@ -21,6 +22,7 @@ from rollbook.model import (
     COURSES,
     DEPARTMENT,
     DIMENSIONS,
+    ENROLLMENTS,
     FACT_DIMENSIONS,
     FACT_REJECTS,
     FACTS,
@@ -28,6 +30,7 @@ from rollbook.model import (
     SIDE_TABLES,
     STAGING_TABLES,
     STAR_TABLES,
+    SYNCED_CHANGES,
     UNDATED_FACTS,
     Dimension,
     Table,
@@ -40,6 +43,7 @@ from rollbook.operators.rows import repeat_rows
 from rollbook.operators.screening import Deliveries, members
 from rollbook.operators.versions import merge_in_place, merge_with_history, retell
 from rollbook.session import run_concurrently
+from rollbook.sources.arrivals import CHANGE_ARRIVALS, ENROLLMENT_ARRIVALS
 from rollbook.sources.csv_split import MALFORMED
 from rollbook.sources.exports import Exports
 from rollbook.sources.literals import literal_table
@@ -106,7 +110,8 @@ def create_tables(draft: Draft) -> None:
 
 
 def drop_tables(draft: Draft) -> None:
-    """Drop the warehouse tables that exist, together with their key counters."""
+    """Drop the warehouse tables that exist, together with their key counters and the positions of their streams."""
+    _restart_streams(draft)
     for name in (*(table.name for table in WAREHOUSE_TABLES), *SIDE_TABLES):
         draft.drop(name)
         draft.state.pop(name, None)
@@ -209,6 +214,16 @@ def fill_calendar(draft: Draft, period: Period) -> None:
     LoadRecord(inserted_rows=days).save(draft, CALENDAR)
 
 
+@contextmanager
+def covering_enrollments(draft: Draft, exports: Exports) -> Iterator[None]:
+    """Read the enrollments for a rebuild of the facts in this block, so that the streams go on from just its files."""
+    files = exports.files(ENROLLMENTS)
+    _restart_streams(draft, files)
+    yield
+    if exports.files(ENROLLMENTS) != files:
+        raise RollbookError("the enrollment files changed while they were read; run the load again")
+
+
 def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, append: bool = False) -> None:
     """Bind enrollments to the current dimension rows, and keep those that give no fact with their reasons.
 
@@ -251,6 +266,12 @@ def publish_checked(draft: Draft) -> Release:
     return draft.publish()
 
 
+def _restart_streams(draft: Draft, enrollment_files: Sequence[str] = ()) -> None:
+    ENROLLMENT_ARRIVALS.restart(draft, enrollment_files)
+    CHANGE_ARRIVALS.restart(draft)
+    draft.drop(SYNCED_CHANGES)
+
+
 def _archived(release: Release, dimension: Dimension) -> DataFrame:
     """The rows of the merged deliveries. Of several with one time, the last stands for them all."""
     merged = LoadRecord.of(release, dimension.table).deliveries

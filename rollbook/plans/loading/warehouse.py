@@ -61,13 +61,12 @@ def prepare_load(exports: Exports, store: Store, run_time: datetime, period: Per
         log.info("resuming the load of %s after its dimensions", run_time)
         return draft
     draft = steps.begin_load(store)
-    run_concurrently(
-        store.spark,
-        [
-            lambda: steps.load_dimensions(draft, exports, run_time, period),
-            lambda: steps.stage(draft, exports, ENROLLMENTS),
-        ],
-    )
+
+    def stage_enrollments() -> None:
+        with steps.covering_enrollments(draft, exports):
+            steps.stage(draft, exports, ENROLLMENTS)
+
+    run_concurrently(store.spark, [lambda: steps.load_dimensions(draft, exports, run_time, period), stage_enrollments])
     draft.save(attempt)
     return draft
 
@@ -76,7 +75,9 @@ def load_fact_star(exports: Exports, store: Store, run_time: datetime, *, period
     """A leaner load of just the facts and the dimensions they point to, without a staged copy of the enrollments."""
     draft = steps.begin_load(store)
     steps.load_dimensions(draft, exports, run_time, period, FACT_DIMENSIONS)
-    steps.load_facts(draft, exports.read(ENROLLMENTS), run_time)
+    with steps.covering_enrollments(draft, exports):
+        enrollments = exports.read(ENROLLMENTS)
+    steps.load_facts(draft, enrollments, run_time)
     return steps.publish_checked(draft)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model import Table
 from rollbook.sources import csv_files, csv_split
+from rollbook.sources.arrivals import file_address
 
 # The Spark format and reader options behind each file format. ``csv-lines`` is CSV without line breaks
 # inside values, which lets the tasks of a stream share one file. Batch jobs share the files of both.
@@ -53,18 +54,23 @@ class Exports:
         total, has_open_quote = files.selectExpr("sum(source_records)", "bool_or(source_records IS NULL)").first()
         return None if has_open_quote else total or 0
 
+    def files(self, table: Table) -> list[str]:
+        """The addresses of the table's files."""
+        return sorted(self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True).inputFiles())
+
     def fingerprint(self, tables: Iterable[Table]) -> int | None:
         """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
         files = self.spark.read.load([self.path(table) for table in tables], "binaryFile", recursiveFileLookup=True)
         return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def stream(self, table: Table, *, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files: those that are there, then those that arrive."""
+        """The table as a stream of the files that are there and that arrive. Each row names its ``SOURCE_FILE``."""
         kind, options = FILE_FORMATS[self.file_format]
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
         # A file stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
         pattern = f"{self.folder}/{{{table.name}.{kind}}}"
-        return self.spark.readStream.load(pattern, kind, table.schema, **options, **limit, **_ANY_AGE)
+        rows = self.spark.readStream.load(pattern, kind, table.schema, **options, **limit, **_ANY_AGE)
+        return rows.select("*", file_address("_metadata.file_path"))
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.lookup import Lookup, lookup
+from rollbook.sources.arrivals import SOURCE_FILE, Arrivals
 from rollbook.sources.literals import empty_table
 from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Draft, Release, Store
@@ -20,8 +22,8 @@ log = logging.getLogger(__name__)
 class StoreSink:
     """Turns each micro-batch into one release, whose tables ``update`` writes from the batch's rows.
 
-    The batch's number is published with those tables. A batch that Spark delivers again after a stop is thus known
-    to be in, and one that stopped halfway has left no trace.
+    The batch's files are published with those tables. A file that Spark delivers again is thus known to be in, and a
+    batch that stopped halfway has left no trace.
     """
 
     store: Store
@@ -33,30 +35,29 @@ class StoreSink:
         """Go on from the last stop. Look for files every ``interval``, or without one end when there are no more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.write_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.store.location}/streams/{self.name}")
+        return writer.start(checkpointLocation=Arrivals(self.name).checkpoint(self.store.latest()))
 
     def catch_up(self, stream: DataFrame) -> Release:
         """Take in all files that have arrived, and return the result."""
         self.start(stream).awaitTermination()
-        if self._position not in self.store.latest().state:
+        if Arrivals(self.name).table not in self.store.latest():
             # No file has come yet. An empty batch ahead of the first gives readers empty tables instead of none.
             self.write_batch(empty_table(self.store.spark, stream.schema), -1)
         return self.store.latest()
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        draft = self.store.draft()
-        if draft.state.get(self._position) == number:
-            log.info("%s: batch %d is already published", self.name, number)
+        draft, taken = self.store.draft(), RunningTable(Arrivals(self.name).table)
+        has_begun = taken.name in draft
+        if has_begun:
+            rows = lookup(rows, Lookup(taken.read(draft), SOURCE_FILE, "left_anti"))
+        if not draft.append(taken.name, rows.select(SOURCE_FILE).distinct()) and has_begun:
+            log.info("%s: batch %d has nothing new", self.name, number)
             return
+        taken.compact(draft)
         with scratch_scope(self.store.spark):
-            self.update(draft, rows)
-        draft.state[self._position] = number
+            self.update(draft, rows.drop(SOURCE_FILE))
         self.publish(draft)
 
-    @property
-    def _position(self) -> str:
-        return f"stream:{self.name}"
-
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows

@@ -2,20 +2,23 @@
 
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollbook.defaults import RUN_TIME
+from rollbook.defaults import PERIOD, RUN_TIME
 from rollbook.model import ENROLLMENTS, FACT_REJECTS, FACTS, STUDENT
 from rollbook.operators.rows import sum_by
-from rollbook.plans.loading.warehouse import load_fact_star
+from rollbook.plans.loading import steps
+from rollbook.plans.loading.warehouse import load_fact_star, reset_warehouse
 from rollbook.plans.quality import audits
 from rollbook.plans.quality.queries import fact_rejects
 from rollbook.sources.exports import Exports
 from rollbook.streaming import jobs, queries
 from rollbook.streaming.sink import RunningTable
 from tests.awkward import EXTRACT_DATES, awkward_exports
+from tests.campus import enrollment, tiny_campus
 from tests.support import assert_as_defined, bag, deliver, write_exports
 
 TABLES = awkward_exports(seed=6)
@@ -78,6 +81,30 @@ def test_facts_are_appended_to_those_of_a_batch_load(spark, store, folder, run_w
     assert audits.broken_keys(release).isEmpty()
 
 
+def test_each_file_gives_its_facts_once_across_loads_resets_and_a_lost_checkpoint(spark, store, tmp_path):
+    exports = Exports(spark, write_exports(tmp_path / "the exports", tiny_campus()))
+    inbox = Path(exports.folder)
+    (inbox / "enrollments.parquet").rename(tmp_path / "unused.parquet")
+
+    def streamed_ids():
+        return sorted(bag(jobs.FACT_APPEND.catch_up(exports, store), "enrollment_id").elements())
+
+    deliver(inbox, ENROLLMENTS, [enrollment("E1")])
+    load_fact_star(exports, store, RUN_TIME)
+    deliver(inbox, ENROLLMENTS, [enrollment("E2")])
+    assert streamed_ids() == [("E1",), ("E2",)]
+
+    Path(store.location, "streams").rename(tmp_path / "lost")
+    deliver(inbox, ENROLLMENTS, [enrollment("E3")])
+    assert streamed_ids() == [("E1",), ("E2",), ("E3",)]
+
+    reset_warehouse(store)
+    draft = store.draft()
+    steps.load_dimensions(draft, exports, RUN_TIME, PERIOD)
+    steps.publish_checked(draft)
+    assert streamed_ids() == [("E1",), ("E2",), ("E3",)]
+
+
 def test_late_extracts_repair_the_history(spark, store, folder, tmp_path):
     for day in (EXTRACT_DATES[place] for place in (1, 3, 0, 4, 2)):
         deliver(tmp_path, STUDENT.extracts, [row for row in TABLES[STUDENT.extracts] if row[-1] == day])
