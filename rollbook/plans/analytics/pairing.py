@@ -3,8 +3,9 @@
 Pairing every student's courses would cost the square of the longest course list. Three things prevent that:
 
 * A course with fewer students than the threshold cannot be in any pair, and is never paired.
-* A pair that n students share is also shared by someone outside any n - 1 students. So the longest lists are not
-  paired at all; they are only checked against the pairs that the other students bring up.
+* Of n students who share a pair, the one with the shortest list is not among the n - 1 longest lists of either
+  course. So each course is left out of its n - 1 longest lists, which are only checked against the pairs that the
+  rest bring up.
 * Other long lists are cut into blocks, and each pair of blocks is a small group of its own.
 """
 
@@ -34,12 +35,17 @@ def course_pairs(enrollments: DataFrame, min_shared: int = 5, block_size: int =
     )
     coded = lookup(taken, Lookup(courses.select("course_id", "code"), "course_id"))
 
-    longest = long_lists.orderBy(F.desc("blocks"), "student_id").take(min_shared - 1) if found["total"] else []
-    is_set_aside = F.col("student_id").isin([row.student_id for row in longest])
-    shared = _count_pairs(lookup(coded.where(~is_set_aside), Lookup(long_lists, "student_id", "left"), profile=taken))
-    if longest:
-        candidates = materialize(shared.where(F.col("shared_students") >= min_shared - len(longest)), "course-pairs")
-        shared = _add_students(candidates, materialize(coded.where(is_set_aside), "longest-course-lists"))
+    listed = lookup(coded, Lookup(long_lists, "student_id", "left"), profile=taken)
+    if found["total"]:
+        in_long_lists = materialize(listed.where("blocks > 1"), "long-course-lists")
+        rank = "row_number() OVER (PARTITION BY code ORDER BY blocks DESC, student_id)"
+        ranked = in_long_lists.select("code", "student_id", "blocks").distinct().withColumn("rank", F.expr(rank))
+        longest = materialize(ranked.where(F.col("rank") < min_shared).select("code", "student_id"), "longest-lists")
+        paired = listed.where("blocks IS NULL").unionByName(in_long_lists.join(longest, longest.columns, "left_anti"))
+        set_aside = in_long_lists.join(longest, longest.columns, "left_semi")
+        shared = _add_students(materialize(_count_pairs(paired), "candidate-pairs"), set_aside, in_long_lists)
+    else:
+        shared = _count_pairs(listed)
     return _describe(materialize(shared.where(F.col("shared_students") >= min_shared), "course-pairs"), courses)
 
 
@@ -68,12 +74,13 @@ def _count_pairs(coded: DataFrame) -> DataFrame:
     return pairs.distinct().groupBy("one", "other").agg(F.expr("count(*) AS shared_students"))
 
 
-def _add_students(candidates: DataFrame, coded: DataFrame) -> DataFrame:
-    """Add the students in ``coded`` to the counts of the candidate pairs that they share."""
-    took = coded.select("code", "student_id", "semester")
-    with_one = lookup(candidates.select("one", "other"), Lookup(took.withColumnRenamed("code", "one"), "one"))
-    with_both = with_one.join(took.withColumnRenamed("code", "other"), ["other", "student_id", "semester"], "left_semi")
-    added = with_both.drop("semester").distinct().selectExpr("one", "other", "1 AS shared_students")
+def _add_students(candidates: DataFrame, set_aside: DataFrame, coded: DataFrame) -> DataFrame:
+    """Add to each candidate pair the students with one course ``set_aside`` and the other anywhere in ``coded``."""
+    ends = candidates.selectExpr("one", "other", "stack(2, one, other, other, one) AS (code, partner)")
+    with_one = lookup(ends, Lookup(set_aside.select("code", "student_id", "semester"), "code"))
+    partners = coded.selectExpr("code AS partner", "student_id", "semester")
+    with_both = with_one.join(partners, partners.columns, "left_semi").select("one", "other", "student_id")
+    added = with_both.distinct().selectExpr("one", "other", "1 AS shared_students")
     return sum_by(["one", "other"], ["shared_students"], candidates, added)
 
 

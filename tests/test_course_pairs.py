@@ -4,7 +4,9 @@ from itertools import combinations
 
 import pytest
 
+from rollbook.plans.analytics import pairing
 from rollbook.plans.analytics.pairing import course_pairs
+from rollbook.sources.scratch import materialize
 from tests.support import bag, frame
 
 TAKEN = "student_id string, course_id string, semester string"
@@ -41,3 +43,17 @@ def test_a_student_who_takes_every_course_counts_without_all_pairs_being_made(sp
     everywhere = spark.range(courses).selectExpr("'everywhere'", "'C' || id", "'1'")
     pairs = course_pairs(ordinary.union(everywhere).toDF("student_id", "course_id", "semester"))
     assert bag(pairs, "shared_students", "overlap_share") == {(5, 1.0): courses // 2}
+
+
+def test_many_long_lists_with_nothing_in_common_give_no_candidates(spark, monkeypatch):
+    stored, courses = {}, 20_000
+
+    def remember(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(pairing, "materialize", remember)
+    single = spark.range(4 * courses).selectExpr("'S' || id", f"'C' || (id % {courses})", "'1'")
+    long_lists = spark.range(courses).selectExpr("'long' || (id % 10)", "'C' || id", "'1'")
+    assert course_pairs(single.union(long_lists).toDF("student_id", "course_id", "semester")).isEmpty()
+    assert stored["candidate-pairs"].isEmpty()
