@@ -19,7 +19,6 @@ from rollbook.plans.loading import change_merge, migration, staging, strict, war
 from rollbook.plans.quality import audits, checks
 from rollbook.plans.reporting import dashboard, named_views
 from rollbook.plans.reporting.export import export_csv
-from rollbook.plans.reporting.metastore import publish_to_metastore
 from rollbook.plans.reporting.star import PublishedStar, Selection
 from rollbook.session import SINGLE_MACHINE_SETTINGS, build_session
 from rollbook.sources.exports import FILE_FORMATS, Exports
@@ -98,10 +97,12 @@ class Commands:
         selection = Selection(self.options.department, self.options.semester, self.options.grade)
         star = PublishedStar(self._store().latest(), selection)
         release = dashboard.refresh_dashboard(star, Store(self.spark, self.options.output))
-        if self.options.database:
-            publish_to_metastore(star.release, release, self.options.database)
         self._show(release.read(dashboard.CHART_DATA).groupBy("chart").count().orderBy("chart"))
 
+    def publish_views(self) -> None:
+        """Name the tables and views in a metastore database for BI tools; they then follow every load."""
+        warehouse.publish_to_metastore(self._store(), self.options.database)
+
     def sql(self) -> None:
         """Answer a query over the published tables and views."""
         self._deliver(named_views.run_sql(self._store().latest(), self.options.statement), "sql")
@@ -137,6 +138,7 @@ _ARGUMENTS = {
     "exports": {"help": "folder of the source tables"},
     "warehouse": {"help": "folder of the stored tables"},
     "output": {"help": "folder of the stored results"},
+    "database": {"help": "name of the metastore database"},
     "statement": {"help": "one query in Spark SQL"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
     "job": {"choices": list(STREAM_JOBS)},
@@ -154,7 +156,6 @@ _ARGUMENTS = {
     "--department": {"action": "append", "help": "only students of this department; may be repeated"},
     "--semester": {"help": "only this semester"},
     "--grade": {"help": "only this grade"},
-    "--database": {"help": "also name the tables and views in this metastore database, for BI tools"},
     "--export-to": {"help": "publish all rows as CSV under this folder instead of showing the first ones"},
     "--keep": {"type": int, "default": 2, "help": "releases to keep readable (default: %(default)s)"},
 }
@@ -169,7 +170,8 @@ _SUBCOMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.stream: ("job", "exports", "warehouse", "--format", "--interval"),
     Commands.check: ("exports", "--format"),
     Commands.audit: ("warehouse",),
-    Commands.dashboard: ("warehouse", "output", "--department", "--semester", "--grade", "--database"),
+    Commands.dashboard: ("warehouse", "output", "--department", "--semester", "--grade"),
+    Commands.publish_views: ("warehouse", "database"),
     Commands.sql: ("warehouse", "statement", "--export-to"),
     Commands.query: ("name", "exports", "--export-to"),
     Commands.unused: ("warehouse", "--keep"),

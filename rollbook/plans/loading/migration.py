@@ -7,7 +7,7 @@ from rollbook.errors import ConstraintViolation
 from rollbook.functions.dates import Period
 from rollbook.model import CALENDAR, FACTS, UNDATED_FACTS, Table
 from rollbook.operators.calendar import fill_date_key
-from rollbook.plans.loading.steps import fill_calendar
+from rollbook.plans.loading.steps import fill_calendar, publish
 from rollbook.session import run_concurrently
 from rollbook.sources.store import Release, Store
 
@@ -40,4 +40,4 @@ def backfill_date_keys(store: Store, period: Period = PERIOD, *, strict: bool =
     )
     if strict and undated:
         raise ConstraintViolation(f"{undated} facts have no day between {period.first} and {period.last}")
-    return draft.publish()
+    return publish(draft)

@@ -26,12 +26,12 @@ from rollbook.model import (
     FACT_DIMENSIONS,
     FACT_REJECTS,
     FACTS,
-    REJECTS_OF,
     SIDE_TABLES,
     STAGING_TABLES,
     STAR_TABLES,
     SYNCED_CHANGES,
     UNDATED_FACTS,
+    WAREHOUSE_TABLES,
     Dimension,
     Table,
 )
@@ -42,6 +42,9 @@ from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import repeat_rows
 from rollbook.operators.screening import Deliveries, members
 from rollbook.operators.versions import merge_in_place, merge_with_history, retell
+from rollbook.plans.reporting.dashboard import write_summaries
+from rollbook.plans.reporting.metastore import point_names_to
+from rollbook.plans.reporting.star import PublishedStar
 from rollbook.session import run_concurrently
 from rollbook.sources.arrivals import CHANGE_ARRIVALS, ENROLLMENT_ARRIVALS
 from rollbook.sources.csv_split import MALFORMED
@@ -52,7 +55,9 @@ from rollbook.sources.store import Draft, Release, Store
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_TABLES = (*STAGING_TABLES, *STAR_TABLES, *REJECTS_OF.values())
+# Entries of a release's state: the metastore database that follows the warehouse, and whether summaries are stored.
+VIEW_DATABASE = "view_database"
+KEEPS_SUMMARIES = "keeps_summaries"
 
 _FACT_KEY = UniqueKey(FACTS.name, FACTS.key)
 WAREHOUSE_KEYS = (
@@ -263,7 +268,17 @@ def publish_checked(draft: Draft) -> Release:
         if any(draft.has_added(each.table.name) and LoadRecord.of(draft, each.table).repaired for each in DIMENSIONS):
             tables[FACTS.name], keys = draft.read(FACTS.name), [*dict.fromkeys([*keys, _FACT_KEY])]
         require_keys(tables, keys)
-    return draft.publish()
+    return publish(draft)
+
+
+def publish(draft: Draft) -> Release:
+    """Publish the warehouse with fresh summaries if it keeps them, and move its views along if it has any."""
+    if draft.state.get(KEEPS_SUMMARIES):
+        write_summaries(PublishedStar(draft), draft)
+    release = draft.publish()
+    if database := release.state.get(VIEW_DATABASE):
+        point_names_to(release, database)
+    return release
 
 
 def _restart_streams(draft: Draft, enrollment_files: Sequence[str] = ()) -> None:

@@ -99,7 +99,14 @@ def reset_warehouse(store: Store, period: Period = PERIOD) -> Release:
     steps.drop_tables(draft)
     steps.create_tables(draft)
     steps.fill_calendar(draft, period)
-    return draft.publish()
+    return steps.publish(draft)
+
+
+def publish_to_metastore(store: Store, database: str) -> Release:
+    """Name the tables and the eight views in a metastore database. From now on they follow every publication."""
+    draft = steps.begin_load(store)
+    draft.state.update({steps.VIEW_DATABASE: database, steps.KEEPS_SUMMARIES: True})
+    return steps.publish(draft)
 
 
 def load_report(release: Release) -> DataFrame:

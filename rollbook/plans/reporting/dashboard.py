@@ -12,7 +12,7 @@ from rollbook.operators.rows import sum_by, union_all
 from rollbook.plans.reporting import charts, measures, views
 from rollbook.plans.reporting.star import Star
 from rollbook.session import run_concurrently
-from rollbook.sources.store import Release, Store
+from rollbook.sources.store import Draft, Release, Store
 
 SUMMARIES = {
     "department_summary": views.department_summary,
@@ -28,13 +28,16 @@ FILTERS = ("student_department_id", "semester", "grade")
 def refresh_dashboard(star: Star, store: Store) -> Release:
     """Replace the four stored summaries and the chart data together, so that the charts always agree."""
     draft = store.draft()
+    write_summaries(star, draft)
+    return draft.publish()
+
 
+def write_summaries(star: Star, draft: Draft) -> None:
     def store_summary(name: str) -> None:
         draft.replace(name, SUMMARIES[name](star))
 
-    run_concurrently(store.spark, (partial(store_summary, name) for name in SUMMARIES))
+    run_concurrently(draft.spark, (partial(store_summary, name) for name in SUMMARIES))
     draft.replace(CHART_DATA, _chart_points(draft))
-    return draft.publish()
 
 
 def refresh_filter_cube(star: Star, store: Store) -> DataFrame:

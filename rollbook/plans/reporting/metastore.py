@@ -1,35 +1,37 @@
 """Permanent names for BI tools, which connect in sessions of their own and cannot see temporary views.
 
 Each name is a view of a release's files, so nothing is copied and dropping a name loses no data. The four summaries
-point to the dashboard's stored ones, which spares every chart a pass over the facts.
+are stored in the same release as the facts, which spares every chart a pass over those.
 """
 
 from __future__ import annotations
 
-from rollbook.model import CALENDAR, FACT_DIMENSIONS, FACTS, Dimension
+from functools import partial
+
+from rollbook.model import CALENDAR, FACT_DIMENSIONS, FACTS, WAREHOUSE_TABLES, Dimension
 from rollbook.plans.reporting.dashboard import CHART_DATA, SUMMARIES
 from rollbook.plans.reporting.star import ATTRIBUTES, CALENDAR_ATTRIBUTES
 from rollbook.plans.reporting.views import FLAT_COLUMNS
+from rollbook.session import run_concurrently
 from rollbook.sources.filesystem import Folder
 from rollbook.sources.literals import empty_query
 from rollbook.sources.store import Release
 
 
-def publish_to_metastore(warehouse: Release, dashboard: Release, database: str) -> None:
-    """Point the names of the warehouse tables, the eight views and the chart data in ``database`` to these releases.
+def point_names_to(warehouse: Release, database: str) -> None:
+    """Point the names of the warehouse tables, the eight views and the chart data in ``database`` to this release.
 
     The names move one after another, but each refers to the files directly and so never mixes two releases.
     """
     queries = {
-        **{name: _files(warehouse, name) for name in warehouse.tables},
+        **{name: _files(warehouse, name) for name in (*(table.name for table in WAREHOUSE_TABLES), CHART_DATA)},
         **{f"vw_current_{each.roster.name}": _current(warehouse, each) for each in FACT_DIMENSIONS},
         "vw_enrollment_fact": _flat_facts(warehouse),
-        **{f"vw_{name}": _files(dashboard, name) for name in SUMMARIES},
-        CHART_DATA: _files(dashboard, CHART_DATA),
+        **{f"vw_{name}": _files(warehouse, name) for name in SUMMARIES},
     }
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, query in queries.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}")
+    statements = (f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}" for name, query in queries.items())
+    run_concurrently(warehouse.spark, (partial(warehouse.spark.sql, statement) for statement in statements))
 
 
 def _files(release: Release, name: str) -> str:

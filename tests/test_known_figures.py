@@ -7,10 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from rollbook.plans.loading.warehouse import load_warehouse
+from rollbook.plans.loading.warehouse import load_warehouse, publish_to_metastore
 from rollbook.plans.quality import audits
 from rollbook.plans.reporting import charts, dashboard, named_views, reports, views
-from rollbook.plans.reporting.metastore import publish_to_metastore
 from rollbook.plans.reporting.star import LiveStar, PublishedStar, Selection
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Store
@@ -149,9 +148,9 @@ def test_filters_in_sql_reach_the_fact_scan(release):
 
 
 def test_the_metastore_offers_the_same_views_to_other_sessions(spark, release, store):
-    summaries = dashboard.refresh_dashboard(PublishedStar(release), store)
     for _ in range(2):
-        publish_to_metastore(release, summaries, "campus")
+        publish_to_metastore(release.store, "campus")
+    dashboard.refresh_dashboard(PublishedStar(release, Selection(grade="B")), store)
     other = spark.newSession()
     for name, view in named_views.VIEWS.items():
         ours, theirs = view(PublishedStar(release)), other.table(f"campus.{name}")
