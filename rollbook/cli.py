@@ -14,7 +14,7 @@ from rollbook.catalogue import all_queries
 from rollbook.defaults import PERIOD
 from rollbook.errors import ConstraintViolation, RollbookError
 from rollbook.functions.dates import Period
-from rollbook.model import CSV_RECORDS, ENROLLMENT_CHANGES, ENROLLMENTS, FACT_DIMENSIONS, UNDATED_FACTS
+from rollbook.model import CSV_RECORDS, ENROLLMENT_CHANGES, ENROLLMENTS, EXPORTS, FACT_DIMENSIONS, UNDATED_FACTS
 from rollbook.plans.loading import change_merge, migration, staging, strict, warehouse
 from rollbook.plans.quality import audits, checks
 from rollbook.plans.reporting import dashboard, named_views
@@ -22,6 +22,7 @@ from rollbook.plans.reporting.export import export_csv
 from rollbook.plans.reporting.star import PublishedStar, Selection
 from rollbook.session import SINGLE_MACHINE_SETTINGS, build_session
 from rollbook.sources.exports import FILE_FORMATS, Exports
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Store
 from rollbook.streaming.jobs import STREAM_JOBS
 
@@ -58,6 +59,12 @@ class Commands:
         release = migration.backfill_date_keys(self._store(), self._period(), strict=self.options.strict)
         log.info("%d facts have no date key", release.row_count(UNDATED_FACTS))
 
+    def stage_files(self) -> None:
+        """Stage the CSV files that are sound, each whole or not at all, and tell why the others were refused."""
+        exports = Exports(self.spark, self.options.exports, "csv")
+        release = staging.stage_files({table: exports.path(table) for table in EXPORTS}, self._store())
+        self._show(release.read(staging.FILE_VERDICTS.name))
+
     def stage_records(self) -> None:
         """Stage a delivery of raw CSV records and reconcile it file by file."""
         records = self._exports().read(CSV_RECORDS)
@@ -109,7 +116,8 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query on a folder of Parquet exports."""
-        self._deliver(all_queries()[self.options.name](self.spark, self.options.exports), self.options.name)
+        with scratch_scope(self.spark):
+            self._deliver(all_queries()[self.options.name](self.spark, self.options.exports), self.options.name)
 
     def unused(self) -> None:
         """List the data folders that the latest releases no longer need."""
@@ -165,6 +173,7 @@ _SUBCOMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.backfill: ("exports", "warehouse", "--format", "--strict"),
     Commands.reset: ("warehouse", "--calendar"),
     Commands.migrate: ("warehouse", "--calendar", "--strict"),
+    Commands.stage_files: ("exports", "warehouse"),
     Commands.stage_records: ("exports", "warehouse"),
     Commands.merge_changes: ("exports", "warehouse"),
     Commands.stream: ("job", "exports", "warehouse", "--format", "--interval"),

@@ -19,6 +19,7 @@ from rollbook.plans.loading import steps
 from rollbook.plans.reporting import measures
 from rollbook.plans.reporting.star import LiveStar, PublishedStar
 from rollbook.session import run_concurrently
+from rollbook.sources.arrivals import ENROLLMENT_ARRIVALS
 from rollbook.sources.exports import Exports
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Draft, Release, Store
@@ -40,7 +41,7 @@ def fact_appender(warehouse: Store, clock: Callable[[], datetime] = datetime.now
         for table in (FACTS, FACT_REJECTS):
             RunningTable(table.name).compact(draft)
 
-    return StoreSink(warehouse, "fact_append", update, steps.publish_checked)
+    return StoreSink(warehouse, ENROLLMENT_ARRIVALS.stream, update, steps.publish_checked)
 
 
 def appended_facts(release: Release) -> DataFrame:

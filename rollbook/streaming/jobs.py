@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.model import ENROLLMENT_CHANGES, ENROLLMENTS, STUDENT, Table
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Release, Store
-from rollbook.streaming import changes, enrollments, history
+from rollbook.streaming import changes, enrollments, history, warehouse
 from rollbook.streaming.sink import StoreSink
 
 
@@ -44,8 +44,12 @@ PORTAL_ENROLLMENTS = StreamJob(
 )
 DAILY_ACTIVITY = StreamJob(ENROLLMENT_CHANGES, lambda store, _: changes.activity_counter(store), changes.daily_activity)
 GRADING_DELAY = StreamJob(ENROLLMENT_CHANGES, lambda store, _: changes.grading_matcher(store), changes.grading_delays)
+WAREHOUSE_SYNC = StreamJob(
+    ENROLLMENT_CHANGES, lambda store, _: warehouse.warehouse_syncer(store), warehouse.synced_courses
+)
 
 STREAM_JOBS = {
+    "warehouse": WAREHOUSE_SYNC,
     "facts": FACT_APPEND,
     "department-summary": DEPARTMENT_SUMMARY,
     "student-history": STUDENT_HISTORY,

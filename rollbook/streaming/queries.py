@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.defaults import PERIOD, RUN_TIME
 from rollbook.model import FACT_DIMENSIONS
 from rollbook.plans.loading import steps
+from rollbook.plans.loading.warehouse import load_warehouse
 from rollbook.sources.exports import Exports
 from rollbook.sources.store import Store
 from rollbook.streaming import jobs
@@ -19,6 +20,13 @@ def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.FACT_APPEND.catch_up(exports, store)
 
 
+def stream_warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then carry the change stream through to its facts; give the stored course summary."""
+    exports, store = Exports(spark, folder), Store.scratch(spark, "warehouse")
+    load_warehouse(exports, store, RUN_TIME)
+    return jobs.WAREHOUSE_SYNC.catch_up(exports, store)
+
+
 def stream_department_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The departments' totals and grade bands, kept up to date as enrollment files arrive."""
     return jobs.DEPARTMENT_SUMMARY.catch_up(Exports(spark, folder), Store.scratch(spark, "dashboard"))

@@ -116,6 +116,12 @@ def test_presence_tracked_in_several_runs_equals_one_run(spark, store, tmp_path)
     assert_as_defined(flags, history_queries.soft_delete_students, write_exports(tmp_path / "with-late", tables))
 
 
+def test_version_history_is_in_order_of_student_and_date(shuffling, data_dir):
+    versions = history_queries.version_history(shuffling, str(data_dir / "sf0.01")).collect()
+    places = [(version.student_id, version.effective_date) for version in versions]
+    assert places == sorted(places) and len(dict(places)) < len(places)
+
+
 COURSE_ROWS = st.tuples(
     st.sampled_from(["C1", "C2", "C3", "C10", None]),
     st.sampled_from(["Optics", "optics", None]),

@@ -11,7 +11,7 @@ from rollbook.defaults import PERIOD, RUN_TIME
 from rollbook.model import ENROLLMENTS, FACT_REJECTS, FACTS, STUDENT
 from rollbook.operators.rows import sum_by
 from rollbook.plans.loading import steps
-from rollbook.plans.loading.warehouse import load_fact_star, reset_warehouse
+from rollbook.plans.loading.warehouse import load_fact_star, load_warehouse, reset_warehouse
 from rollbook.plans.quality import audits
 from rollbook.plans.quality.queries import fact_rejects
 from rollbook.sources.exports import Exports
@@ -81,6 +81,17 @@ def test_facts_are_appended_to_those_of_a_batch_load(spark, store, folder, run_w
     assert audits.broken_keys(release).isEmpty()
 
 
+def test_changes_reach_the_facts_and_leave_untouched_keys_alone(spark, store, folder, run_with_stops):
+    loaded = load_warehouse(Exports(spark, folder), store, RUN_TIME)
+    changes = TABLES[jobs.WAREHOUSE_SYNC.source]
+    assert_as_defined(run_with_stops(jobs.WAREHOUSE_SYNC, changes), queries.stream_warehouse_sync, folder)
+
+    changed = {change[4] for change in changes}
+    before, after = (bag(each.read(FACTS.name), "enrollment_id", "enrollment_sk") for each in (loaded, store.latest()))
+    assert set(before & after) == {fact for fact in before if fact[0] not in changed}
+    assert audits.broken_keys(store.latest()).isEmpty()
+
+
 def test_each_file_gives_its_facts_once_across_loads_resets_and_a_lost_checkpoint(spark, store, tmp_path):
     exports = Exports(spark, write_exports(tmp_path / "the exports", tiny_campus()))
     inbox = Path(exports.folder)

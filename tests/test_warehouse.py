@@ -143,6 +143,8 @@ def test_broken_keys_are_found_and_refused(load, store):
         ("dim_courses", "course_sk", 0, 2),
         ("fact_enrollments", "enrollment_sk", 3, 0),
     }
+    reconciled = audits.reconcile_facts(draft, draft.read(ENROLLMENTS.staging.name))
+    assert bag(reconciled, "fact_rows", "linked_rows") == {(70, 23): 1}
     with pytest.raises(ConstraintViolation):
         steps.publish_checked(draft)
     assert store.latest() == sound
