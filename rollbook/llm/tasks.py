@@ -38,10 +38,11 @@ def ship_library(spark: SparkSession) -> None:
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = new_folder(spark, f"{shared_folder(spark)}/library-{uuid4().hex}")
-    with whole_file(folder, "rollbook-modules.zip") as file:
+    name = f"library-{uuid4().hex}"
+    folder = new_folder(spark, f"{shared_folder(spark)}/{name}")
+    with whole_file(folder, f"{name}.zip") as file:
         file.write(content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/rollbook-modules.zip")
+    spark.sparkContext.addPyFile(f"{folder}/{name}.zip")
     _supplied.add(spark.sparkContext)
 
 
