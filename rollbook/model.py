@@ -238,4 +238,6 @@ FACTS_AS_OF = "fact_enrollments_as_of"
 EXTRACT_VERDICTS = "extract_verdicts"
 # The last change that the change stream has applied to each enrollment id since the facts were rebuilt.
 SYNCED_CHANGES = "synced_changes"
-SIDE_TABLES = (UNDATED_FACTS, FACTS_AS_OF, EXTRACT_VERDICTS, *(each.archive.name for each in DIMENSIONS))
+# The key, credits and number of copies of each course that facts may use.
+COURSE_KEYS = "course_keys"
+SIDE_TABLES = (UNDATED_FACTS, FACTS_AS_OF, EXTRACT_VERDICTS, COURSE_KEYS, *(each.archive.name for each in DIMENSIONS))

@@ -19,6 +19,7 @@ from rollbook.functions.dates import Period, time_literal
 from rollbook.model import (
     CALENDAR,
     COURSE,
+    COURSE_KEYS,
     COURSES,
     DEPARTMENT,
     DIMENSIONS,
@@ -38,9 +39,11 @@ from rollbook.model import (
 from rollbook.operators.calendar import build_calendar
 from rollbook.operators.constraints import UniqueKey, require_keys
 from rollbook.operators.facts import bind_enrollments
+from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import repeat_rows
 from rollbook.operators.screening import Deliveries, members
+from rollbook.operators.sizing import fits_broadcast
 from rollbook.operators.versions import merge_in_place, merge_with_history, retell
 from rollbook.plans.reporting.dashboard import write_summaries
 from rollbook.plans.reporting.metastore import point_names_to
@@ -197,6 +200,8 @@ def load_dimensions(
 
     def load(dimension: Dimension) -> None:
         merge_dimension(draft, dimension, Deliveries.single(stage(draft, exports, dimension.roster), run_time))
+        if dimension is COURSE:
+            _course_keys(draft)
 
     merges = [partial(load, each) for each in dimensions]
     run_concurrently(draft.spark, [*merges, partial(fill_calendar, draft, period)])
@@ -263,10 +268,10 @@ def publish_checked(draft: Draft) -> Release:
     """
     keys = [key for key in WAREHOUSE_KEYS if any(map(draft.has_added, (key.table, *key.used_by)))]
     if keys:
-        names = dict.fromkeys(key.table for key in keys)
-        tables = {name: draft.read_added(name) if name == FACTS.name else draft.read(name) for name in names}
+        facts = draft.read_added(FACTS.name)
         if any(draft.has_added(each.table.name) and LoadRecord.of(draft, each.table).repaired for each in DIMENSIONS):
-            tables[FACTS.name], keys = draft.read(FACTS.name), [*dict.fromkeys([*keys, _FACT_KEY])]
+            facts, keys = draft.read(FACTS.name), [*dict.fromkeys([*keys, _FACT_KEY])]
+        tables = {name: _rows_to_check(draft, name, facts) for name in dict.fromkeys(key.table for key in keys)}
         require_keys(tables, keys)
     return publish(draft)
 
@@ -296,18 +301,32 @@ def _archived(release: Release, dimension: Dimension) -> DataFrame:
     return release.read(dimension.archive.name).join(wanted, wanted.columns, "left_semi").drop("release")
 
 
-def _current_keys(release: Release) -> dict[Dimension, DataFrame]:
+def _current_keys(draft: Draft) -> dict[Dimension, DataFrame]:
     """The surrogate key in force for every id that a fact may use.
 
     Students and instructors qualify once they have ever been accepted. A course must be in the staged export,
     which also gives its credits, and its facts occur once for each of the ``copies`` of its row there.
     """
-    keys = {
-        each: release.read(each.table.name).where(each.current).selectExpr(each.key, each.surrogate_key)
-        for each in FACT_DIMENSIONS
-    }
-    offered = members(release.read(COURSES.staging.name), COURSE).selectExpr("course_id", "credits", "copies")
-    # Grouping the two tables together, unlike joining them, leaves the optimizer with a sound bound on the size.
-    courses = keys[COURSE].unionByName(offered, allowMissingColumns=True).groupBy("course_id")
-    paired = courses.agg(*(F.max(name).alias(name) for name in ("course_sk", "credits", "copies")))
-    return {**keys, COURSE: paired.where("copies IS NOT NULL")}
+    return {each: _course_keys(draft) if each is COURSE else _keys_in_force(draft, each) for each in FACT_DIMENSIONS}
+
+
+def _keys_in_force(release: Release, dimension: Dimension) -> DataFrame:
+    return release.read(dimension.table.name).where(dimension.current).select(dimension.key, dimension.surrogate_key)
+
+
+def _course_keys(draft: Draft) -> DataFrame:
+    """They are worked out once for each state of the courses, and stored for all batches that follow."""
+    sources = [part.folder for table in (COURSE.table, COURSES.staging) for part in draft.parts(table.name)]
+    if draft.state.get(COURSE_KEYS) != sources:
+        offered = members(draft.read(COURSES.staging.name), COURSE).selectExpr("course_id", "credits", "copies")
+        draft.replace(COURSE_KEYS, offered.join(_keys_in_force(draft, COURSE), "course_id"))
+        draft.state[COURSE_KEYS] = sources
+    return draft.read(COURSE_KEYS)
+
+
+def _rows_to_check(draft: Draft, name: str, facts: DataFrame) -> DataFrame:
+    """All of a table that the draft wrote or that is small, and of any other just the rows that ``facts`` point to."""
+    rows = facts if name == FACTS.name else draft.read(name)
+    if name == FACTS.name or draft.has_added(name) or fits_broadcast(rows):
+        return rows
+    return lookup(rows, Lookup(facts.select(rows.columns[0]).distinct(), rows.columns[0], "left_semi"))

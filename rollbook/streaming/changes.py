@@ -35,7 +35,7 @@ def _earliest_match(rows: DataFrame) -> DataFrame:
 # Deletes stay in this table, so that an older change arriving late cannot bring a row back.
 _LATEST_CHANGES = RunningTable("portal_enrollments", partial(latest_changes, key="enrollment_id"))
 _COUNTED_CHANGES = RunningTable("counted_changes")
-_GRADING_EVENTS = RunningTable("grading_events", lambda rows: rows.distinct())
+_GRADING_EVENTS = RunningTable("grading_events", lambda rows: rows.distinct().sortWithinPartitions("enrollment_id"))
 _GRADING_MATCHES = RunningTable("grading_matches", _earliest_match)
 _DAILY_ACTIVITY = RunningTable("daily_activity", _total_activity)
 
@@ -89,7 +89,9 @@ def grading_matcher(store: Store) -> StoreSink:
         earlier = draft.read(_GRADING_EVENTS.name)
         new = _GRADING_EVENTS.add(draft, arrived)
         touched = Lookup(new.select("enrollment_id").distinct(), "enrollment_id", "left_semi")
-        events = new.unionByName(lookup(earlier, touched))
+        # Events are stored in order of id, so Parquet's statistics rule out those outside the batch's range unread.
+        nearby = F.col("enrollment_id").between(*new.agg(F.min("enrollment_id"), F.max("enrollment_id")).first())
+        events = new.unionByName(lookup(earlier.where(nearby), touched))
         _GRADING_MATCHES.add(draft, _candidate_matches(events))
 
     return StoreSink(store, "grading_delay", update)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.defaults import PERIOD, RUN_TIME
-from rollbook.model import ENROLLMENTS, FACT_REJECTS, FACTS, STUDENT
+from rollbook.model import COURSE_KEYS, ENROLLMENTS, FACT_REJECTS, FACTS, STUDENT
 from rollbook.operators.rows import sum_by
 from rollbook.plans.loading import steps
 from rollbook.plans.loading.warehouse import load_fact_star, load_warehouse, reset_warehouse
@@ -108,6 +108,7 @@ def test_each_file_gives_its_facts_once_across_loads_resets_and_a_lost_checkpoin
     Path(store.location, "streams").rename(tmp_path / "lost")
     deliver(inbox, ENROLLMENTS, [enrollment("E3")])
     assert streamed_ids() == [("E1",), ("E2",), ("E3",)]
+    assert store.latest().parts(COURSE_KEYS) == store.release(1).parts(COURSE_KEYS)
 
     reset_warehouse(store)
     draft = store.draft()
