@@ -79,8 +79,11 @@ def stage_records(records: DataFrame, store: Store) -> Release:
     Staged rows keep their ``file_name`` and ``record_no``, so each can be traced to its place in the delivery.
     """
     draft = store.draft()
-    tasks = [partial(_stage_good_records, draft, records, table) for table in EXPORTS]
-    run_concurrently(store.spark, [*tasks, lambda: draft.replace(MALFORMED_RECORDS, malformed_records(records))])
+    with scratch_scope(store.spark):
+        parsed = run_concurrently(store.spark, (partial(_parse_once, records, table) for table in EXPORTS))
+        bad = union_all(rows.where("reason IS NOT NULL").select(*CSV_RECORDS.columns, "reason") for rows in parsed)
+        tasks = [partial(_stage_good_records, draft, rows, table) for rows, table in zip(parsed, EXPORTS)]
+        run_concurrently(store.spark, [*tasks, partial(draft.replace, MALFORMED_RECORDS, bad)])
     return draft.publish()
 
 
@@ -105,8 +108,14 @@ def reconcile_records(records: DataFrame, release: Release) -> DataFrame:
     )
 
 
-def _stage_good_records(draft: Draft, records: DataFrame, table: Table) -> None:
-    good = parse_records(records, table).where("reason IS NULL")
+def _parse_once(records: DataFrame, table: Table) -> DataFrame:
+    """The entity's parsed records, stored. Only the malformed ones keep their text."""
+    parsed = parse_records(records, table).withColumn("raw_text", F.expr("if(reason IS NULL, NULL, raw_text)"))
+    return materialize(parsed, "csv-records")
+
+
+def _stage_good_records(draft: Draft, parsed: DataFrame, table: Table) -> None:
+    good = parsed.where("reason IS NULL")
     draft.replace(table.staging.name, good.selectExpr(*table.columns, "file_name", "record_no"))
 
 
@@ -114,8 +123,7 @@ def _stage_good_files(draft: Draft, table: Table, path: str) -> DataFrame:
     records = materialize(judge_records(draft.spark, path, table).drop("raw_text"), "csv-records")
     faults = (F.expr("min(struct(record_no, reason)) AS fault"), F.expr("bool_or(reason = 'quoting') AS is_broken"))
     refused = materialize(records.where("reason IS NOT NULL").groupBy("file_name").agg(*faults), "refused-files")
-    good = lookup(records, Lookup(refused, "file_name", "left_anti"))
-    draft.replace(table.staging.name, good.selectExpr(*table.columns, "file_name", "record_no"))
+    _stage_good_records(draft, lookup(records, Lookup(refused, "file_name", "left_anti")), table)
 
     written = draft.read(table.staging.name).groupBy("file_name").count()
     files = count_records(draft.spark, path).join(refused, "file_name", "left").join(written, "file_name", "left")
