@@ -28,8 +28,6 @@ from rollbook.model import (
     FACT_REJECTS,
     FACTS,
     SIDE_TABLES,
-    STAGING_TABLES,
-    STAR_TABLES,
     SYNCED_CHANGES,
     UNDATED_FACTS,
     WAREHOUSE_TABLES,

@@ -51,12 +51,10 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
-    """The result of a statement in DuckDB, over the source tables that ``folder`` has."""
+    """The result of a statement in DuckDB, over the tables that ``folder`` has."""
     with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
-            path = Path(folder) / f"{table.name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
