@@ -39,11 +39,11 @@ URL_RULES = (
 TOKENIZER = "byte_bpe_50k.json"
 
 # Documents name no domain, so it follows from their source. Sources that are not listed are the open web.
-DOMAINS = {"reference": ("src1", "src2", "src3", "src4"), "news": ("src5", "src6", "src7", "src8", "src9")}
+DOMAINS = {"books": ("src1", "src2", "src3", "src4"), "news": ("src5", "src6", "src7", "src8", "src9")}
 
 SINGLE_EPOCH_MIX = Recipe(
     levels=(
-        Level("source", {"reference": 0.25, "news": 0.2}, otherwise=0.55, groups=DOMAINS),
+        Level("source", {"books": 0.25, "news": 0.2}, otherwise=0.55, groups=DOMAINS),
         Level("lang", {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}, otherwise=0.02),
         Level("source"),
     ),

@@ -105,5 +105,5 @@ def test_the_query_meets_the_weights_of_the_domains(spark, sample):
     tokens = Counter()
     for row in source_mixture(spark, str(sample)).collect():
         tokens[next((name for name in DOMAINS if row.source in DOMAINS[name]), "web")] += len(words(row.text))
-    for name, weight in {"reference": 0.25, "news": 0.2, "web": 0.55}.items():
+    for name, weight in {"books": 0.25, "news": 0.2, "web": 0.55}.items():
         assert weight * total - 1 <= tokens[name] <= 1.2 * weight * total
