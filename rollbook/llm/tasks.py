@@ -66,12 +66,23 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only once it is complete, so that a lost or repeated task does no harm."""
+    """Write a file that gets its name only once it is complete, so that a lost or repeated task does no harm.
+
+    Where a rename replaces nothing, as on HDFS, the complete file of an earlier attempt stays.
+    """
     files, location = locate(folder)
-    pending = f"{location}/_{uuid4().hex}.pending"
-    with files.open_output_stream(pending, compression=None, buffer_size=1 << 20) as file:
-        yield file
-    files.move(pending, f"{location}/{name}")
+    pending, final = f"{location}/_{uuid4().hex}.pending", f"{location}/{name}"
+    try:
+        with files.open_output_stream(pending, compression=None, buffer_size=1 << 20) as file:
+            yield file
+        try:
+            files.move(pending, final)
+        except OSError:
+            if not files.get_file_info(final).is_file:
+                raise
+    finally:
+        if files.get_file_info(pending).is_file:
+            files.delete_file(pending)
 
 
 def steps_of(costs: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
