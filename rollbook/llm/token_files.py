@@ -38,10 +38,11 @@ _TOKENS_PER_BATCH = 1 << 20
 
 
 class TokenShard:
-    """One shard's files as arrays. They are mapped into memory, unless they lie in a remote store."""
+    """One shard's files, mapped into memory. From a remote store, only the tokens asked for are fetched."""
 
     def __init__(self, folder: str, name: str, token_type: str) -> None:
-        self.tokens = _mapped(f"{folder}/{name}.tokens", token_type)
+        self._tokens, self._token_type = _open(f"{folder}/{name}.tokens"), np.dtype(token_type)
+        self.token_count = self._tokens.size() // self._token_type.itemsize
         self.offsets = _mapped(f"{folder}/{name}.offsets", "<u8")
         self.doc_ids = _mapped(f"{folder}/{name}.ids", "<i8")
 
@@ -50,7 +51,12 @@ class TokenShard:
 
     def __getitem__(self, number: int) -> np.ndarray:
         """The ids of one document, counted from 0, without reading any other."""
-        return self.tokens[self.offsets[number] : self.offsets[number + 1]]
+        return self.tokens_between(self.offsets[number], self.offsets[number + 1])
+
+    def tokens_between(self, start: int, stop: int) -> np.ndarray:
+        """The ids from ``start`` up to ``stop`` or the shard's end, across the bounds of documents."""
+        first, end = (min(int(place), self.token_count) * self._token_type.itemsize for place in (start, stop))
+        return np.frombuffer(self._tokens.get_stream(first, end - first).read_buffer(end - first), self._token_type)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> dict:
@@ -126,12 +132,13 @@ def _read_shards(
     for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
         entry = manifest["shards"][number]
         shard = TokenShard(folder, entry["name"], manifest["token_type"])
-        if (len(shard), len(shard.tokens)) != (entry["documents"], entry["tokens"]):
+        if (len(shard), shard.token_count) != (entry["documents"], entry["tokens"]):
             raise ValueError(f"the files of {entry['name']} in {folder} do not have the sizes in the manifest")
         offsets = shard.offsets.astype(np.int64)
         for first, stop in steps_of(np.diff(offsets), _TOKENS_PER_BATCH):
             bounds, named = offsets[first : stop + 1], pa.array(shard.doc_ids[first:stop])
-            ids, within = shard.tokens[bounds[0] : bounds[-1]].astype("<i4"), (bounds - bounds[0]).astype(np.int32)
+            ids = shard.tokens_between(bounds[0], bounds[-1]).astype("<i4")
+            within = (bounds - bounds[0]).astype(np.int32)
             if as_bytes:
                 column = pa.Array.from_buffers(pa.binary(), stop - first, [None, *map(pa.py_buffer, (4 * within, ids))])
             else:
@@ -146,7 +153,11 @@ def _read_shards(
             )
 
 
-def _mapped(address: str, element_type: str) -> np.ndarray:
+def _open(address: str) -> pa.NativeFile:
     files, path = locate(address)
-    with files.open_input_file(path) as file:
+    return files.open_input_file(path)
+
+
+def _mapped(address: str, element_type: str) -> np.ndarray:
+    with _open(address) as file:
         return np.frombuffer(file.read_buffer(), element_type)

@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from rollbook.errors import RollbookError
-from rollbook.llm import encoding
+from rollbook.llm import encoding, token_files
 from rollbook.llm.encoding import Encoder
 from rollbook.llm.queries import TOKENIZER, token_file_digests
 from rollbook.llm.token_files import TokenShard, read_token_files, write_token_files
@@ -61,6 +62,21 @@ def test_files_hold_every_document_in_order(shuffling, tmp_path, tokenizer_dir,
     assert TokenShard(str(folder), manifest["shards"][0]["name"], token_type)[3].tolist() == expected[3][3]
 
 
+@pytest.mark.parametrize("can_map", [True, False])
+def test_a_shard_holds_only_the_tokens_asked_for_in_memory(tmp_path, monkeypatch, can_map):
+    count = 1 << 20
+    np.arange(count, dtype="<u4").tofile(tmp_path / "large.tokens")
+    np.array([0, count - 3, count], "<u8").tofile(tmp_path / "large.offsets")
+    np.array([1, 2], "<i8").tofile(tmp_path / "large.ids")
+    monkeypatch.setattr(token_files, "locate", lambda address: (LocalFileSystem(use_mmap=can_map), address))
+
+    before = pa.total_allocated_bytes()
+    shard = TokenShard(str(tmp_path), "large", "<u4")
+    assert shard[1].tolist() == shard.tokens_between(count - 3, count + 9).tolist() == [count - 3, count - 2, count - 1]
+    assert pa.total_allocated_bytes() - before < 4096
+    assert np.shares_memory(shard[1], shard[1]) == can_map
+
+
 def test_no_documents_give_no_shards_and_a_used_folder_is_refused(spark, tmp_path, tokenizer_dir):
     arguments = (documents(spark, []), str(tmp_path), str(tokenizer_dir / TOKENIZER))
     assert write_token_files(*arguments)["shards"] == []
