@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.rows import attach, keyed, unpacked
-from rollbook.llm.templates import with_template
+from rollbook.llm.templates import referent, with_template
 from rollbook.operators.lookup import Lookup, lookup, plain_lookup
 from rollbook.sources.scratch import materialize, materialize_measured
 
@@ -32,6 +32,7 @@ class MatchSettings:
     """An item is in a document if ``enough_tokens`` of its tokens, or ``enough_share`` of them, are matched.
 
     An item shorter than ``window`` must match whole, and one under ``min_item_tokens`` is too short to be evidence.
+    A name or number of several words takes one place in a window, but otherwise counts as that many tokens.
     """
 
     window: int = 8
@@ -105,12 +106,16 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     """The items' windows, once with names as slots and once with names as words, for copies in another case."""
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
     readings = with_template(items).unionByName(with_template(items, mask_names=False))
-    sized = readings.selectExpr("*", "size(tokens) AS item_tokens", f"least(size(tokens), {settings.window}) AS width")
+    # A filter on the length would be pushed below the template, and would then build it anew for every word.
+    widths = f"if(item_tokens < {settings.min_item_tokens}, array(), array(least(size(tokens), {settings.window})))"
+    sized = readings.withColumn("item_tokens", F.array_max("bounds")).withColumn("width", F.explode(F.expr(widths)))
     slots = "zip_with(slice(template, start, width), found, (code, token) -> if(code = xxhash64(token), NULL, token))"
-    windows = _windows(sized.where(F.col("item_tokens") >= settings.min_item_tokens)).withColumn("slots", F.expr(slots))
+    says_little = f"2 * size(array_compact(slots)) > width OR width < {settings.min_item_tokens}"
+    windows = _windows(sized).withColumn("slots", F.expr(slots))
     return windows.selectExpr(
         *("item_id", "item_hash", "item_tokens", "start AS item_start", "width", "shape", "slots"),
-        "if(2 * size(array_compact(slots)) > width, xxhash64(found), NULL) AS required_values",
+        "sequence(bounds[start - 1] + 1, bounds[start + width - 1]) AS item_places",
+        f"if({says_little}, xxhash64(found), NULL) AS required_values",
     ).distinct()
 
 
@@ -118,10 +123,8 @@ def _coverage(matches: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per document and item, what its consistent alignments cover. Every set gathered here is bounded by the item."""
     pair = ("row_key", "item_id", "item_hash", "item_tokens")
     tokens = matches.selectExpr(
-        *pair,
-        "start - item_start AS shift",
-        "inline(arrays_zip(sequence(item_start, item_start + width - 1), slots, found)) AS (place, slot, filler)",
-    )
+        *pair, "start - item_start AS shift", "inline(arrays_zip(item_places, slots, found)) AS (place, slot, filler)"
+    ).withColumns({side: referent(F.col(side)) for side in ("slot", "filler")})
     alignments = tokens.groupBy(*pair, "shift").agg(
         F.expr("collect_set(place) AS places"),
         F.expr("collect_set(struct(slot, filler)) FILTER (WHERE slot IS NOT NULL) AS bindings"),

@@ -1,9 +1,13 @@
 """Texts as templates: their tokens, with numbers, units and names replaced by typed placeholders.
 
-A token's type depends on the token alone, so a passage has the same template wherever it is pasted. Punctuation is
-dropped. A name is any capitalised word that is not a common sentence opener.
+A word's type depends on the word alone, so a passage has the same template wherever it is pasted. Punctuation is
+dropped. A name is any capitalised word that is not a common sentence opener. A name or a spelled-out number of two
+or three words is a single token, so that "Mary Ann" can stand for "Tom" and "twenty-five" for "12".
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,30 +33,61 @@ SENTENCE_OPENERS = """
     is are was were do does did can will find calculate compute solve let suppose given
 """
 
+_NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
+
 
 def with_template(rows: DataFrame, *, mask_names: bool = True) -> DataFrame:
     """Replace ``text`` by two arrays with an element per token: its case-folded ``tokens`` and their ``template``.
 
-    The template holds the hash of each token's placeholder, or that of the token itself if it fills no slot.
+    The template holds the hash of each token's placeholder, or that of the token itself if it fills no slot. A third
+    array, ``bounds``, has the number of words before each token and before the end.
     """
 
     def canonical(written: Column, folded: Column) -> Column:
         starts_with_digit = (folded >= "0") & (folded < ":")
-        typed = F.when(starts_with_digit | folded.isin(_folded(NUMBER_WORDS)), "<number>")
-        typed = typed.when(folded.isin(_units()), "<unit>")
+        typed = F.when(starts_with_digit | folded.isin(_folded(NUMBER_WORDS)), _NUMBER)
+        typed = typed.when(folded.isin(_units()), _UNIT)
         if mask_names:
             is_capitalised = folded.startswith(F.left(written, F.lit(1))) & (written != folded)
-            typed = typed.when(is_capitalised & ~folded.isin(_folded(SENTENCE_OPENERS)), "<name>")
+            typed = typed.when(is_capitalised & ~folded.isin(_folded(SENTENCE_OPENERS)), _NAME)
         return F.xxhash64(typed.otherwise(folded))
 
     return (
         rows.withColumn("written", F.regexp_extract_all(or_empty("text"), F.lit(TOKEN), 0))
-        .withColumn("tokens", F.transform("written", lambda token: F.upper(token)))
-        .withColumn("template", F.zip_with("written", "tokens", canonical))
-        .drop("text", "written")
+        .withColumn("folded", F.transform("written", lambda word: F.upper(word)))
+        .withColumn("codes", F.zip_with("written", "folded", canonical))
+        .withColumn("bounds", F.filter(F.expr("sequence(0, size(codes))"), lambda place: ~_continues_token(place)))
+        .withColumn("firsts", F.expr("slice(bounds, 1, size(bounds) - 1)"))
+        .withColumn("tokens", F.transform("firsts", _token_from))
+        .withColumn("template", F.expr("transform(firsts, place -> codes[place])"))
+        .drop("text", "written", "folded", "codes", "firsts")
     )
 
 
+def referent(token: Column) -> Column:
+    """What a slot's token stands for. A name goes by its first word, as a text may give it in full only once."""
+    return F.substring_index(token, " ", 1)
+
+
+def _continues_token(place: Column) -> Column:
+    """Whether a word adds to the name or number before it. Four or more in a row are a list or a title instead."""
+
+    def alike(*offsets: int) -> Column:
+        return reduce(and_, (F.get("codes", place + offset).eqNullSafe(F.get("codes", place)) for offset in offsets))
+
+    is_name = F.get("codes", place) == F.xxhash64(F.lit(_NAME))
+    may_add = F.coalesce(is_name | F.get("folded", place).isin(_folded(NUMBER_WORDS)), F.lit(False))
+    return alike(-1) & may_add & ~(alike(-3, -2) | alike(-2, 1) | alike(1, 2))
+
+
+def _token_from(place: Column, number: Column) -> Column:
+    """The words of a name are joined by spaces, and those of a number by hyphens."""
+    length = F.col("bounds")[number + 1] - place
+    joint = F.when(F.col("codes")[place] == F.xxhash64(F.lit(_NAME)), " ").otherwise("-")
+    phrase = F.call_function("array_join", F.slice("folded", place + 1, length), joint)
+    return F.when(length == 1, F.col("folded")[place]).otherwise(phrase)
+
+
 def _units() -> list[str]:
     return [*(unit + ending for unit in _folded(COUNTED_UNITS) for ending in ("", "S")), *_folded(OTHER_UNITS)]
 

@@ -24,6 +24,9 @@ ITEMS = [
     (7, ""),
     (8, "猫が三匹いて犬が二匹いるなら動物は全部で何匹ですか"),
     (None, prose("unnamed", 20)),
+    (9, "Ada May Lund sells two hundred pears, and Bo Lind buys forty-one of them. How many pears does Ada keep?"),
+    (10, "Who is Vera Lune?"),
+    (11, prose("long item", 5_000)),
 ]
 
 LEAKS = {
@@ -37,6 +40,12 @@ LEAKS = {
     17: (ITEMS[4][1], [4]),
     18: (f"問題:{ITEMS[8][1]}。", [8]),
     19: (ITEMS[9][1], []),
+    21: (QUESTION.format("Li Na", "sixty-two", "cm", "Li Na", "sixty one", "cm", "Jo Ann Moss", "Li", "Jo"), [1]),
+    22: ("Tim sells 90 pears, and Sue buys 7 of them. How many pears does Tim keep?", [9]),
+    23: ("Ada May Lund sells two hundred pears, and Bo Lind buys forty-one", [9]),
+    24: ("Who is Vera Lune?", [10]),
+    25: (f"Exercise Sheet Part {ORIGINAL}", [1]),
+    26: (f"Exercise: {ORIGINAL}", [1]),
 }
 LOOKALIKES = {
     30: QUESTION.format("Priya", "7", "yards", "Olek", "3", "grams", "Mara", "Juno", "Kofi"),
@@ -44,6 +53,8 @@ LOOKALIKES = {
     32: "add 1, 2, 3, 4, 5, 6, 7, 8, 9",
     33: "why do owls hoot, and what of rope",
     34: " ".join(reversed(PASSAGE.split())),
+    35: "Who is Vera Stone? Who is Kofi?",
+    36: QUESTION.format("Li Na", "7", "yards", "Jo Moss", "3", "grams", "Mara Lund", "Juno Lind", "Kofi Rao"),
 }
 
 
