@@ -5,8 +5,6 @@ words share counters by hash, so it can be broadcast whatever the vocabulary. An
 the join exact; a shared counter only makes a rare word look a little more common.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rollbook.llm.tasks import ship_library, text_blocks
+from rollbook.llm.text import or_empty
 
 COUNTER_BITS = 22
 
@@ -41,10 +40,9 @@ def count_words(texts: DataFrame, counter_bits: int = COUNTER_BITS) -> np.ndarra
     if not _PAGE_BITS <= counter_bits <= 28:
         raise ValueError(f"counter_bits must be between {_PAGE_BITS} and 28")
     ship_library(texts.sparkSession)
-    partial_counts = texts.select("text").mapInArrow(partial(_count, counter_bits), "counter int, occurrences bigint")
-    level = f"tinyint(least(ceil({_LEVEL_STEPS} * log2(sum(occurrences))), {_TOP_LEVEL})) AS level"
-    levels = partial_counts.groupBy("counter").agg(F.expr(level)).selectExpr("*", f"counter >> {_PAGE_BITS} AS page")
-    pages = levels.groupBy("page").applyInArrow(_page, "page int, levels binary").toArrow()
+    filled = texts.select(or_empty("text").alias("text"))
+    counted = filled.mapInArrow(partial(_count, counter_bits), "page int, used binary, counts binary")
+    pages = counted.groupBy("page").applyInArrow(_page_levels, "page int, levels binary").toArrow()
     table = np.zeros((1 << counter_bits - _PAGE_BITS, 1 << _PAGE_BITS), np.uint8)
     for page in pages.to_pylist():
         table[page["page"]] = np.frombuffer(page["levels"], np.uint8)
@@ -80,18 +78,29 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(counter_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counters by page: the places of those it has ``used`` and their ``counts``, both as packed integers."""
     counts = np.zeros(1 << counter_bits, np.int64)
     for block in text_blocks(batches, "text", _BLOCK_BYTES):
         _, places, hashes = _words(block["text"])
         np.add.at(counts, hashes[:, 0] >> 64 - counter_bits, np.bincount(places, minlength=len(hashes)))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"counter": used.astype(np.int32), "occurrences": counts[used]})
-
-
-def _page(counters: pa.Table) -> pa.Table:
-    levels = np.zeros(1 << _PAGE_BITS, np.uint8)
-    levels[counters["counter"].to_numpy() % len(levels)] = counters["level"].to_numpy()
-    return pa.table({"page": counters["page"][:1], "levels": [levels.tobytes()]})
+    pages = {number: page for number, page in enumerate(counts.reshape(-1, 1 << _PAGE_BITS)) if page.any()}
+    yield pa.record_batch(
+        {
+            "page": pa.array(list(pages), pa.int32()),
+            "used": pa.array([np.flatnonzero(page).astype("<u2").tobytes() for page in pages.values()], pa.binary()),
+            "counts": pa.array([page[page > 0].astype("<i8").tobytes() for page in pages.values()], pa.binary()),
+        }
+    )
+
+
+def _page_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the tasks counted on one page, a batch at a time."""
+    totals = np.zeros(1 << _PAGE_BITS, np.int64)
+    for batch in batches:
+        for row in batch.to_pylist():
+            totals[np.frombuffer(row["used"], "<u2")] += np.frombuffer(row["counts"], "<i8")
+    levels = np.minimum(np.ceil(_LEVEL_STEPS * np.log2(np.maximum(totals, 1))), _TOP_LEVEL)
+    yield pa.record_batch({"page": batch["page"][:1], "levels": [levels.astype(np.uint8).tobytes()]})
 
 
 def _sketch(levels: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,15 @@
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from xxhash import xxh3_128_digest
 
 from rollbook.llm import line_dedup
 from rollbook.llm.line_dedup import drop_repeated_lines
 from rollbook.llm.queries import deduplicated_lines
+from rollbook.llm.word_sets import count_words
 from tests.llm.corpus import (
     Document,
     documents,
@@ -78,6 +81,14 @@ def test_a_large_group_of_near_copies_is_settled_without_its_pairs(spark, monkey
     assert len(verified) > 2 and sum(verified) < 3 * len(rows)
 
 
+def test_rarity_counts_the_words_of_all_tasks(spark):
+    rows = [*variants(3), *odd_documents()]
+    hashes = (xxh3_128_digest(word.encode()) for row in rows for word in words(lower_ascii(row.text)))
+    counts = Counter(int.from_bytes(digest[:8], "little") >> 64 - 15 for digest in hashes)
+    expected = [math.ceil(3 * math.log2(counts[counter] or 1)) for counter in range(2**15)]
+    assert count_words(documents(spark, rows), 15).tolist() == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
 
