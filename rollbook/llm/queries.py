@@ -84,10 +84,14 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return export_tokens(read_table(spark, folder, "documents"))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def export_tokens(documents: DataFrame, path: str | None = None, tokenizer_folder: str | None = None) -> DataFrame:
     """Write token files and digest what they hold. The tokenizer lies in ``TOKENIZER_DIR`` unless a folder is given."""
     path = path or scratch_path(documents.sparkSession, "tokens")
-    write_token_files(documents, path, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(documents, path, tokenizer_file(tokenizer_folder))
     stored = read_token_files(documents.sparkSession, path, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
