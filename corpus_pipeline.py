@@ -3,16 +3,26 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables. All
 but the last return those documents' own columns. What a stage does with nulls, empty and long texts, ties and repeated
 rows is stated by the operator that it calls. Extra columns pass through, and no documents give no rows.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``, or with ``spark-submit``.
 """
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.mixing import mix
 from rollbook.llm.quality import drop_low_quality
-from rollbook.llm.queries import SINGLE_EPOCH_MIX, export_tokens, read_table
+from rollbook.llm.queries import SINGLE_EPOCH_MIX, export_tokens, read_table, tokenizer_file
 from rollbook.llm.simhash import drop_near_duplicates
-from rollbook.sources.scratch import materialize
+from rollbook.llm.token_files import write_token_files
+from rollbook.session import build_session
+from rollbook.sources.scratch import materialize, scratch_scope
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +61,35 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is stored as Parquet before the next stage reads it."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def build_token_files(spark: SparkSession, sf_dir: str, output: str, tokenizer_folder: str | None = None) -> dict:
+    """Like ``run``, but write the token files to the new folder ``output`` and return their manifest.
+
+    The intermediate tables are freed afterwards. The tokenizer lies in ``TOKENIZER_DIR`` unless a folder is given.
+    """
+    tokenizer = tokenizer_file(tokenizer_folder)
+    with scratch_scope(spark):
+        return write_token_files(_apply(STAGES[:-1], spark, sf_dir), output, tokenizer)
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token files, and print their manifest.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder that all executors can reach")
+    parser.add_argument("--tokenizer-folder", help="defaults to TOKENIZER_DIR")
+    given = parser.parse_args()
+    manifest = build_token_files(build_session("corpus-pipeline"), given.tables, given.output, given.tokenizer_folder)
+    print(json.dumps(manifest, indent=1))
+
+
+if __name__ == "__main__":
+    main()
