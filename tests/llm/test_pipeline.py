@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, build_token_files, run
+from rollbook.llm.token_files import read_token_files
 from rollbook.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENT_SCHEMA, Document, documents, odd_documents, prose, write_table
 from tests.support import bag
@@ -35,6 +38,14 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, f
     assert [start for start, _ in places] == [0, *(end for _, end in places[:-1])]
 
 
+def test_token_files_can_be_built_in_a_chosen_folder(spark, folder, tmp_path):
+    write_table(Path(folder), "documents", DOCUMENT_SCHEMA, [*CLEAN, *PLANTED])
+    manifest = build_token_files(spark, folder, str(tmp_path))
+    stored = bag(read_token_files(spark, str(tmp_path)), "doc_id")
+    assert stored and set(stored) <= {(row.doc_id,) for row in CLEAN}
+    assert sum(shard["documents"] for shard in manifest["shards"]) == len(stored)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     write_table(tmp_path, "benchmark", "item_id bigint, text string", [])
     result = run(spark, write_table(tmp_path, "documents", DOCUMENT_SCHEMA, []))
