@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import percentage
-from rollbook.model import DEPARTMENT
+from rollbook.model import COURSE, DEPARTMENT
 from rollbook.plans.reporting import charts, measures, views
 from rollbook.plans.reporting.star import Star
 
@@ -47,9 +47,13 @@ def course_chart_rows(star: Star) -> DataFrame:
 
 
 def top_courses(star: Star, count: int = 5) -> DataFrame:
-    """The courses with the most enrollments; ties go to the smaller id."""
-    ranking = views.course_performance(star)
-    return ranking.limit(count).drop(*measures.BAND_COUNTS, "first_enrollment", "last_enrollment")
+    """The courses with the most enrollments; ties go to the smaller id.
+
+    Plain counts decide the ranking, so only the leaders' facts are shuffled for the distinct counts.
+    """
+    ranking = views.largest_first(views.course_measures(star), "total_enrollments", "course_id")
+    leaders = views.course_performance(star.leading(COURSE, ranking, count))
+    return leaders.limit(count).drop(*measures.BAND_COUNTS, "first_enrollment", "last_enrollment")
 
 
 def average_credits(star: Star) -> DataFrame:

@@ -122,6 +122,11 @@ class Star(ABC):
         """The same star with its facts computed once, for several reports that need no other attributes."""
         return _PinnedStar(self, materialize(self.facts(*attributes).select(*MEASURED_COLUMNS, *attributes), "facts"))
 
+    def leading(self, dimension: Dimension, ranking: DataFrame, count: int) -> Star:
+        """The same star with just the facts of the first ``count`` keys in ``ranking``, and no attributes."""
+        leaders = F.broadcast(ranking.limit(count).select(dimension.surrogate_key))
+        return _PinnedStar(self, self.facts().join(leaders, dimension.surrogate_key, "left_semi"))
+
 
 @dataclass(frozen=True)
 class PublishedStar(Star):
@@ -188,13 +193,13 @@ class LiveStar(Star):
 @dataclass(frozen=True)
 class _PinnedStar(Star):
     star: Star
-    stored_facts: DataFrame
+    fixed_facts: DataFrame
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self.star.dimension(dimension)
 
     def facts(self, *attributes: str) -> DataFrame:
-        return self.stored_facts.selectExpr(*MEASURED_COLUMNS, *attributes)
+        return self.fixed_facts.selectExpr(*MEASURED_COLUMNS, *attributes)
 
 
 def _columns_for(sources: Mapping[str, str], attributes: Sequence[str]) -> list[str]:

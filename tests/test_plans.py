@@ -53,3 +53,9 @@ def test_dashboard_filters_and_the_period_reach_the_scan(plan_of):
     pushed = enrollment_scans(plan_of(reporting.dashboard_filter))[0].partition("PushedFilters")[2]
     assert "EqualTo(semester,2026 Spring)" in pushed and "EqualTo(grade,B)" in pushed
     assert "LessThanOrEqual(enrollment_date,2026-12-31)" in pushed
+
+
+def test_top_courses_are_ranked_before_any_distinct_count(plan_of):
+    _, summary, ranking = plan_of(reporting.top_courses).split("TakeOrderedAndProject", 2)
+    assert "Expand" in summary and "LeftSemi" in summary
+    assert "Expand" not in ranking
