@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from rollbook.defaults import PERIOD, RUN_TIME
@@ -148,6 +149,30 @@ def test_a_file_is_taken_in_however_old_its_timestamp(spark, store, folder, tmp_
     assert_as_defined(job.catch_up(exports, store), queries.stream_enrollment_upsert, folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "history"), [(jobs.GRADING_DELAY, "grading_events"), (jobs.DAILY_ACTIVITY, "counted_changes")]
+)
+def test_a_small_batch_reads_only_the_history_near_its_ids(spark, store, folder, job, history):
+    def take_in(first, end):
+        draft = store.draft()
+        changes = spark.range(first, end).selectExpr(
+            *("id AS change_id", "'E' || id AS enrollment_id", "'I' AS op", "'' AS grade"),
+            *(f"timestamp_ntz'2026-03-01' AS {name}" for name in ("changed_at", "logged_at")),
+        )
+        job.make_sink(store, Exports(spark, folder)).update(draft, changes)
+        return draft.publish()
+
+    (part,) = take_in(100_000, 150_000).parts(history)
+    # The rows are corrupted on purpose, so that reading them fails. The statistics at the files' ends stay intact.
+    for path in Path(store.data_path(part.folder)).glob("*.parquet"):
+        with path.open("r+b") as file:
+            file.write(b"PAR1" + b"\xff" * 100)
+
+    assert take_in(200_000, 200_010).row_count(history) == 50_010
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        take_in(100_000, 100_010)
+
+
 def test_a_running_table_stays_in_few_parts_and_leaves_large_ones_alone(spark, store):
     table = RunningTable("totals", lambda rows: sum_by(["id"], ["total"], rows))
     oldest_parts = set()
