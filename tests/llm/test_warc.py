@@ -56,6 +56,8 @@ def test_a_task_that_fails_halfway_leaves_each_record_once_in_its_own_gzip_membe
         def interrupted():
             yield from batches
             if TaskContext.get().attemptNumber() == 0:
+                # A task that is killed cannot take its unfinished file away.
+                (tmp_path / "_killed.pending").write_bytes(b"half a record")
                 raise OSError("executor lost")
 
         return warc_writer._write_file(folder, interrupted())
