@@ -12,14 +12,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import CSV_RECORDS, DATE, INT, Table
+from rollbook.model import CSV_RECORDS, DATE, INT, LONG, TIME, Table
 
 # A field is wholly quoted or free of quotes. Possessive quantifiers keep the match linear on long records.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-# How typed values must be spelled. A cast alone would also take padded numbers and partial dates.
-_SPELLINGS = {INT: r"\A[+-]?[0-9]+\z", DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+# How typed values must be spelled. A cast alone would also take padded numbers and partial dates, and drop time zones.
+_INTEGER = "[+-]?[0-9]+"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_SPELLINGS = {INT: _INTEGER, LONG: _INTEGER, DATE: _DAY, TIME: f"{_DAY}[T ]{_CLOCK}"}
 
 IS_DATA_RECORD = "record_no <> 1"
 
@@ -40,7 +43,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     for position, field in enumerate(table.schema):
         value = written = _unquoted(f"get(fields, {position})")
         if field.dataType in _SPELLINGS:
-            value = F.when(written.rlike(_SPELLINGS[field.dataType]), written.try_cast(field.dataType))
+            value = F.when(written.rlike(rf"\A{_SPELLINGS[field.dataType]}\z"), written.try_cast(field.dataType))
             misfits.append(written.isNotNull() & value.isNull())
         values.append(value.alias(field.name))
 
