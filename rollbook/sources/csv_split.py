@@ -23,14 +23,14 @@ _IS_ODD = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""
 _BLOCKS_SO_FAR = "OVER (PARTITION BY block.file_name ORDER BY block.start)"
 
 
-def read_strictly(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The typed rows of a file or folder. A malformed record fails any job that uses them, naming its place."""
+def read_strictly(spark: SparkSession, path: str | list[str], table: Table) -> DataFrame:
+    """The typed rows of files or folders. A malformed record fails any job that uses them, naming its place."""
     complaint = F.format_string(f"{MALFORMED} (%s) in record %d of %s", "reason", "record_no", "file_name")
     parsed = judge_records(spark, path, table)
     return parsed.where(F.assert_true(F.isnull("reason"), complaint).isNull()).select(table.columns)
 
 
-def judge_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def judge_records(spark: SparkSession, path: str | list[str], table: Table) -> DataFrame:
     """The files' records as ``parse_records`` gives them, with the file's address as ``file_name``.
 
     Where quoting breaks, nothing after it can be told apart, so that record is the last one given of its file.
@@ -71,7 +71,7 @@ def count_records(spark: SparkSession, path: str) -> DataFrame:
     return files.agg(F.expr("if(sum(turns) % 2 = 0, sum(ends) - 1, NULL) AS source_records"))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "struct(_metadata.file_path AS file_name, _metadata.file_block_start AS start) AS block",
         "monotonically_increasing_id() AS position",
@@ -79,7 +79,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line with the ``record_no`` it belongs to, and whether it starts and ends within quotes."""
     so_far = "OVER (PARTITION BY block ORDER BY position)"
     turned = _lines(spark, path).selectExpr("*", f"{_IS_ODD} AS is_odd").selectExpr(

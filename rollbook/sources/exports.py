@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model import Table
-from rollbook.sources import csv_files, csv_split
-from rollbook.sources.arrivals import file_address
+from rollbook.sources import csv_split
+from rollbook.sources.arrivals import SOURCE_FILE, file_address
+from rollbook.sources.literals import empty_table
+from rollbook.sources.scratch import materialize
 
-# The Spark format and reader options behind each file format. ``csv-lines`` is CSV without line breaks
-# inside values, which lets the tasks of a stream share one file. Batch jobs share the files of both.
-FILE_FORMATS = {
-    "parquet": ("parquet", {}),
-    "csv": ("csv", csv_files.read_options(multiline=True)),
-    "csv-lines": ("csv", csv_files.read_options(multiline=False)),
-}
+# The ending of each format's files. ``csv-lines`` is another name for ``csv``.
+FILE_FORMATS = {"parquet": "parquet", "csv": "csv", "csv-lines": "csv"}
 
 # A backlog is worked off in batches of this size, which bounds the work that a failure can undo.
 BATCH_BYTES = 256 * 2**30
@@ -25,6 +24,19 @@ BATCH_BYTES = 256 * 2**30
 # Spark would silently pass over a file that is a week older than the newest, such as one restored from an archive.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
+# The fixed schema of Spark's binaryFile source, which opens a file only if its content is asked for.
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+@dataclass(frozen=True)
+class ExportStream:
+    """A table's arriving files. Each row of ``arrivals`` names its ``SOURCE_FILE``; ``read`` gives a batch's data."""
+
+    arrivals: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -39,7 +51,7 @@ class Exports:
             raise ValueError(f"unknown file format {self.file_format!r}; choose from {', '.join(FILE_FORMATS)}")
 
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.{FILE_FORMATS[self.file_format][0]}"
+        return f"{self.folder}/{table.name}.{FILE_FORMATS[self.file_format]}"
 
     def read(self, table: Table) -> DataFrame:
         if self.file_format == "parquet":
@@ -63,16 +75,30 @@ class Exports:
         files = self.spark.read.load([self.path(table) for table in tables], "binaryFile", recursiveFileLookup=True)
         return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
-    def stream(self, table: Table, *, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that are there and that arrive. Each row names its ``SOURCE_FILE``."""
-        kind, options = FILE_FORMATS[self.file_format]
+    def stream(self, table: Table, *, files_per_batch: int | None = None) -> ExportStream:
+        """The table as a stream of the files that are there and that arrive.
+
+        Spark only lists CSV files. Each batch of them is read as ``read`` does, so a malformed record fails it.
+        """
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+        reader, ending = self.spark.readStream.options(**limit, **_ANY_AGE), FILE_FORMATS[self.file_format]
         # A file stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
-        pattern = f"{self.folder}/{{{table.name}.{kind}}}"
-        rows = self.spark.readStream.load(pattern, kind, table.schema, **options, **limit, **_ANY_AGE)
-        return rows.select("*", file_address("_metadata.file_path"))
+        pattern, source_file = f"{self.folder}/{{{table.name}.{ending}}}", file_address("_metadata.file_path")
+        if self.file_format == "parquet":
+            rows = reader.load(pattern, "parquet", table.schema)
+            return ExportStream(rows.select("*", source_file), lambda batch: batch.drop(SOURCE_FILE))
+        files = reader.load(pattern, "binaryFile", _FILE_LISTING)
+        return ExportStream(files.select("path", source_file), partial(_read_listed_csv, table))
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """The given tables from a folder of Parquet exports, in order."""
     return [Exports(spark, folder).read(table) for table in tables]
+
+
+def _read_listed_csv(table: Table, files: DataFrame) -> DataFrame:
+    """Parse one batch's files once. Only their names are collected, which the stream has in memory anyway."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.select("path").collect()]
+    if not paths:
+        return empty_table(files.sparkSession, table.schema)
+    return materialize(csv_split.read_strictly(files.sparkSession, paths, table), "csv-batch")

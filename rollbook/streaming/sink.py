@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.sources.arrivals import SOURCE_FILE, Arrivals
+from rollbook.sources.exports import ExportStream
 from rollbook.sources.literals import empty_table
 from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.store import Draft, Release, Store
@@ -31,21 +33,21 @@ class StoreSink:
     update: Callable[[Draft, DataFrame], object]
     publish: Callable[[Draft], Release] = Draft.publish
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: ExportStream, interval: str | None = None) -> StreamingQuery:
         """Go on from the last stop. Look for files every ``interval``, or without one end when there are no more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.write_batch).trigger(**trigger)
+        writer = stream.arrivals.writeStream.foreachBatch(partial(self._write_batch, stream)).trigger(**trigger)
         return writer.start(checkpointLocation=Arrivals(self.name).checkpoint(self.store.latest()))
 
-    def catch_up(self, stream: DataFrame) -> Release:
+    def catch_up(self, stream: ExportStream) -> Release:
         """Take in all files that have arrived, and return the result."""
         self.start(stream).awaitTermination()
         if Arrivals(self.name).table not in self.store.latest():
             # No file has come yet. An empty batch ahead of the first gives readers empty tables instead of none.
-            self.write_batch(empty_table(self.store.spark, stream.schema), -1)
+            self._write_batch(stream, empty_table(self.store.spark, stream.arrivals.schema), -1)
         return self.store.latest()
 
-    def write_batch(self, rows: DataFrame, number: int) -> None:
+    def _write_batch(self, stream: ExportStream, rows: DataFrame, number: int) -> None:
         draft, taken = self.store.draft(), RunningTable(Arrivals(self.name).table)
         has_begun = taken.name in draft
         if has_begun:
@@ -55,7 +57,7 @@ class StoreSink:
             return
         taken.compact(draft)
         with scratch_scope(self.store.spark):
-            self.update(draft, rows.drop(SOURCE_FILE))
+            self.update(draft, stream.read(rows))
         self.publish(draft)
 
 
