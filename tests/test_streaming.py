@@ -173,6 +173,21 @@ def test_a_small_batch_reads_only_the_history_near_its_ids(spark, store, folder,
         take_in(100_000, 100_010)
 
 
+def test_a_small_batch_of_facts_leaves_the_stored_ones_unread(spark, store, tmp_path):
+    night = tiny_campus() | {ENROLLMENTS: [enrollment(f"E{number}") for number in range(100)]}
+    loaded = load_fact_star(Exports(spark, write_exports(tmp_path / "night", night)), store, RUN_TIME)
+    (part,) = loaded.parts(FACTS.name)
+    # The files are corrupted on purpose, so that reading them fails.
+    for path in Path(store.data_path(part.folder)).glob("*.parquet"):
+        path.write_bytes(b"\xff" * 100)
+
+    deliver(tmp_path, ENROLLMENTS, [enrollment("E100")])
+    facts = jobs.FACT_APPEND.catch_up(Exports(spark, str(tmp_path)), store)
+    assert bag(store.latest().read(FACTS.name, skip_parts=1), "enrollment_id", "enrollment_sk") == {("E100", 101): 1}
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        facts.collect()
+
+
 def test_a_running_table_stays_in_few_parts_and_leaves_large_ones_alone(spark, store):
     table = RunningTable("totals", lambda rows: sum_by(["id"], ["total"], rows))
     oldest_parts = set()
