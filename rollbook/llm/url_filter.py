@@ -34,12 +34,12 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}"
 _COUNTS = ("urls", "labelled", "bad")
 
-# A name needs one in this many of its parent's URLs, which also bounds the siblings that one task compares.
-_MOST_NAMES = 1000
-
 # Branches that stand out are merged if their shares of bad labels round to the same of this many steps.
 _RATE_STEPS = 4
 
+# The step of the branches that do not stand out.
+_ORDINARY = -1
+
 
 class UrlRule(NamedTuple):
     """Fits the URLs of ``host`` and its subdomains whose path starts with ``path``."""
@@ -135,34 +135,46 @@ def _judge_paths(paths: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Extend each path's ``template`` by the branch that its segment on this level belongs to."""
-    stepped = paths.withColumn("segment", F.get("segments", level))
-    deeper = stepped.where("segment IS NOT NULL").withColumn("urls", F.greatest("urls", "labelled"))
-    parents = deeper.groupBy("template").agg(F.expr("sum(urls) AS parent_urls"))
-    segments = lookup(sum_by(["template", "segment"], _COUNTS, deeper), Lookup(parents, "template"), profile=deeper)
-    is_name = (F.col("urls") >= settings.min_urls) & (F.col("urls") * _MOST_NAMES >= F.col("parent_urls"))
-    generalised = segments.withColumn("segment", F.when(is_name, F.col("segment")).otherwise("*"))
-    branches = sum_by(["template", "segment"], _COUNTS, generalised)
-    merged = materialize(_merge_similar(branches, settings), "url-branches")
-
-    branch = F.expr("if(segment IS NULL, NULL, coalesce(branch_of[segment], branch_of['*']))")
-    found = lookup(stepped, Lookup(merged, "template", "left"))
-    return found.withColumn("template", F.concat_ws("/", "template", branch)).select(paths.columns)
-
-
-def _merge_similar(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each parent ``template``, the map ``branch_of`` from its segments to their merged branches."""
-    siblings = "OVER (PARTITION BY template)"
-    pooled = branches.selectExpr(
-        "*",
-        f"try_divide(sum(bad) {siblings}, sum(labelled) {siblings}) AS rate",
-        f"try_divide(labelled, sum(labelled) {siblings}) AS share",
+    steps = paths.withColumns({"parent": F.col("template"), "segment": F.get("segments", level)})
+    found = _with_branches(steps.where("segment IS NOT NULL"), settings)
+    extended = found.withColumn("template", F.concat_ws("/", "template", "branch")).select(paths.columns)
+    return extended.unionByName(steps.where("segment IS NULL").select(paths.columns))
+
+
+def _with_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Add the ``branch`` that each ``segment`` belongs to, and the ``names`` of all branches of its ``parent``."""
+    segments = sum_by(["parent", "segment"], _COUNTS, steps.withColumn("urls", F.greatest("urls", "labelled")))
+    generalised = segments.withColumn("segment", F.expr(f"if(urls >= {settings.min_urls}, segment, '*')"))
+    branches = materialize(sum_by(["parent", "segment"], _COUNTS, generalised), "url-branches")
+    graded = materialize(_grade(branches, settings), "url-grades")
+
+    node = F.concat_ws("/", "parent", "segment")
+    grades = Lookup(graded.select(node.alias("node"), "step"), "node", "left")
+    found = lookup(steps.withColumn("node", node), grades, Lookup(_merge_similar(graded), "parent"))
+    return found.withColumn("branch", F.expr("names[coalesce(step, wildcard_step)]"))
+
+
+def _grade(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``step`` of each ``segment``. The totals of its ``parent`` are joined on, so siblings need not meet."""
+    parents = branches.groupBy("parent").agg(
+        F.expr("sum(labelled) AS parent_labelled"), F.expr("try_divide(sum(bad), sum(labelled)) AS rate")
     )
+    share = F.try_divide("labelled", "parent_labelled")
+    pooled = lookup(branches, Lookup(parents, "parent")).withColumn("share", share)
     # The two-proportion test of a branch against all of its siblings together.
     variance = "labelled * rate * (1 - rate) * (1 - share)"
     stands_out = f"share < 1 AND pow(bad - labelled * rate, 2) > {settings.critical_z**2}D * {variance}"
-    graded = pooled.selectExpr("*", f"if({stands_out}, round({_RATE_STEPS} * bad / labelled), NULL) AS step")
-    alike = "OVER (PARTITION BY template, step)"
-    bounded = graded.selectExpr("*", f"min(segment) {alike} AS low", f"max(segment) {alike} AS high")
-    name = "CASE WHEN low = high THEN low WHEN step IS NULL THEN '*' ELSE concat('{', low, '..', high, '}') END"
-    entries = f"collect_list(struct(segment, {name}))"
-    return bounded.groupBy("template").agg(F.expr(f"map_from_entries({entries}) AS branch_of"))
+    step = f"if({stands_out}, int(round({_RATE_STEPS} * bad / labelled)), {_ORDINARY}) AS step"
+    return pooled.selectExpr("parent", "segment", step)
+
+
+def _merge_similar(graded: DataFrame) -> DataFrame:
+    """For each ``parent``, the ``names`` of its merged branches by step, and the ``wildcard_step`` of rare segments."""
+    alike = graded.groupBy("parent", "step").agg(
+        F.expr("min(segment) AS low"), F.expr("max(segment) AS high"), F.expr("any(segment = '*') AS has_wildcard")
+    )
+    several = f"if(step = {_ORDINARY}, '*', concat('{{', low, '..', high, '}}'))"
+    return alike.groupBy("parent").agg(
+        F.expr(f"map_from_entries(collect_list(struct(step, if(low = high, low, {several})))) AS names"),
+        F.expr("max(step) FILTER (WHERE has_wildcard) AS wildcard_step"),
+    )

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -79,6 +80,26 @@ def test_no_labels_allow_and_a_rule_overrides_the_tree(judged):
     assert bag(judged.where("host = 'spam.com'"), "purity > 0.8", "rule", "verdict") == {(True, "com/", ALLOW): 40}
 
 
+def learned_from(spark, sites: list[tuple]) -> Counter:
+    labels = frame(spark, "url string, is_bad boolean", sites)
+    return bag(judge_urls(labels.select("url"), labels), "template", "verdict")
+
+
+def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
+    sites = [*section("big.org/news/{number}", 21_000, False), *section("big.org/casino/{number}", 20, True)]
+    assert learned_from(spark, [*sites, *section("big.org/{slug}/{number}", 60, False)]) == {
+        ("big.org/news/{n}", ALLOW): 21_000,
+        ("big.org/casino/{n}", BLOCK): 20,
+        ("big.org/*/{n}", ALLOW): 60,
+    }
+
+
+def test_a_bad_section_is_singled_out_among_very_many_of_its_size(shuffling):
+    shops = map("".join, product("mnopqrstuvw", repeat=3))
+    sites = [(f"https://mall.org/{shop}/{number}", shop == "pop") for shop in shops for number in range(8)]
+    assert learned_from(shuffling, sites) == {("mall.org/*/{n}", ALLOW): 10_640, ("mall.org/pop/{n}", BLOCK): 8}
+
+
 def test_of_equally_long_rules_the_blocking_one_wins(spark):
     pages, labels = frame(spark, "url string", [("x://a.org/",)]), frame(spark, "url string, is_bad boolean", [])
     assert judge_urls(pages, labels, [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "org")]).first().verdict == BLOCK
