@@ -5,6 +5,9 @@ form an alignment, which pairs each slot of the item with the value that fills i
 new parameters renames consistently: one value always becomes the same other value. Text that merely has the same
 shape does not, and its alignment is discarded. What the remaining alignments cover of an item decides.
 
+Both sides are also read as plain words, without slots. So a word-for-word window always counts, even where a word
+next to it runs into one of its names, or the text around it is renamed inconsistently.
+
 Documents are scanned once, and only their matching windows are stored or shuffled.
 """
 
@@ -79,7 +82,7 @@ def _findings(rows: DataFrame, benchmark: DataFrame, settings: MatchSettings) ->
         _item_windows(benchmark, settings), "benchmark-windows", total=F.count("*"), widths=F.collect_set("width")
     )
     widths = F.explode(F.lit(sorted(measured["widths"]) or [settings.window]))
-    windows = _windows(with_template(rows.select("row_key", "original.text")).withColumn("width", widths))
+    windows = _windows(_readings(with_template(rows.select("row_key", "original.text"))).withColumn("width", widths))
     wanted = index.select("shape", "required_values").distinct()
     if measured["total"] <= MAX_BROADCAST_WINDOWS:
         hits = plain_lookup(windows, Lookup(F.broadcast(wanted), "shape", "left_semi", _VALUES_FIT))
@@ -94,18 +97,25 @@ def _findings(rows: DataFrame, benchmark: DataFrame, settings: MatchSettings) ->
     return materialize(items.where(is_enough).groupBy("row_key").agg(item_ids, best), "contaminated")
 
 
+def _readings(templates: DataFrame) -> DataFrame:
+    """Each text as it is and once more, marked ``is_plain``, with every word a token that fills no slot."""
+    plain = {"tokens": "words", "template": "transform(words, w -> xxhash64(w))", "bounds": "sequence(0, size(words))"}
+    chosen = {name: F.expr(f"if(is_plain, {value}, {name})") for name, value in plain.items()}
+    return templates.withColumn("is_plain", F.explode(F.lit([False, True]))).withColumns(chosen).drop("words")
+
+
 def _windows(templates: DataFrame) -> DataFrame:
     """Every stretch of ``width`` tokens: its ``start``, its template's hash as ``shape``, and the tokens ``found``."""
     starts = templates.selectExpr("*", "explode(sequence(1, greatest(size(template) - width + 1, 1))) AS start")
     return starts.selectExpr(
-        "*", "xxhash64(slice(template, start, width)) AS shape", "slice(tokens, start, width) AS found"
+        "*", "xxhash64(is_plain, slice(template, start, width)) AS shape", "slice(tokens, start, width) AS found"
     )
 
 
 def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The items' windows, once with names as slots and once with names as words, for copies in another case."""
+    """The items' windows: plain, with names as slots, and with names as words, for copies in another case."""
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
-    readings = with_template(items).unionByName(with_template(items, mask_names=False))
+    readings = _readings(with_template(items).unionByName(with_template(items, mask_names=False)))
     # A filter on the length would be pushed below the template, and would then build it anew for every word.
     widths = f"if(item_tokens < {settings.min_item_tokens}, array(), array(least(size(tokens), {settings.window})))"
     sized = readings.withColumn("item_tokens", F.array_max("bounds")).withColumn("width", F.explode(F.expr(widths)))
@@ -113,7 +123,7 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     says_little = f"2 * size(array_compact(slots)) > width OR width < {settings.min_item_tokens}"
     windows = _windows(sized).withColumn("slots", F.expr(slots))
     return windows.selectExpr(
-        *("item_id", "item_hash", "item_tokens", "start AS item_start", "width", "shape", "slots"),
+        *("item_id", "item_hash", "item_tokens", "is_plain", "start AS item_start", "width", "shape", "slots"),
         "sequence(bounds[start - 1] + 1, bounds[start + width - 1]) AS item_places",
         f"if({says_little}, xxhash64(found), NULL) AS required_values",
     ).distinct()
@@ -123,16 +133,23 @@ def _coverage(matches: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per document and item, what its consistent alignments cover. Every set gathered here is bounded by the item."""
     pair = ("row_key", "item_id", "item_hash", "item_tokens")
     tokens = matches.selectExpr(
-        *pair, "start - item_start AS shift", "inline(arrays_zip(item_places, slots, found)) AS (place, slot, filler)"
+        *pair,
+        "is_plain",
+        "start - item_start AS shift",
+        "inline(arrays_zip(item_places, slots, found)) AS (place, slot, filler)",
     ).withColumns({side: referent(F.col(side)) for side in ("slot", "filler")})
-    alignments = tokens.groupBy(*pair, "shift").agg(
+    alignments = tokens.groupBy(*pair, "is_plain", "shift").agg(
         F.expr("collect_set(place) AS places"),
         F.expr("collect_set(struct(slot, filler)) FILTER (WHERE slot IS NOT NULL) AS bindings"),
     )
     covered = alignments.where(_is_consistent(F.col("bindings"), settings)).selectExpr(
         *pair, "size(filter(bindings, b -> b.slot <> b.filler)) AS changed", "explode(places) AS place"
     )
-    counts = (F.expr("size(collect_set(place)) AS matched_tokens"), F.expr("max(changed) AS changed_slots"))
+    is_copy = "size(collect_set(place) FILTER (WHERE changed = 0)) = size(collect_set(place))"
+    counts = (
+        F.expr("size(collect_set(place)) AS matched_tokens"),
+        F.expr(f"if({is_copy}, 0, max(changed)) AS changed_slots"),
+    )
     return covered.groupBy(*pair).agg(*counts).withColumn("item_share", F.expr("matched_tokens / item_tokens"))
 
 

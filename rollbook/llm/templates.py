@@ -40,7 +40,8 @@ def with_template(rows: DataFrame, *, mask_names: bool = True) -> DataFrame:
     """Replace ``text`` by two arrays with an element per token: its case-folded ``tokens`` and their ``template``.
 
     The template holds the hash of each token's placeholder, or that of the token itself if it fills no slot. A third
-    array, ``bounds``, has the number of words before each token and before the end.
+    array, ``bounds``, has the number of words before each token and before the end. ``words`` has the case-folded
+    words one by one.
     """
 
     def canonical(written: Column, folded: Column) -> Column:
@@ -60,7 +61,8 @@ def with_template(rows: DataFrame, *, mask_names: bool = True) -> DataFrame:
         .withColumn("firsts", F.expr("slice(bounds, 1, size(bounds) - 1)"))
         .withColumn("tokens", F.transform("firsts", _token_from))
         .withColumn("template", F.expr("transform(firsts, place -> codes[place])"))
-        .drop("text", "written", "folded", "codes", "firsts")
+        .withColumnRenamed("folded", "words")
+        .drop("text", "written", "codes", "firsts")
     )
 
 

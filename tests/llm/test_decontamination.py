@@ -84,6 +84,24 @@ def test_a_finding_tells_how_many_slots_were_changed(found):
     assert (described[10], described[11], described[30]) == ((1, 0), (1, 5), (0, 0))
 
 
+def findings(spark, items: list[str], texts: list[str]) -> list[tuple]:
+    rows = documents(spark, [Document(number, text) for number, text in enumerate(texts)])
+    judged = sorted(find_contamination(rows, benchmark(spark, list(enumerate(items)))).collect())
+    return [(row.item_ids, row.item_share, row.changed_slots) for row in judged]
+
+
+def test_exact_copies_are_found_whatever_words_adjoin_them(spark):
+    apples = "Tom has 12 apples and gives 5 of them to a friend. How many apples does Tom have left?"
+    items = [apples, "Who is Vera Lune?", "Ada May asks why Ada sings"]
+    expected = {
+        f"Question: {apples}": ([0], 1, 0),
+        apples.replace("does Tom", "does Sue"): ([0], 16 / 19, 0),
+        f"{items[1]} Answer: nobody": ([1], 1, 0),
+        f"Exam Question: {items[2]}": ([2], 1, 0),
+    }
+    assert findings(spark, items, list(expected)) == list(expected.values())
+
+
 def test_a_benchmark_too_large_to_broadcast_drops_the_same_documents(shuffling, found, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 0)
     rows = documents(shuffling, [*corpus(), Document(None, ORIGINAL), Document(9007, ORIGINAL)])
