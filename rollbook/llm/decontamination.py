@@ -3,7 +3,8 @@
 Items and documents are turned into templates, and their windows are joined by hash. Matches at the same offset
 form an alignment, which pairs each slot of the item with the value that fills it in the document. A question with
 new parameters renames consistently: one value always becomes the same other value. Text that merely has the same
-shape does not, and its alignment is discarded. What the remaining alignments cover of an item decides.
+shape does not, and its alignment is discarded. So is one that has almost no literal words in all, such as a row of
+numbers. What the remaining alignments cover of an item decides.
 
 Both sides are also read as plain words, without slots. So a word-for-word window always counts, even where a word
 next to it runs into one of its names, or the text around it is renamed inconsistently.
@@ -23,12 +24,9 @@ from rollbook.llm.templates import referent, with_template
 from rollbook.operators.lookup import Lookup, lookup, plain_lookup
 from rollbook.sources.scratch import materialize, materialize_measured
 
-# Up to this many benchmark windows are broadcast, as two hashes each. A larger benchmark is joined by a shuffle.
+# Up to this many benchmark windows are broadcast, as one hash each. A larger benchmark is joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 4_000_000
 
-# A window that is mostly slots, such as a row of numbers, is evidence only with the item's own values in them.
-_VALUES_FIT = "required_values IS NULL OR required_values = xxhash64(found)"
-
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -36,6 +34,7 @@ class MatchSettings:
 
     An item shorter than ``window`` must match whole, and one under ``min_item_tokens`` is too short to be evidence.
     A name or number of several words takes one place in a window, but otherwise counts as that many tokens.
+    Over its whole length, an alignment needs as many literal words as fill half a window.
     """
 
     window: int = 8
@@ -79,18 +78,25 @@ def drop_contaminated(
 
 def _findings(rows: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     index, measured = materialize_measured(
-        _item_windows(benchmark, settings), "benchmark-windows", total=F.count("*"), widths=F.collect_set("width")
+        _item_windows(benchmark, settings),
+        "benchmark-windows",
+        total=F.count("*"),
+        bare=F.count_if("is_bare"),
+        widths=F.collect_set("width"),
     )
     widths = F.explode(F.lit(sorted(measured["widths"]) or [settings.window]))
     windows = _windows(_readings(with_template(rows.select("row_key", "original.text"))).withColumn("width", widths))
-    wanted = index.select("shape", "required_values").distinct()
+    wanted = index.select("shape").distinct()
     if measured["total"] <= MAX_BROADCAST_WINDOWS:
-        hits = plain_lookup(windows, Lookup(F.broadcast(wanted), "shape", "left_semi", _VALUES_FIT))
+        hits = plain_lookup(windows, Lookup(F.broadcast(wanted), "shape", "left_semi"))
     else:
-        hits = lookup(windows, Lookup(wanted, "shape", "left_semi", _VALUES_FIT))
+        hits = lookup(windows, Lookup(wanted, "shape", "left_semi"))
     stored = materialize(hits.select("row_key", "start", "shape", "found"), "benchmark-hits")
 
-    items = _coverage(lookup(stored, Lookup(index, "shape", condition=_VALUES_FIT)), settings)
+    matches = lookup(stored, Lookup(index.where("NOT is_bare"), "shape"))
+    if measured["bare"]:
+        matches = matches.unionByName(_bare_matches(matches, stored, index.where("is_bare")))
+    items = _coverage(matches, settings)
     is_enough = (F.col("matched_tokens") >= settings.enough_tokens) | (F.col("item_share") >= settings.enough_share)
     item_ids = F.expr("sort_array(collect_set(item_id)) AS item_ids")
     best = F.expr("max(struct(matched_tokens, item_share, -changed_slots AS sameness, changed_slots)) AS best")
@@ -117,32 +123,45 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
     readings = _readings(with_template(items).unionByName(with_template(items, mask_names=False)))
     # A filter on the length would be pushed below the template, and would then build it anew for every word.
-    widths = f"if(item_tokens < {settings.min_item_tokens}, array(), array(least(size(tokens), {settings.window})))"
+    widths = f"if(size(tokens) < {settings.min_item_tokens}, array(), array(least(size(tokens), {settings.window})))"
     sized = readings.withColumn("item_tokens", F.array_max("bounds")).withColumn("width", F.explode(F.expr(widths)))
     slots = "zip_with(slice(template, start, width), found, (code, token) -> if(code = xxhash64(token), NULL, token))"
-    says_little = f"2 * size(array_compact(slots)) > width OR width < {settings.min_item_tokens}"
     windows = _windows(sized).withColumn("slots", F.expr(slots))
     return windows.selectExpr(
         *("item_id", "item_hash", "item_tokens", "is_plain", "start AS item_start", "width", "shape", "slots"),
         "sequence(bounds[start - 1] + 1, bounds[start + width - 1]) AS item_places",
-        f"if({says_little}, xxhash64(found), NULL) AS required_values",
+        "transform(slots, (slot, offset) -> if(slot IS NULL, bounds[start + offset], NULL)) AS literal_places",
+        "size(array_compact(slots)) = width AS is_bare",
     ).distinct()
 
 
+def _bare_matches(matches: DataFrame, hits: DataFrame, bare: DataFrame) -> DataFrame:
+    """The matches of the ``bare`` windows, which hold only slots, within the alignments of the other ``matches``.
+
+    No other alignment has a literal word, so there is no need to pair every row of numbers with every other.
+    """
+    anchors = matches.where("NOT is_plain").selectExpr("row_key", "item_hash", "start - item_start AS shift")
+    expected = lookup(materialize(anchors.distinct(), "benchmark-alignments"), Lookup(bare, "item_hash"))
+    placed = expected.withColumn("start", F.expr("item_start + shift")).drop("shift")
+    return placed.join(hits, ["row_key", "start", "shape"])
+
+
 def _coverage(matches: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per document and item, what its consistent alignments cover. Every set gathered here is bounded by the item."""
     pair = ("row_key", "item_id", "item_hash", "item_tokens")
     tokens = matches.selectExpr(
         *pair,
         "is_plain",
+        "width",
         "start - item_start AS shift",
-        "inline(arrays_zip(item_places, slots, found)) AS (place, slot, filler)",
+        "inline(arrays_zip(item_places, literal_places, slots, found)) AS (place, literal_place, slot, filler)",
     ).withColumns({side: referent(F.col(side)) for side in ("slot", "filler")})
     alignments = tokens.groupBy(*pair, "is_plain", "shift").agg(
         F.expr("collect_set(place) AS places"),
+        F.expr("2 * size(collect_set(literal_place)) >= min(width) AS says_enough"),
         F.expr("collect_set(struct(slot, filler)) FILTER (WHERE slot IS NOT NULL) AS bindings"),
     )
-    covered = alignments.where(_is_consistent(F.col("bindings"), settings)).selectExpr(
+    covered = alignments.where(F.col("says_enough") & _is_consistent(F.col("bindings"), settings)).selectExpr(
         *pair, "size(filter(bindings, b -> b.slot <> b.filler)) AS changed", "explode(places) AS place"
     )
     is_copy = "size(collect_set(place) FILTER (WHERE changed = 0)) = size(collect_set(place))"

@@ -102,6 +102,23 @@ def test_exact_copies_are_found_whatever_words_adjoin_them(spark):
     assert findings(spark, items, list(expected)) == list(expected.values())
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    def numbers(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 30)))
+
+    race = "{} drives {} miles in {} hours and {} drives {} miles in {} hours. Who is faster?"
+    items = [race.format("Tom", 60, 2, "Ann", 90, 3), f"What is the mean of {numbers(100)}?"]
+    expected = {
+        race.format("Tom", 40, 5, "Ann", 70, 4): ([0], 1, 4),
+        race.format("Li Na", 40, 5, "Olek", 70, 4): ([0], 1, 6),
+        race.format("Bo", 7, 7, "Bo", 7, 7): ([], 0, 0),
+        f"What is the mean of {numbers(200)}?": ([1], 1, 30),
+        f"a table of {numbers(200)}": ([], 0, 0),
+        f"rows {numbers(100)}": ([1], 30 / 35, 0),
+    }
+    assert findings(spark, items, list(expected)) == list(expected.values())
+
+
 def test_a_benchmark_too_large_to_broadcast_drops_the_same_documents(shuffling, found, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 0)
     rows = documents(shuffling, [*corpus(), Document(None, ORIGINAL), Document(9007, ORIGINAL)])
