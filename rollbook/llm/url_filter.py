@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.rows import packed, unpacked
 from rollbook.llm.text import lower_ascii, or_empty
-from rollbook.operators.lookup import Lookup, lookup
-from rollbook.operators.rows import sum_by
+from rollbook.operators.lookup import Lookup, lookup, plain_lookup
+from rollbook.operators.rows import sum_by, union_all
 from rollbook.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -55,10 +55,10 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A name needs ``min_urls``. On level ``max_depth``, the whole rest of a path counts as a single segment."""
+    """A name needs ``min_urls``. If a ``max_depth`` is given, the rest of a path is one segment on that level."""
 
     min_urls: int = 3
-    max_depth: int = 6
+    max_depth: int | None = None
     critical_z: float = 2.58
     prior_labels: float = 4.0
     block_purity: float = 0.6
@@ -115,15 +115,20 @@ def _best_rule(rules: Sequence[UrlRule]) -> Column:
 
 def _judge_paths(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """Each ``place`` with its ``template`` and that template's ``purity`` and ``is_blocked``."""
+    parts = F.split("place", "/", -1 if settings.max_depth is None else settings.max_depth + 1)
+    unfinished = F.expr("count_if(size(rest) > 0)")
     paths, totals = materialize_measured(
-        paths.withColumn("segments", F.split("place", "/", settings.max_depth + 1)),
+        paths.withColumns({"template": parts[0], "rest": F.slice(parts, 2, F.size(parts))}),
         "url-paths",
-        depth=F.expr("coalesce(max(size(segments)), 0)"),
+        unfinished=unfinished,
         bad_share=F.expr("coalesce(try_divide(sum(bad), sum(labelled)), 0)"),
     )
-    paths = paths.withColumn("template", F.col("segments")[0])
-    for level in range(1, totals["depth"]):
-        paths = materialize(_descend(paths, level, settings), "url-paths")
+    passes, left = [paths], totals
+    while left["unfinished"]:
+        deeper = _descend(paths.where("size(rest) > 0"), settings)
+        paths, left = materialize_measured(deeper, "url-paths", unfinished=unfinished)
+        passes.append(paths)
+    paths = union_all(passes).where("size(rest) = 0")
 
     purity = (F.col("bad") + settings.prior_labels * totals["bad_share"]) / (F.col("labelled") + settings.prior_labels)
     is_blocked = (F.col("labelled") > 0) & (purity >= settings.block_purity)
@@ -133,12 +138,26 @@ def _judge_paths(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     return materialize(lookup(paths.select("place", "template"), Lookup(templates, "template")), "url-templates")
 
 
-def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each path's ``template`` by the branch that its segment on this level belongs to."""
-    steps = paths.withColumns({"parent": F.col("template"), "segment": F.get("segments", level)})
-    found = _with_branches(steps.where("segment IS NOT NULL"), settings)
-    extended = found.withColumn("template", F.concat_ws("/", "template", "branch")).select(paths.columns)
-    return extended.unionByName(steps.where("segment IS NULL").select(paths.columns))
+def _descend(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from each path's ``rest`` to its ``template``, as branches, up to and including the next fork.
+
+    Until a template forks, its paths are siblings on every level. So all levels are tested at once, and the number
+    of passes follows the forks on a path rather than its length.
+    """
+    # Digests stand for paths and templates, which would otherwise be copied for each of their segments.
+    hashed = paths.withColumns({"path_key": F.unhex(F.sha2("place", 256)), "stem": F.sha2("template", 256)})
+    steps = hashed.selectExpr("path_key", "stem", *_COUNTS, "posexplode(rest) AS (level, segment)")
+    found = _with_branches(steps.withColumn("parent", F.concat_ws("/", "stem", "level")), settings)
+    routes = found.groupBy("path_key").agg(
+        F.expr("sort_array(collect_list(struct(level, branch))).branch AS route"),
+        F.expr("int(coalesce(min(level + 1) FILTER (WHERE size(names) > 1), count(*))) AS taken"),
+    )
+    return plain_lookup(hashed, Lookup(routes.hint("merge"), "path_key")).selectExpr(
+        "place",
+        *_COUNTS,
+        "concat_ws('/', template, slice(route, 1, taken)) AS template",
+        "slice(rest, taken + 1, size(rest)) AS rest",
+    )
 
 
 def _with_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -100,6 +100,23 @@ def test_a_bad_section_is_singled_out_among_very_many_of_its_size(shuffling):
     assert learned_from(shuffling, sites) == {("mall.org/*/{n}", ALLOW): 10_640, ("mall.org/pop/{n}", BLOCK): 8}
 
 
+@pytest.mark.parametrize("depth", [5, 2_000])
+def test_sections_are_told_apart_at_any_depth(spark, depth):
+    stem = "deep.org" + "/a" * depth
+    sites = [*section(stem + "/ads/{slug}", 20, True), *section(stem + "/posts/{slug}", 40, False)]
+    assert learned_from(spark, sites) == {(f"{stem}/ads/*", BLOCK): 20, (f"{stem}/posts/*", ALLOW): 40}
+
+
+def test_below_a_fork_each_branch_is_judged_by_its_own_labels(spark):
+    sections = {"x/p": (60, True), "x/q": (20, False), "y/p": (60, False), "y/q": (20, True)}
+    sites = [row for path, kind in sections.items() for row in section(f"forks.org/a/{path}/{{number}}", *kind)]
+    assert learned_from(spark, [*sites, ("https://forks.org/a", None), ("https://forks.org", None)]) == {
+        **{(f"forks.org/a/{path}/{{n}}", BLOCK if bad else ALLOW): count for path, (count, bad) in sections.items()},
+        ("forks.org/a", ALLOW): 1,
+        ("forks.org", ALLOW): 1,
+    }
+
+
 def test_of_equally_long_rules_the_blocking_one_wins(spark):
     pages, labels = frame(spark, "url string", [("x://a.org/",)]), frame(spark, "url string, is_bad boolean", [])
     assert judge_urls(pages, labels, [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "org")]).first().verdict == BLOCK
