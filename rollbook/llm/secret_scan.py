@@ -50,6 +50,8 @@ ENTROPY = "entropy"
 
 CHARACTER_CLASSES = (
     CharacterClass(ascii_letters + digits + "+/_-", 24, 4.0),
+    # For keys that do not fill the window above. Both ask for about 7/8 of the entropy that their window can hold.
+    CharacterClass(ascii_letters + digits + "+/_-", 20, 3.8),
     CharacterClass(ascii_uppercase + digits, 20, 3.5),
     CharacterClass(hexdigits, 24, 3.1),
 )

@@ -85,6 +85,14 @@ def test_nearly_all_random_keys_are_found(spark, alphabet):
     assert found.count() >= 194
 
 
+@pytest.mark.parametrize("length", [20, 21, 22, 23])
+def test_short_mixed_case_keys_are_found(spark, length):
+    chance = random.Random(3)
+    rows = [Document(number, f"use {''.join(chance.choices(ALPHABETS[0], k=length))}== here") for number in range(200)]
+    found = spans_by_id(find_secrets(documents(spark, rows)))
+    assert sum(("entropy", 4, 4 + length) in spans for _, spans in found) >= 180
+
+
 def test_the_allow_list_spares_harmless_strings_but_no_base_match(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-9f6614c74ab0",
