@@ -24,7 +24,7 @@ from rollbook.llm.text import or_empty
 
 
 class Pattern(NamedTuple):
-    """The secret is the given ``group``, which must end the match, if it has at least ``min_length`` characters."""
+    """A whole match is a span, provided that its ``group`` has at least ``min_length`` characters."""
 
     kind: str
     regex: str
@@ -74,7 +74,7 @@ def find_secrets(
 
     Positions count code points from 0, and the end is exclusive. Spans of one kind do not overlap. They are ordered
     by start, and ties by the order of the kinds. A candidate in which a regular expression of ``allow_list`` finds
-    a match is passed over; that never suppresses a base pattern.
+    a match is passed over; that never suppresses a base pattern. An assignment spans its keyword and its value.
 
     Null and empty texts have no spans, and long ones are scanned whole. Each repeated row gives a row, a null id
     stays null, other columns are ignored, and no rows give no rows.
@@ -91,10 +91,11 @@ def find_secrets(
     for name, each in zip(symbols, classes):
         looks_random |= _has_random_window(F.col(name), each)
 
-    length = F.when(looks_random, F.length(match))
+    is_secret = looks_random
     for each in BASE_PATTERNS:
-        found = F.length(F.regexp_extract(match, each.regex, each.group))
-        length = length.when((kind == each.kind) & (found >= each.min_length), found)
+        value = F.regexp_extract(match, each.regex, each.group)
+        is_secret |= (kind == each.kind) & (F.length(value) >= each.min_length)
+    length = F.when(is_secret, F.length(match))
 
     judged = _matches(keyed(documents), patterns).withColumns(symbols).withColumn("length", length)
     measured = judged.select("row_key", "doc_id", "rank", "kind", "number", "advance", "length").repartition("row_key")

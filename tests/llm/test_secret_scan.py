@@ -25,7 +25,7 @@ ALPHABETS = (ascii_letters + digits + "+/", ascii_uppercase + digits, digits + "
 
 def base_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in BASE
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -103,7 +103,15 @@ def test_the_allow_list_spares_harmless_strings_but_no_base_match(spark):
     ]
     assert sum(bool(all_spans(text)) for text in harmless) >= 4
     rows = [Document(0, " ".join(harmless)), Document(1, f"token={harmless[-1]}")]
-    assert spans_by_id(find_secrets(documents(spark, rows))) == {(0, ()): 1, (1, (("assign", 6, 38),)): 1}
+    assert spans_by_id(find_secrets(documents(spark, rows))) == {(0, ()): 1, (1, (("assign", 0, 38),)): 1}
+
+
+def test_an_assignment_spans_its_whole_match_if_the_value_is_long_enough(spark):
+    rows = [Document(0, f'😀 API_key = "{"a" * 32}"'), Document(1, "password = 1234567")]
+    assert spans_by_id(find_secrets(documents(spark, rows))) == {
+        (0, (("assign", 2, 45), ("hex", 13, 45))): 1,
+        (1, ()): 1,
+    }
 
 
 def test_no_documents_give_no_rows(spark):
