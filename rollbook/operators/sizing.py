@@ -4,6 +4,8 @@ They use the optimizer's estimate, which starts from the compressed sizes of the
 filters or groupings and assumes the worst of joins, but does not see rows being exploded.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.scratch import materialize
@@ -21,6 +23,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to give each about ``per_task`` of the ``amount`` at most, and to use every core."""
+    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 def store_if_costly(rows: DataFrame, label: str) -> DataFrame:
     """For rows that will be read more than once: store them, unless their input is too small for that to pay."""
     return rows if fits_broadcast(rows) else materialize(rows, label)

@@ -7,6 +7,9 @@ Pairing every student's courses would cost the square of the longest course list
   course. So each course is left out of its n - 1 longest lists, which are only checked against the pairs that the
   rest bring up.
 * Other long lists are cut into blocks, and each pair of blocks is a small group of its own.
+
+Spark sizes tasks by the bytes they read, which says little about the pairs they make. So the pairs are counted first,
+and the lists are shared among as many tasks as that number needs.
 """
 
 from __future__ import annotations
@@ -17,13 +20,19 @@ from pyspark.sql import functions as F
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import sum_by
+from rollbook.operators.sizing import tasks_for
 from rollbook.session import run_concurrently
 from rollbook.sources.scratch import materialize, materialize_measured
 
+_ROWS_PER_TASK = 500_000
+_PAIRS_PER_TASK = 2_000_000
+
 
 def course_pairs(enrollments: DataFrame, min_shared: int = 5, block_size: int = 512) -> DataFrame:
     """Each pair with at least ``min_shared`` students, both courses' sizes, and the share of the smaller one."""
-    taken = materialize(enrollments.select("student_id", "course_id", "semester").dropna().distinct(), "courses-taken")
+    combinations = enrollments.select("student_id", "course_id", "semester").dropna().distinct()
+    taken, counted = materialize_measured(combinations, "courses-taken", total=F.count("*"))
+    tasks = tasks_for(taken.sparkSession, counted["total"], _ROWS_PER_TASK)
     sizes = taken.groupBy("course_id").agg(F.expr("count(DISTINCT student_id) AS students"))
     lists = taken.groupBy("student_id").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
     courses, (long_lists, found) = run_concurrently(
@@ -43,14 +52,14 @@ def course_pairs(enrollments: DataFrame, min_shared: int = 5, block_size: int =
         longest = materialize(ranked.where(F.col("rank") < min_shared).select("code", "student_id"), "longest-lists")
         paired = listed.where("blocks IS NULL").unionByName(in_long_lists.join(longest, longest.columns, "left_anti"))
         set_aside = in_long_lists.join(longest, longest.columns, "left_semi")
-        shared = _add_students(materialize(_count_pairs(paired), "candidate-pairs"), set_aside, in_long_lists)
+        shared = _add_students(materialize(_count_pairs(paired, tasks), "candidate-pairs"), set_aside, in_long_lists)
     else:
-        shared = _count_pairs(listed)
+        shared = _count_pairs(listed, tasks)
     return _describe(materialize(shared.where(F.col("shared_students") >= min_shared), "course-pairs"), courses)
 
 
-def _count_pairs(coded: DataFrame) -> DataFrame:
-    """The students per pair of course codes ``one`` < ``other``."""
+def _count_pairs(coded: DataFrame, tasks: int) -> DataFrame:
+    """The students per pair of course codes ``one`` < ``other``. So many ``tasks`` gather the course lists."""
 
     def block_of(code: str) -> str:
         return f"pmod(hash({code}), blocks)"
@@ -61,17 +70,23 @@ def _count_pairs(coded: DataFrame) -> DataFrame:
     cell = ["student_id", "blocks", "low", "high"]
     baskets = (
         copies.selectExpr("*", "least(own, partner) AS low", "greatest(own, partner) AS high")
-        .repartition(*cell)
+        .repartition(tasks, *cell)
         .groupBy(*cell, "semester")
         .agg(F.expr("collect_list(code) AS codes"))
+        .where("size(codes) > 1")
+        .groupBy(*cell)
+        .agg(F.expr("collect_list(codes) AS semesters"), F.expr("sum(size(codes) * (size(codes) - 1L) div 2) AS pairs"))
     )
+    stored, work = materialize_measured(baskets.drop("student_id"), "course-lists", pairs=F.sum("pairs"))
+    # A pair meets in the same cell in every semester, so its student is counted once within a single row.
+    partners = "array_distinct(flatten(filter(semesters, codes -> array_contains(codes, one))))"
     pairs = (
-        baskets.selectExpr(*cell, "codes", "explode(codes) AS one")
-        .selectExpr(*cell, "one", "explode(codes) AS other")
+        stored.repartition(tasks_for(coded.sparkSession, work["pairs"] or 0, _PAIRS_PER_TASK))
+        .selectExpr("*", "explode(array_distinct(flatten(semesters))) AS one")
+        .selectExpr("blocks", "low", "high", "one", f"explode({partners}) AS other")
         .where(f"one < other AND (low = high OR {block_of('one')} <> {block_of('other')})")
     )
-    # A pair meets in the same cell in every semester, so counting its student once needs no further shuffle.
-    return pairs.distinct().groupBy("one", "other").agg(F.expr("count(*) AS shared_students"))
+    return pairs.groupBy("one", "other").agg(F.expr("count(*) AS shared_students"))
 
 
 def _add_students(candidates: DataFrame, set_aside: DataFrame, coded: DataFrame) -> DataFrame:

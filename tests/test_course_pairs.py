@@ -7,7 +7,7 @@ import pytest
 from rollbook.plans.analytics import pairing
 from rollbook.plans.analytics.pairing import course_pairs
 from rollbook.sources.scratch import materialize
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 TAKEN = "student_id string, course_id string, semester string"
 
@@ -57,3 +57,18 @@ def test_many_long_lists_with_nothing_in_common_give_no_candidates(spark, monkey
     long_lists = spark.range(courses).selectExpr("'long' || (id % 10)", "'C' || id", "'1'")
     assert course_pairs(single.union(long_lists).toDF("student_id", "course_id", "semester")).isEmpty()
     assert stored["candidate-pairs"].isEmpty()
+
+
+def test_the_number_of_pairing_tasks_follows_the_number_of_pairs(spark, monkeypatch):
+    planned, tasks = {}, spark.sparkContext.defaultParallelism + 3
+
+    def remember(rows, label):
+        planned[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr(pairing, "materialize", remember)
+    monkeypatch.setattr(pairing, "_PAIRS_PER_TASK", 2 * 45)
+    ten_each = spark.range(2 * tasks * 10).selectExpr("'S' || (id div 10)", "'C' || (id % 10)", "'1'")
+    pairs = course_pairs(ten_each.toDF("student_id", "course_id", "semester"))
+    assert bag(pairs, "shared_students") == {(2 * tasks,): 45}
+    assert f"RoundRobinPartitioning({tasks})" in final_plan(planned["course-pairs"])
