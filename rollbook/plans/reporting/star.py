@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.defaults import PERIOD, RUN_TIME
@@ -29,9 +29,11 @@ from rollbook.model import (
     Dimension,
 )
 from rollbook.operators.calendar import build_calendar
+from rollbook.operators.distinct import count_keys
 from rollbook.operators.lookup import Lookup, lookup
 from rollbook.operators.rows import repeat_rows
 from rollbook.operators.screening import members
+from rollbook.plans.reporting.measures import unique
 from rollbook.sources.exports import Exports
 from rollbook.sources.scratch import materialize
 from rollbook.sources.store import Release
@@ -113,6 +115,10 @@ class Star(ABC):
     def join(self, rows: DataFrame, *targets: Lookup) -> DataFrame:
         return lookup(rows, *targets)
 
+    def totals(self, facts: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+        """The ``aggregates`` and ``unique_students`` of this star's ``facts``, by the non-null values of ``groups``."""
+        return facts.groupBy(*groups).agg(*aggregates, unique(STUDENT))
+
     def with_department(self, dimension: Dimension) -> DataFrame:
         """The dimension's rows whose department is known, with its ``department_name``."""
         departments = self.dimension(DEPARTMENT).selectExpr("department_id", "department_name")
@@ -141,6 +147,11 @@ class PublishedStar(Star):
     def facts(self, *attributes: str) -> DataFrame:
         return self.fact_rows(*attributes).selectExpr("*", "1L AS weight")
 
+    def totals(self, facts: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Students get a narrow pass of their own: for two distinct counts at once, Spark would triple every fact."""
+        students = count_keys(facts, groups, STUDENT.surrogate_key, "unique_students")
+        return facts.groupBy(*groups).agg(*aggregates).join(students, list(groups), "left")
+
     def fact_rows(self, *attributes: str) -> DataFrame:
         """One row per selected fact, with all columns of the fact table and the named attributes."""
         targets = _calendar_lookups(lambda: self.release.read(CALENDAR.name), attributes)

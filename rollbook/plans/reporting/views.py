@@ -41,6 +41,7 @@ FLAT_COLUMNS = (
 )
 
 _MONTH_COLUMNS = {f"enrollment_{part}": part for part in ("year", "month", "month_name", "quarter")}
+_SIZES = ("total_enrollments", "unique_students", "unique_courses", "avg_credits")
 
 # All that the four summaries ask of the facts.
 SUMMARY_ATTRIBUTES = ("student_department_id", *_MONTH_COLUMNS)
@@ -53,14 +54,15 @@ def enrollment_fact(star: PublishedStar | LiveStar) -> DataFrame:
 
 def department_summary(star: Star) -> DataFrame:
     """Enrollments, students, courses, mean credits and grade bands by the student's department, largest first."""
-    summary = by_student_department(
-        star,
+    totals = star.totals(
+        _facts_by_student_department(star),
+        ["department_id"],
         measures.total_enrollments(),
-        measures.unique(STUDENT),
         measures.unique(COURSE),
         measures.avg_credits(),
         *measures.band_counts(),
     )
+    summary = _of_known_departments(star, totals.select("department_id", *_SIZES, *BAND_COUNTS))
     return largest_first(summary, "total_enrollments", "department_id")
 
 
@@ -83,11 +85,9 @@ def course_performance(star: Star) -> DataFrame:
 
 def monthly_trends(star: Star) -> DataFrame:
     """Enrollments, students, courses and mean credits for each month that has facts, in calendar order."""
-    months = star.facts(*_MONTH_COLUMNS).withColumnsRenamed(_MONTH_COLUMNS).groupBy(*_MONTH_COLUMNS.values())
-    summary = months.agg(
-        measures.total_enrollments(), measures.unique(STUDENT), measures.unique(COURSE), measures.avg_credits()
-    )
-    return summary.orderBy("year", "month")
+    facts, month = star.facts(*_MONTH_COLUMNS).withColumnsRenamed(_MONTH_COLUMNS), list(_MONTH_COLUMNS.values())
+    summary = star.totals(facts, month, measures.total_enrollments(), measures.unique(COURSE), measures.avg_credits())
+    return summary.select(*month, *_SIZES).orderBy("year", "month")
 
 
 def instructor_workload(star: Star) -> DataFrame:
@@ -107,39 +107,31 @@ def instructor_workload(star: Star) -> DataFrame:
 
 def by_student_department(star: Star, *aggregates: Column) -> DataFrame:
     """The given measures for each known department whose students have facts, after its id and name."""
-    facts = star.facts("student_department_id")
-    totals = facts.groupBy(F.expr("student_department_id AS department_id")).agg(*aggregates)
-    return star.dimension(DEPARTMENT).selectExpr("department_id", "department_name").join(totals, "department_id")
+    return _of_known_departments(star, _facts_by_student_department(star).groupBy("department_id").agg(*aggregates))
 
 
 def course_measures(star: Star) -> DataFrame:
     """Every course measure beside the course's attributes. Spark computes only those that a report selects."""
-    totals = (
-        star.facts()
-        .groupBy(COURSE.surrogate_key)
-        .agg(
-            measures.total_enrollments(),
-            measures.unique(STUDENT),
-            measures.unique(INSTRUCTOR),
-            measures.avg_credits(),
-            *measures.band_counts(),
-            *measures.enrollment_span(),
-        )
+    totals = star.totals(
+        star.facts(),
+        [COURSE.surrogate_key],
+        measures.total_enrollments(),
+        measures.unique(INSTRUCTOR),
+        measures.avg_credits(),
+        *measures.band_counts(),
+        *measures.enrollment_span(),
     )
     return totals.join(star.with_department(COURSE), COURSE.surrogate_key)
 
 
 def instructor_measures(star: Star) -> DataFrame:
     """Every instructor measure beside the instructor's attributes."""
-    totals = (
-        star.facts()
-        .groupBy(INSTRUCTOR.surrogate_key)
-        .agg(
-            measures.total_enrollments(),
-            measures.unique(COURSE),
-            measures.unique(STUDENT),
-            *measures.enrollment_span(),
-        )
+    totals = star.totals(
+        star.facts(),
+        [INSTRUCTOR.surrogate_key],
+        measures.total_enrollments(),
+        measures.unique(COURSE),
+        *measures.enrollment_span(),
     )
     return totals.join(star.with_department(INSTRUCTOR), INSTRUCTOR.surrogate_key)
 
@@ -147,3 +139,11 @@ def instructor_measures(star: Star) -> DataFrame:
 def largest_first(rows: DataFrame, measure: str, key: str) -> DataFrame:
     """Sort by a measure, descending. Ties follow ``key``, so that a ranking is the same on every run."""
     return rows.orderBy(F.desc_nulls_first(measure), F.asc_nulls_last(key))
+
+
+def _facts_by_student_department(star: Star) -> DataFrame:
+    return star.facts("student_department_id").withColumnRenamed("student_department_id", "department_id")
+
+
+def _of_known_departments(star: Star, totals: DataFrame) -> DataFrame:
+    return star.dimension(DEPARTMENT).selectExpr("department_id", "department_name").join(totals, "department_id")
