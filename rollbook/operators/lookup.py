@@ -4,7 +4,8 @@ The sizes of the two sides, checked against the session's broadcast limit, decid
 
 * a small table is broadcast;
 * if only the rows are few, as in a micro-batch, their keys are broadcast to pick what they need from the table;
-* otherwise both sides are shuffled, and the rows of each hot key are dealt out over several tasks.
+* otherwise both sides are shuffled, and the rows of each hot key are dealt out over several tasks. A table that is
+  much the smaller side is hashed, so that the rows need not be sorted and spilled.
 
 Spark's adaptive skew handling alone would not do for the last, since it cannot split a join whose other side comes
 straight out of an aggregation on the same key, as most tables here do.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frequent import frequent_values
-from rollbook.operators.sizing import fits_broadcast, shuffle_width
+from rollbook.operators.sizing import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_width
 
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys at 1,000.
 _LEAST_HOT_SHARE = 0.001
@@ -28,6 +29,9 @@ _LEAST_HOT_SHARE = 0.001
 # A hot key is cut into pieces this many times smaller than an average partition, so that they pack evenly.
 _PIECES_PER_PARTITION = 8
 
+# A table is worth holding in memory if the rows are this many times larger.
+_MUCH_LARGER = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -66,6 +70,7 @@ class SaltedShuffle:
     """Shuffle both sides, cutting each hot key into the number of ``pieces`` listed under its hash."""
 
     pieces: Mapping[int, int]
+    hashes_table: bool = False
 
     def join(self, rows: DataFrame, target: Lookup) -> DataFrame:
         # Equal values of different types hash differently, so both sides hash the key in the rows' type.
@@ -75,7 +80,8 @@ class SaltedShuffle:
         # and unlike a hash of the row it also separates identical rows.
         salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
         copies = target.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return _join(salted, copies, [target.key, "_salt"], target).drop("_salt")
+        table = copies.hint("shuffle_hash") if self.hashes_table else copies
+        return _join(salted, table, [target.key, "_salt"], target).drop("_salt")
 
     def _pieces_of(self, key: str) -> Column:
         if not self.pieces:
@@ -121,17 +127,18 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
         return strategies
     if fits_broadcast(rows):
         return strategies | {key: FilteredShuffle(rows.select(key).distinct()) for key in large}
-    return strategies | _salted_shuffles(rows, large)
+    slight = [key for key in large if estimated_bytes(tables[key]) * _MUCH_LARGER <= estimated_bytes(rows)]
+    return strategies | _salted_shuffles(rows, large, [key for key in slight if fits_hash_join(tables[key])])
 
 
-def _salted_shuffles(rows: DataFrame, keys: list[str]) -> dict[str, SaltedShuffle]:
+def _salted_shuffles(rows: DataFrame, keys: list[str], in_memory: list[str]) -> dict[str, SaltedShuffle]:
     partitions = shuffle_width(rows.sparkSession)
     hashes = rows.selectExpr(f"posexplode(array({', '.join(f'xxhash64({key})' for key in keys)})) AS (slot, hashed)")
     hot = frequent_values(hashes, "slot", "hashed", max(_LEAST_HOT_SHARE, 0.25 / partitions)).collect()
     pieces: list[dict[int, int]] = [{} for _ in keys]
     for row in hot:
         pieces[row.slot][row.hashed] = math.ceil(row.share * partitions * _PIECES_PER_PARTITION)
-    return {key: SaltedShuffle(of_key) for key, of_key in zip(keys, pieces)}
+    return {key: SaltedShuffle(of_key, key in in_memory) for key, of_key in zip(keys, pieces)}
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], target: Lookup) -> DataFrame:

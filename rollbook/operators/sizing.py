@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.sources.scratch import materialize
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
+
+
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
     """Whether the table fits ``times`` into the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size * times <= max(limit, 0)
+    return estimated_bytes(table) * times <= broadcast_limit(table.sparkSession)
+
+
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether one shuffle partition of the table is small enough to broadcast, and so to hold in a task's memory."""
+    spark = table.sparkSession
+    return estimated_bytes(table) < broadcast_limit(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shuffle_width(spark: SparkSession) -> int:

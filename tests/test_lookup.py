@@ -74,3 +74,25 @@ def test_spark_splits_a_hot_key_between_stored_tables(spark):
     skewed = numbers.selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value")
     rows, table = materialize(skewed, "rows"), materialize(aggregated_table(session), "table")
     assert "skew=true" in final_plan(plain_lookup(rows, Lookup(table, "key")))
+
+
+@pytest.fixture
+def limited(spark):
+    """A session that broadcasts about a hundred numbers at most."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    return session
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_are_not_sorted_to_meet_a_much_smaller_table(limited, how):
+    rows, target = skewed_rows(limited), Lookup(limited.range(300).toDF("key"), "key", how)
+    joined = lookup(rows, target)
+    assert "ShuffledHashJoin" in (plan := final_plan(joined)) and "Sort" not in plan
+    assert bag(joined) == bag(plain_lookup(rows, target))
+
+
+def test_a_table_with_large_partitions_is_not_held_in_memory(limited):
+    joined = lookup(skewed_rows(limited), Lookup(limited.range(1_000).toDF("key"), "key", "left_anti"))
+    assert "SortMergeJoin" in final_plan(joined)
