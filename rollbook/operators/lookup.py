@@ -14,7 +14,7 @@ straight out of an aggregation on the same key, as most tables here do.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,13 +97,16 @@ Strategy = Broadcast | FilteredShuffle | SaltedShuffle
 def lookup(rows: DataFrame, *targets: Lookup, profile: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to each target in turn. The targets must have different keys.
 
+    Columns from broadcast tables are added after any shuffle, unless one target may depend on another.
+
     If both sides are large, the key columns are read once at this point to find the hot keys. Where ``rows`` is
     costly to compute, pass as ``profile`` a cheaper DataFrame that has all of its keys, such as its input.
     """
     strategies = choose_strategies(rows if profile is None else profile, {each.key: each.table for each in targets})
-    for target in targets:
-        rows = strategies[target.key].join(rows, target)
-    return rows
+    joined, places = rows, _join_order(rows, targets, strategies)
+    for target in (targets[place] for place in places):
+        joined = strategies[target.key].join(joined, target)
+    return joined if places == sorted(places) else joined.select(plain_lookup(rows, *targets).columns)
 
 
 def plain_lookup(rows: DataFrame, *targets: Lookup) -> DataFrame:
@@ -131,6 +134,21 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
     return strategies | _salted_shuffles(rows, large, [key for key in slight if fits_hash_join(tables[key])])
 
 
+def _join_order(rows: DataFrame, targets: Sequence[Lookup], strategies: Mapping[str, Strategy]) -> list[int]:
+    """The places of the targets, in the order that keeps the rows narrow while they are shuffled."""
+    places = list(range(len(targets)))
+    are_broadcast = [isinstance(strategies[each.key], Broadcast) for each in targets]
+    if all(are_broadcast) or any(each.condition or each.key not in rows.columns for each in targets):
+        return places
+
+    def turn(place: int) -> int:
+        if not are_broadcast[place]:
+            return 1
+        return 2 if targets[place].how == "left" else 0
+
+    return sorted(places, key=turn)
+
+
 def _salted_shuffles(rows: DataFrame, keys: list[str], in_memory: list[str]) -> dict[str, SaltedShuffle]:
     partitions = shuffle_width(rows.sparkSession)
     hashes = rows.selectExpr(f"posexplode(array({', '.join(f'xxhash64({key})' for key in keys)})) AS (slot, hashed)")

@@ -96,3 +96,17 @@ def test_rows_are_not_sorted_to_meet_a_much_smaller_table(limited, how):
 def test_a_table_with_large_partitions_is_not_held_in_memory(limited):
     joined = lookup(skewed_rows(limited), Lookup(limited.range(1_000).toDF("key"), "key", "left_anti"))
     assert "SortMergeJoin" in final_plan(joined)
+
+
+def test_keys_from_a_small_table_are_added_after_the_shuffle(limited):
+    small = Lookup(limited.range(10).selectExpr("id AS value", "-id AS code"), "value", "left")
+    large = Lookup(limited.range(5_000).selectExpr("id AS key", "2 * id AS label"), "key", "left")
+    joined = lookup(skewed_rows(limited), small, large)
+    assert (plan := final_plan(joined)).index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+    assert bag(joined) == bag(plain_lookup(skewed_rows(limited), small, large))
+
+
+def test_a_lookup_stays_before_one_whose_condition_needs_it(limited):
+    small = Lookup(limited.range(10).selectExpr("id AS value", "-id AS code"), "value", "left")
+    large = Lookup(limited.range(5_000).selectExpr("id AS key", "2 * id AS label"), "key", "left", "code < label")
+    assert bag(lookup(skewed_rows(limited), small, large)) == bag(plain_lookup(skewed_rows(limited), small, large))
