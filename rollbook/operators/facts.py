@@ -22,13 +22,18 @@ _REASON = """
 """
 
 
-def bind_enrollments(enrollments: DataFrame, keys: Mapping[Dimension, DataFrame], calendar: DataFrame) -> DataFrame:
+def bind_enrollments(
+    enrollments: DataFrame,
+    keys: Mapping[Dimension, DataFrame],
+    calendar: DataFrame,
+    most_rows: Mapping[Dimension, int] | None = None,
+) -> DataFrame:
     """Every enrollment row with the keys it finds, and the ``reason`` why it gives no fact (null if it gives one).
 
     ``keys`` has one table each for students, courses and instructors, with one row per usable id: the id, its
     surrogate key, and any further columns that the facts should carry. Only rows with a reason keep their three
-    natural ids; in the others the keys have replaced them.
+    natural ids; in the others the keys have replaced them. ``most_rows`` bounds the sizes of the ``keys``.
     """
-    targets = [Lookup(table, dimension.key, "left") for dimension, table in keys.items()]
+    targets = [Lookup(table, each.key, "left", most_rows=(most_rows or {}).get(each)) for each, table in keys.items()]
     bound = lookup(enrollments, date_key_lookup(calendar), *targets).selectExpr("*", f"{_REASON} AS reason")
     return bound.withColumns({each.key: F.expr(f"if(reason IS NULL, NULL, {each.key})") for each in keys})

@@ -2,7 +2,8 @@
 
 The sizes of the two sides, checked against the session's broadcast limit, decide between three ways:
 
-* a small table is broadcast;
+* a small table is broadcast, and so is a somewhat larger one whose counted rows fit in memory, if that spares a
+  shuffle of far more rows;
 * if only the rows are few, as in a micro-batch, their keys are broadcast to pick what they need from the table;
 * otherwise both sides are shuffled, and the rows of each hot key are dealt out over several tasks. A table that is
   much the smaller side is hashed, so that the rows need not be sorted and spilled.
@@ -16,12 +17,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frequent import frequent_values
-from rollbook.operators.sizing import estimated_bytes, fits_broadcast, fits_hash_join, shuffle_width
+from rollbook.operators.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    fits_hash_join,
+    hashed_bytes,
+    shuffle_width,
+    smallest_heap,
+)
 
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys at 1,000.
 _LEAST_HOT_SHARE = 0.001
@@ -32,18 +42,25 @@ _PIECES_PER_PARTITION = 8
 # A table is worth holding in memory if the rows are this many times larger.
 _MUCH_LARGER = 8
 
+# The broadcast limit is low because compressed sizes say little about memory. Tables whose rows are counted may exceed
+# it by this factor, as long as those of one lookup together stay within this share of the heap.
+_COUNTED_ALLOWANCE = 4
+_HEAP_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Lookup:
     """Join to ``table`` on the column ``key`` of both sides and, if given, the SQL ``condition``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For a table of ids and numbers, give its
+    ``most_rows`` if they are known.
     """
 
     table: DataFrame
     key: str
     how: str = "inner"
     condition: str | None = None
+    most_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -102,7 +119,9 @@ def lookup(rows: DataFrame, *targets: Lookup, profile: DataFrame | None = None)
     If both sides are large, the key columns are read once at this point to find the hot keys. Where ``rows`` is
     costly to compute, pass as ``profile`` a cheaper DataFrame that has all of its keys, such as its input.
     """
-    strategies = choose_strategies(rows if profile is None else profile, {each.key: each.table for each in targets})
+    tables = {each.key: each.table for each in targets}
+    counts = {each.key: each.most_rows for each in targets if each.most_rows is not None}
+    strategies = choose_strategies(rows if profile is None else profile, tables, counts)
     joined, places = rows, _join_order(rows, targets, strategies)
     for target in (targets[place] for place in places):
         joined = strategies[target.key].join(joined, target)
@@ -119,10 +138,13 @@ def plain_lookup(rows: DataFrame, *targets: Lookup) -> DataFrame:
     return rows
 
 
-def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, Strategy]:
+def choose_strategies(
+    rows: DataFrame, tables: Mapping[str, DataFrame], counts: Mapping[str, int] | None = None
+) -> dict[str, Strategy]:
     """Decide how to join ``rows``, on each key, to tables no larger than the given one.
 
-    An iterative job decides once and uses the result in every step.
+    ``counts`` has the rows of the tables that were counted. An iterative job decides once and uses the result in
+    every step.
     """
     strategies: dict[str, Strategy] = {key: Broadcast() for key, table in tables.items() if fits_broadcast(table)}
     large = [key for key in tables if key not in strategies]
@@ -131,7 +153,20 @@ def choose_strategies(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[
     if fits_broadcast(rows):
         return strategies | {key: FilteredShuffle(rows.select(key).distinct()) for key in large}
     slight = [key for key in large if estimated_bytes(tables[key]) * _MUCH_LARGER <= estimated_bytes(rows)]
-    return strategies | _salted_shuffles(rows, large, [key for key in slight if fits_hash_join(tables[key])])
+    held = _held_in_memory(rows.sparkSession, {key: tables[key] for key in slight}, counts or {})
+    strategies |= dict.fromkeys(held, Broadcast())
+    if shuffled := [key for key in large if key not in held]:
+        strategies |= _salted_shuffles(rows, shuffled, [key for key in slight if fits_hash_join(tables[key])])
+    return strategies
+
+
+def _held_in_memory(spark: SparkSession, tables: Mapping[str, DataFrame], counts: Mapping[str, int]) -> list[str]:
+    """The keys of as many of the counted tables as can be broadcast together."""
+    limit, room = broadcast_limit(spark) * _COUNTED_ALLOWANCE, smallest_heap(spark) * _HEAP_SHARE
+    allowed = [key for key, table in tables.items() if key in counts and estimated_bytes(table) <= limit]
+    needs = {key: hashed_bytes(tables[key], counts[key]) for key in allowed}
+    keys = sorted(needs, key=needs.get)
+    return [key for key, total in zip(keys, accumulate(map(needs.get, keys))) if total <= room]
 
 
 def _join_order(rows: DataFrame, targets: Sequence[Lookup], strategies: Mapping[str, Strategy]) -> list[int]:

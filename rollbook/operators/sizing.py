@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.scratch import materialize
 
+_BYTES_PER_HASHED_ROW = 72
+
 
 def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -30,6 +32,18 @@ def fits_hash_join(table: DataFrame) -> bool:
     return estimated_bytes(table) < broadcast_limit(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hashed_bytes(table: DataFrame, rows: int) -> int:
+    """About the memory that so many ``rows`` of the table take in a join, if its texts are as short as ids."""
+    return rows * (table._jdf.schema().defaultSize() + _BYTES_PER_HASHED_ROW)
+
+
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of heap that every process which holds a broadcast has at least."""
+    context = spark.sparkContext
+    own = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if context._jsc.isLocal() else min(own, context._jsc.sc().executorMemory() << 20)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks among which a large shuffle is shared."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

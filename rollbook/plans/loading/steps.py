@@ -241,7 +241,8 @@ def load_facts(draft: Draft, enrollments: DataFrame, run_time: datetime, *, appe
         draft.drop(UNDATED_FACTS)
     last_key = LoadRecord.of(draft, FACTS).last_key if append else 0
     keys, repeats = _current_keys(draft), Observation()
-    bound = bind_enrollments(enrollments, keys, draft.read(CALENDAR.name))
+    sizes = {each: draft.row_count(each.table.name) for each in keys}
+    bound = bind_enrollments(enrollments, keys, draft.read(CALENDAR.name), sizes)
     with scratch_scope(draft.spark):
         copies = repeat_rows(bound, "if(reason IS NULL, copies, 1)", keys[COURSE])
         numbered = number_rows(copies, FACTS.key, after=last_key, where="reason IS NULL")

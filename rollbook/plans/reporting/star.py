@@ -159,7 +159,10 @@ class PublishedStar(Star):
             columns = _columns_for(ATTRIBUTES[each], attributes)
             if columns or self.selection.restricts(each):
                 rows = self.selection.of_dimension(each, self.dimension(each))
-                targets.append(Lookup(rows.selectExpr(each.surrogate_key, *columns), each.surrogate_key))
+                table = rows.selectExpr(each.surrogate_key, *columns)
+                has_only_ids = all(name.endswith("_id") for name in table.columns[1:])
+                counted = self.release.row_count(each.table.name) if has_only_ids else None
+                targets.append(Lookup(table, each.surrogate_key, most_rows=counted))
         return self.join(self.selection.of_facts(self.release.read(FACTS.name)), *targets)
 
 

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.lookup import FilteredShuffle, Lookup, choose_strategies, lookup, plain_lookup
+from rollbook.operators.lookup import Broadcast, FilteredShuffle, Lookup, choose_strategies, lookup, plain_lookup
+from rollbook.operators.sizing import smallest_heap
 from rollbook.sources.scratch import materialize
 from tests.support import bag, final_plan
 
@@ -110,3 +111,20 @@ def test_a_lookup_stays_before_one_whose_condition_needs_it(limited):
     small = Lookup(limited.range(10).selectExpr("id AS value", "-id AS code"), "value", "left")
     large = Lookup(limited.range(5_000).selectExpr("id AS key", "2 * id AS label"), "key", "left", "code < label")
     assert bag(lookup(skewed_rows(limited), small, large)) == bag(plain_lookup(skewed_rows(limited), small, large))
+
+
+def test_a_counted_table_spares_far_more_rows_their_shuffle(limited):
+    rows, target = skewed_rows(limited), Lookup(limited.range(400).toDF("key"), "key", most_rows=400)
+    assert "hashpartitioning" not in final_plan(lookup(rows, target))
+    assert bag(lookup(rows, target)) == bag(plain_lookup(rows, target))
+
+
+def test_counted_tables_are_broadcast_only_within_the_heap_and_the_allowance(limited, shuffling):
+    def broadcasts(session, size, counted):
+        tables = {key: session.range(size).toDF(key) for key in ("key", "value")}
+        chosen = choose_strategies(skewed_rows(session), tables, dict.fromkeys(tables, counted))
+        return list(chosen.values()).count(Broadcast())
+
+    assert broadcasts(limited, 400, 400) == 2
+    assert broadcasts(limited, 400, smallest_heap(limited) // 600) == 1
+    assert broadcasts(limited, 600, 600) == broadcasts(shuffling, 400, 400) == 0
