@@ -29,6 +29,7 @@ from rollbook.operators.sizing import (
     fits_broadcast,
     fits_hash_join,
     hashed_bytes,
+    row_bytes,
     shuffle_width,
     smallest_heap,
 )
@@ -114,7 +115,7 @@ Strategy = Broadcast | FilteredShuffle | SaltedShuffle
 def lookup(rows: DataFrame, *targets: Lookup, profile: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to each target in turn. The targets must have different keys.
 
-    Columns from broadcast tables are added after any shuffle, unless one target may depend on another.
+    Joins that widen the rows come after those that shuffle them, unless one target may depend on another.
 
     If both sides are large, the key columns are read once at this point to find the hot keys. Where ``rows`` is
     costly to compute, pass as ``profile`` a cheaper DataFrame that has all of its keys, such as its input.
@@ -176,10 +177,14 @@ def _join_order(rows: DataFrame, targets: Sequence[Lookup], strategies: Mapping[
     if all(are_broadcast) or any(each.condition or each.key not in rows.columns for each in targets):
         return places
 
-    def turn(place: int) -> int:
+    def turn(place: int) -> float:
+        target = targets[place]
+        added = row_bytes(target.table.drop(target.key)) if target.how in ("inner", "left") else 0
         if not are_broadcast[place]:
-            return 1
-        return 2 if targets[place].how == "left" else 0
+            return added
+        # A join that drops rows and adds less than its own key, which may then be dropped too, is best done first.
+        narrows = target.how != "left" and added < row_bytes(target.table.select(target.key))
+        return -math.inf if narrows else math.inf
 
     return sorted(places, key=turn)
 

@@ -32,9 +32,14 @@ def fits_hash_join(table: DataFrame) -> bool:
     return estimated_bytes(table) < broadcast_limit(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_bytes(table: DataFrame) -> int:
+    """The usual size of a row with the table's column types."""
+    return table._jdf.schema().defaultSize()
+
+
 def hashed_bytes(table: DataFrame, rows: int) -> int:
     """About the memory that so many ``rows`` of the table take in a join, if its texts are as short as ids."""
-    return rows * (table._jdf.schema().defaultSize() + _BYTES_PER_HASHED_ROW)
+    return rows * (row_bytes(table) + _BYTES_PER_HASHED_ROW)
 
 
 def smallest_heap(spark: SparkSession) -> int:

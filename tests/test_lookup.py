@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,15 @@ def test_counted_tables_are_broadcast_only_within_the_heap_and_the_allowance(lim
     assert broadcasts(limited, 400, 400) == 2
     assert broadcasts(limited, 400, smallest_heap(limited) // 600) == 1
     assert broadcasts(limited, 600, 600) == broadcasts(shuffling, 400, 400) == 0
+
+
+def test_a_small_table_filters_before_the_shuffle_but_adds_its_texts_after_it(limited):
+    rows = skewed_rows(limited).selectExpr("*", "value % 7 AS day")
+    targets = (
+        Lookup(limited.range(6).selectExpr("id AS day", "'Day ' || id AS day_name"), "day"),
+        Lookup(limited.range(5_000).selectExpr("id AS key", "2 * id AS label"), "key"),
+        Lookup(limited.range(100).toDF("value"), "value"),
+    )
+    joined = lookup(rows, *targets)
+    assert re.findall(r"Join \[(\w+)#", final_plan(joined)) == ["day", "key", "value"]
+    assert bag(joined) == bag(plain_lookup(rows, *targets))
