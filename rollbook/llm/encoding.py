@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 
 _ID_LISTS = pa.large_list(pa.int32())
 
-# The memory holds about 50 bytes per piece. When it is full, the half that came first, the frequent words, stays.
+# A word takes about 50 bytes of the memory, but a piece of a text without spaces can have any length. When the memory
+# is full, the half that came first, the frequent words, stays.
 _MOST_PIECES = 1_500_000
+_MOST_BYTES = 36 << 20
 _PIECES_PER_CALL = 256
 
 
@@ -51,7 +53,7 @@ class Encoder:
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """The place of each of the distinct ``pieces`` in the memory, to which new ones are added."""
-        if len(self._pieces) > _MOST_PIECES:
+        while len(self._pieces) > _MOST_PIECES or self._pieces.nbytes + self._ids.nbytes > _MOST_BYTES:
             self._pieces, self._ids = self._pieces[: _MOST_PIECES // 2], self._ids[: _MOST_PIECES // 2]
         wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)

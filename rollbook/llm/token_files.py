@@ -33,7 +33,8 @@ from rollbook.sources.filesystem import Folder
 
 MANIFEST = "manifest.json"
 
-_BLOCK_BYTES = 6 << 20
+# Encoding a block takes many times its size in working arrays.
+_BLOCK_BYTES = 2 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -123,6 +124,8 @@ def _write_shard(
             offset_file.write((tokens + np.cumsum(lengths + 1)).astype("<u8"))
             id_file.write(block["doc_id"].drop_null().to_numpy().astype("<i8"))
             documents, tokens = documents + len(block), tokens + len(ids)
+            # Arrow would keep the freed arrays' memory for as long as the worker lives, also between tasks.
+            pa.default_memory_pool().release_unused()
     yield pa.record_batch({"name": [name], "documents": [documents], "tokens": [tokens]})
 
 

@@ -46,6 +46,15 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, texts):
     assert encoded.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_long_pieces_do_not_pile_up_in_memory(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(encoding, "_MOST_BYTES", 50_000, raising=False)
+    definition = (tokenizer_dir / TOKENIZER).read_text(encoding="utf-8")
+    encoder, tokenizer, before = Encoder(definition), Tokenizer.from_str(definition), pa.total_allocated_bytes()
+    for text in ("日本語" * length for length in range(300, 400)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert pa.total_allocated_bytes() - before < 100_000
+
+
 @pytest.mark.parametrize(
     ("name", "end_id", "token_type"), [(TOKENIZER, 0, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")]
 )
