@@ -54,7 +54,8 @@ class Encoder:
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """The place of each of the distinct ``pieces`` in the memory, to which new ones are added."""
         while len(self._pieces) > _MOST_PIECES or self._pieces.nbytes + self._ids.nbytes > _MOST_BYTES:
-            self._pieces, self._ids = self._pieces[: _MOST_PIECES // 2], self._ids[: _MOST_PIECES // 2]
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
